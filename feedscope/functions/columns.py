@@ -77,16 +77,17 @@ def pct_change(current: str | Column, baseline: str | Column) -> Column:
     return F.when(b != 0, (c - b) / b)
 
 
-def xxh64_unsigned(c: str | Column) -> Column:
-    """XXH64 with seed 0 of a BIGINT's eight little-endian bytes, as an unsigned DECIMAL(20,0)."""
-    signed = F.xxhash64(F.lit(_XXH64_ZERO_SEED_PREFIX), col_of(c).cast("long")).cast("decimal(21,0)")
+def xxh64_unsigned(c: str | Column, width: int = 64) -> Column:
+    """XXH64 with seed 0 of an id's little-endian bytes (8 for ``width`` 64, 4 for 32), unsigned."""
+    ident = col_of(c).cast("long" if width == 64 else "int")
+    signed = F.xxhash64(F.lit(_XXH64_ZERO_SEED_PREFIX), ident).cast("decimal(21,0)")
     return F.when(signed < 0, signed + F.lit(str(2**64)).cast("decimal(21,0)")).otherwise(signed)
 
 
-def hash_bucket(c: str | Column, n: int | Column = 50) -> Column:
-    """Stable bucket 0..n-1 from the unsigned seed-0 XXH64 of a BIGINT id."""
+def hash_bucket(c: str | Column, n: int | Column = 50, width: int = 64) -> Column:
+    """Stable bucket 0..n-1 from the unsigned seed-0 XXH64 of an id of ``width`` bits."""
     nn = n if isinstance(n, Column) else F.lit(n)
-    return (xxh64_unsigned(c) % nn.cast("decimal(21,0)")).cast("int")
+    return (xxh64_unsigned(c, width) % nn.cast("decimal(21,0)")).cast("int")
 
 
 def unit_uniform(*parts: str | Column) -> Column:

@@ -184,7 +184,8 @@ def merge_profiles_day(
     kept = rows.where(F.col("source") == "feed").unionByName(
         rows.where(F.col("source") == "message").join(feed_users, "user_id", "left_anti")
     )
-    sinks.replace_partitions(kept.withColumn("as_of", F.lit(day)), table, "as_of")
+    # Written to the snapshot's own folder, so a day without rows still leaves a (empty) snapshot.
+    kept.write.mode("overwrite").parquet(f"{table}/as_of={day.isoformat()}")
 
 
 def merge_profiles(
