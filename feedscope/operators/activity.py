@@ -34,7 +34,8 @@ def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
     combinations from their message rows. Receivers contribute nothing.
     """
     from_feed = _labelled(feed).distinct()
-    feed_users = feed.select("user_id").distinct()
+    # Derived from the profile rows, so the feed history is scanned once.
+    feed_users = from_feed.select("user_id").distinct()
     senders = messages.join(feed_users, "user_id", "left_anti")
     from_messages = _labelled(senders).distinct()
     return from_feed.unionByName(from_messages)

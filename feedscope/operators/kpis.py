@@ -140,3 +140,38 @@ def kpi_report_text(kpis: DataFrame, changes: DataFrame) -> DataFrame:
         line("Likes per user:", _num2(F.col("lpu")), "lpu"),
     )
     return j.select("date", text.alias("text"))
+
+
+def message_kpis_by_date(messages: DataFrame) -> DataFrame:
+    """Messenger KPIs per date: senders, receivers, messages and messages per sender."""
+    agg = messages.groupBy(F.to_date("event_time").alias("date")).agg(
+        F.count_distinct("user_id").alias("senders"),
+        F.count_distinct("receiver_id").alias("receivers"),
+        F.count("*").alias("messages"),
+    )
+    return agg.select(
+        "date",
+        F.col("senders").cast("long"),
+        F.col("receivers").cast("long"),
+        F.col("messages").cast("long"),
+        safe_ratio("messages", "senders").alias("messages_per_sender"),
+    )
+
+
+def app_activity_by_date(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Users active per date in the feed only, the messenger only (as senders), both, and in total.
+
+    Each (date, user) pair is tagged with the products it used, then counted;
+    no distinct count has to merge across the two logs.
+    """
+    d = F.to_date("event_time").alias("date")
+    f = feed.select(d, "user_id").distinct().withColumn("_f", F.lit(1))
+    m = messages.select(d, "user_id").distinct().withColumn("_m", F.lit(1))
+    both = f.join(m, ["date", "user_id"], "full")
+    agg = both.groupBy("date").agg(
+        F.count_if(F.col("_f").isNotNull() & F.col("_m").isNull()).alias("feed_only"),
+        F.count_if(F.col("_f").isNull() & F.col("_m").isNotNull()).alias("messenger_only"),
+        F.count_if(F.col("_f").isNotNull() & F.col("_m").isNotNull()).alias("both"),
+        F.count("*").alias("total"),
+    )
+    return agg.select("date", *[F.col(c).cast("long") for c in ("feed_only", "messenger_only", "both", "total")])

@@ -23,6 +23,7 @@ from feedscope.functions.joins import broadcast_if_small
 from feedscope.operators.histograms import histogram
 from feedscope.operators.inference import welch_ttest
 from feedscope.operators.ranking import dense_index
+from feedscope.session import materialize
 
 ROLE_CODE = {"control": 1, "treatment": 2}
 
@@ -107,28 +108,30 @@ def _population(units: DataFrame) -> DataFrame:
     return dense_index(pop, ["experiment_id", "role"], "user_id", "idx")
 
 
-_DRAW_SCHEMA = "experiment_id long, role string, replicate int, idx long"
+_DRAW_SCHEMA = "experiment_id long, role_code int, replicate int, idx long"
 
 
 def _draw_indices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each plan row, n distinct indices from 1..N, uniformly, seeded by the row's keys."""
     for plan in batches:
-        out = []
-        for rec in plan.itertuples(index=False):
-            rng = np.random.default_rng([int(rec.seed), int(rec.experiment_id), ROLE_CODE[rec.role], int(rec.replicate)])
-            idx = rng.choice(int(rec.pop_n), size=int(rec.n), replace=False) + 1
-            out.append(
-                pd.DataFrame(
-                    {
-                        "experiment_id": np.full(idx.size, rec.experiment_id, dtype="int64"),
-                        "role": rec.role,
-                        "replicate": np.full(idx.size, rec.replicate, dtype="int32"),
-                        "idx": idx.astype("int64"),
-                    }
-                )
-            )
-        if out:
-            yield pd.concat(out, ignore_index=True)
+        if plan.empty:
+            continue
+        draws, sizes = [], []
+        for seed, exp, role, rep, pop_n, n in zip(
+            plan["seed"], plan["experiment_id"], plan["role_code"], plan["replicate"], plan["pop_n"], plan["n"]
+        ):
+            rng = np.random.default_rng([int(seed), int(exp), int(role), int(rep)])
+            draws.append(rng.choice(int(pop_n), size=int(n), replace=False))
+            sizes.append(int(n))
+        counts = np.asarray(sizes)
+        yield pd.DataFrame(
+            {
+                "experiment_id": np.repeat(plan["experiment_id"].to_numpy(dtype="int64"), counts),
+                "role_code": np.repeat(plan["role_code"].to_numpy(dtype="int32"), counts),
+                "replicate": np.repeat(plan["replicate"].to_numpy(dtype="int32"), counts),
+                "idx": np.concatenate(draws).astype("int64") + 1,
+            }
+        )
 
 
 def exact_samples(
@@ -140,22 +143,25 @@ def exact_samples(
     Experiments where a group has fewer than n users with a CTR give no rows.
     Output: experiment_id, role, exp_group, replicate, user_id, ctr.
     """
-    pop = population if population is not None else _population(units)
+    # Indexed once: the sizes and the lookup of drawn indices both read it.
+    pop = population if population is not None else materialize(_population(units))
     sizes = pop.groupBy("experiment_id", "role").agg(F.count("*").alias("pop_n"))
     both = sizes.groupBy("experiment_id").agg(
         F.count("*").alias("_groups"), F.min("pop_n").alias("_min_n")
     )
     ok = plan.join(both, "experiment_id").where((F.col("_groups") == 2) & (F.col("_min_n") >= F.col("n")))
+    role_code = F.when(F.col("role") == "control", ROLE_CODE["control"]).otherwise(ROLE_CODE["treatment"])
     rows = ok.join(sizes, "experiment_id").select(
         "experiment_id",
-        "role",
+        role_code.alias("role_code"),
         "pop_n",
         "n",
         F.lit(seed).cast("long").alias("seed"),
         F.explode(F.sequence(F.lit(1), F.col("replicates"))).alias("replicate"),
     )
-    picks = _spread(rows, "experiment_id", "role", "replicate").mapInPandas(_draw_indices, _DRAW_SCHEMA)
-    return picks.join(pop, ["experiment_id", "role", "idx"], "inner").select(
+    picks = _spread(rows, "experiment_id", "role_code", "replicate").mapInPandas(_draw_indices, _DRAW_SCHEMA)
+    coded = pop.withColumn("role_code", F.when(F.col("role") == "control", ROLE_CODE["control"]).otherwise(ROLE_CODE["treatment"]))
+    return picks.join(coded, ["experiment_id", "role_code", "idx"], "inner").select(
         "experiment_id", "role", "exp_group", "replicate", "user_id", "ctr"
     )
 

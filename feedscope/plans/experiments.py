@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedscope.operators import inference, metrics, resampling
 from feedscope.operators.histograms import histogram
 from feedscope.operators.ranking import midranks
-from feedscope.session import fresh_dir, shared_dir
+from feedscope.session import fresh_dir, materialize
 from feedscope.sources.tables import read_experiments, read_feed
 
 DEFAULT_SEED = 20230101
@@ -24,11 +24,17 @@ def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_feed(spark, base), read_experiments(spark, base)
 
 
-def _units(spark: SparkSession, base: str, kind: str | None = None) -> tuple[DataFrame, DataFrame]:
+def _units(spark: SparkSession, base: str, kind: str | None = None, reuse: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The unit table with roles, and the experiments it covers.
+
+    With ``reuse`` the unit table is materialized once, for jobs whose plans
+    read it from several branches.
+    """
     feed, exps = _inputs(spark, base)
     if kind is not None:
         exps = exps.where(F.col("kind") == kind)
-    return metrics.user_ctr(feed, exps, with_role=True), exps
+    units = metrics.user_ctr(feed, exps, with_role=True)
+    return (materialize(units) if reuse else units), exps
 
 
 def user_ctr(spark: SparkSession, base: str) -> DataFrame:
@@ -48,12 +54,12 @@ def global_ctr(spark: SparkSession, base: str) -> DataFrame:
 
 
 def smoothed_ctr(spark: SparkSession, base: str, alpha: float = 5.0) -> DataFrame:
-    units, _ = _units(spark, base)
+    units, _ = _units(spark, base, reuse=True)
     return metrics.smoothed_ctr(units, alpha)
 
 
 def linearized_metric(spark: SparkSession, base: str) -> DataFrame:
-    units, exps = _units(spark, base)
+    units, exps = _units(spark, base, reuse=True)
     return metrics.linearized_metric(units, exps)
 
 
@@ -68,7 +74,7 @@ def bucket_transform(spark: SparkSession, base: str) -> DataFrame:
 
 def ctr_midranks(spark: SparkSession, base: str) -> DataFrame:
     """Midrank of each user's CTR in the pooled sample of the experiment's two groups."""
-    units, _ = _units(spark, base)
+    units, _ = _units(spark, base, reuse=True)
     pooled = units.where(F.col("ctr").isNotNull() & F.col("role").isNotNull())
     ranks = midranks(pooled, ["experiment_id"], "ctr").select("experiment_id", "ctr", "midrank")
     return pooled.join(ranks, ["experiment_id", "ctr"], "inner").select(
@@ -77,7 +83,7 @@ def ctr_midranks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ctr_histogram(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
-    units, _ = _units(spark, base)
+    units, _ = _units(spark, base, reuse=True)
     return histogram(units.where(F.col("role").isNotNull()), "ctr", bins, ["experiment_id"], ["exp_group"])
 
 
@@ -92,7 +98,7 @@ def welch_ttest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mann_whitney(spark: SparkSession, base: str) -> DataFrame:
-    units, exps = _units(spark, base)
+    units, exps = _units(spark, base, reuse=True)
     res = inference.mann_whitney(units, "ctr", ["experiment_id"])
     return inference.complete(res, _ids(exps), ["experiment_id"])
 
@@ -107,13 +113,13 @@ def _smoothed_test(units: DataFrame, exps: DataFrame, column: str) -> DataFrame:
 
 def smoothed_ttest(spark: SparkSession, base: str) -> DataFrame:
     """Welch test on CTR smoothed toward the pooled CTR of both groups together."""
-    units, exps = _units(spark, base)
+    units, exps = _units(spark, base, reuse=True)
     return _smoothed_test(units, exps, "smoothed_shared")
 
 
 def smoothed_ttest_group_prior(spark: SparkSession, base: str) -> DataFrame:
     """Welch test on CTR smoothed toward each group's own pooled CTR; overstates significance."""
-    units, exps = _units(spark, base)
+    units, exps = _units(spark, base, reuse=True)
     return _smoothed_test(units, exps, "smoothed_group")
 
 
@@ -135,7 +141,7 @@ def _linearized_rows(units: DataFrame, exps: DataFrame) -> DataFrame:
 
 def linearized_ttest(spark: SparkSession, base: str) -> DataFrame:
     """Welch tests on raw CTR and on linearized likes side by side."""
-    units, exps = _units(spark, base)
+    units, exps = _units(spark, base, reuse=True)
     return _linearized_rows(units, exps)
 
 
@@ -151,7 +157,7 @@ def bucket_ttest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bucket_mann_whitney(spark: SparkSession, base: str) -> DataFrame:
-    units, exps = _units(spark, base)
+    units, exps = _units(spark, base, reuse=True)
     res = inference.mann_whitney(_buckets_with_role(units, exps), "bucket_ctr", ["experiment_id"])
     return inference.complete(res, _ids(exps), ["experiment_id"])
 
@@ -163,23 +169,23 @@ def _replicates(units: DataFrame, exps: DataFrame, seed: int) -> DataFrame:
 
 def poisson_bootstrap(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Poisson(1) bootstrap replicates of each group's pooled CTR, for every treatment experiment."""
-    units, exps = _units(spark, base, "ab")
+    units, exps = _units(spark, base, "ab", reuse=True)
     return _replicates(units, exps, seed)
 
 
 def bootstrap_difference(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    units, exps = _units(spark, base, "ab")
+    units, exps = _units(spark, base, "ab", reuse=True)
     return resampling.bootstrap_difference(_replicates(units, exps, seed), exps)
 
 
 def bootstrap_interval(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    units, exps = _units(spark, base, "ab")
+    units, exps = _units(spark, base, "ab", reuse=True)
     return resampling.bootstrap_interval(resampling.bootstrap_difference(_replicates(units, exps, seed), exps))
 
 
 def bootstrap_ttest(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Welch test between replicate sets; kept for comparison, not for decisions."""
-    units, exps = _units(spark, base, "ab")
+    units, exps = _units(spark, base, "ab", reuse=True)
     res = resampling.bootstrap_ttest(_replicates(units, exps, seed), exps)
     return inference.complete(res, _ids(exps), ["experiment_id"])
 
@@ -194,7 +200,7 @@ def exact_user_sample(
     spark: SparkSession, base: str, sample_size: int | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Exactly n distinct users per group of each split-check experiment."""
-    units, exps = _units(spark, base, "aa")
+    units, exps = _units(spark, base, "aa", reuse=True)
     plan = _aa_plan(exps, sample_size, 1)
     s = resampling.exact_samples(units, plan, seed)
     return s.select("experiment_id", "exp_group", "user_id", "ctr")
@@ -204,7 +210,7 @@ def aa_pvalues(
     spark: SparkSession, base: str, sample_size: int | None = None, replicates: int | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Welch p-values of simulated A/A comparisons on exact-size user samples."""
-    units, exps = _units(spark, base, "aa")
+    units, exps = _units(spark, base, "aa", reuse=True)
     return resampling.aa_pvalues(units, _aa_plan(exps, sample_size, replicates), seed)
 
 
@@ -251,9 +257,7 @@ def ab_summary(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> Data
     The unit table is checkpointed once to the shared folder and reused by all
     methods, which also bounds the work redone after a lost executor.
     """
-    shared_dir(spark)
-    units, exps = _units(spark, base, "ab")
-    units = units.checkpoint()
+    units, exps = _units(spark, base, "ab", reuse=True)
     ids = _ids(exps)
     welch = inference.welch_ttest(units, "ctr", ["experiment_id"])
     mw = inference.mann_whitney(units, "ctr", ["experiment_id"])
@@ -312,8 +316,7 @@ def aa_split_check(
     whose groups are smaller than the sample size get NULL rate and error.
     """
     out = out_dir or fresh_dir(spark, "aa-split-check")
-    units, exps = _units(spark, base, "aa")
-    units = units.checkpoint()
+    units, exps = _units(spark, base, "aa", reuse=True)
     plan = _aa_plan(exps, sample_size, replicates)
     pv_path = f"{out}/pvalues"
     resampling.aa_pvalues(units, plan, seed).write.mode("overwrite").parquet(pv_path)

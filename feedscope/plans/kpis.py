@@ -80,3 +80,17 @@ def kpi_anomaly_alerts(
             .partitionBy("date").parquet(alert_dir)
         )
     return flags
+
+
+def daily_message_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Messenger KPIs per date, the companion of the feed report."""
+    from feedscope.sources.tables import read_messages
+
+    return kpis.message_kpis_by_date(read_messages(spark, base))
+
+
+def daily_app_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Daily users of the feed only, the messenger only, both, and either."""
+    from feedscope.sources.tables import read_messages
+
+    return kpis.app_activity_by_date(read_feed(spark, base), read_messages(spark, base))

@@ -402,4 +402,23 @@ def reference_constants() -> dict[str, str]:
         "smoothed_ttest_group_prior": SMOOTHED_TTEST_GROUP_PRIOR,
         "linearized_ttest": LINEARIZED_TTEST,
         "mann_whitney": MANN_WHITNEY,
+        "daily_message_kpis": DAILY_MESSAGE_KPIS,
+        "daily_app_activity": DAILY_APP_ACTIVITY,
     }
+
+# Messenger KPIs per date.
+DAILY_MESSAGE_KPIS = """SELECT CAST(event_time AS DATE) AS date, count(DISTINCT user_id)::BIGINT AS senders,
+       count(DISTINCT receiver_id)::BIGINT AS receivers, count(*)::BIGINT AS messages,
+       count(*) / count(DISTINCT user_id) AS messages_per_sender
+FROM message_actions GROUP BY 1"""
+
+# Daily users by the products they used (messenger use means sending).
+DAILY_APP_ACTIVITY = """WITH f AS (SELECT DISTINCT CAST(event_time AS DATE) AS date, user_id FROM feed_actions),
+m AS (SELECT DISTINCT CAST(event_time AS DATE) AS date, user_id FROM message_actions),
+j AS (SELECT coalesce(f.date, m.date) AS date, f.user_id IS NOT NULL AS in_feed, m.user_id IS NOT NULL AS in_messenger
+      FROM f FULL JOIN m ON f.date = m.date AND f.user_id = m.user_id)
+SELECT date, count(*) FILTER (WHERE in_feed AND NOT in_messenger)::BIGINT AS feed_only,
+       count(*) FILTER (WHERE in_messenger AND NOT in_feed)::BIGINT AS messenger_only,
+       count(*) FILTER (WHERE in_feed AND in_messenger)::BIGINT AS both,
+       count(*)::BIGINT AS total
+FROM j GROUP BY 1"""
