@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from feedscope.functions.columns import age_band, gender_label
 from feedscope.operators import activity, slices
-from feedscope.session import fresh_dir, shared_dir
+from feedscope.session import fresh_dir, materialize, shared_dir
 from feedscope.sources import sinks
 from feedscope.sources.tables import (
     FEED_SCHEMA,
@@ -156,6 +156,7 @@ _SOURCED_PROFILE = T.StructType([*PROFILE_SCHEMA.fields, T.StructField("source",
 
 def _profile_rows(df: DataFrame, source: str) -> DataFrame:
     return df.select(
+        F.to_date("event_time").alias("event_date"),
         "user_id",
         age_band("age").alias("age"),
         gender_label("gender").alias("gender"),
@@ -164,41 +165,63 @@ def _profile_rows(df: DataFrame, source: str) -> DataFrame:
     ).distinct()
 
 
+def daily_profile_rows(feed: DataFrame, messages: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Distinct (date, user, band, label, os, source) of every date in [start, end], in one pass."""
+    d = F.to_date("event_time")
+    rng = (d >= F.lit(start)) & (d <= F.lit(end))
+    return _profile_rows(feed.where(rng), "feed").unionByName(_profile_rows(messages.where(rng), "message"))
+
+
+def _merge_step(rows: DataFrame) -> DataFrame:
+    """Keeps feed-derived rows, and message-derived rows only of users without one.
+
+    One shuffle by user: each user's few distinct combinations are gathered,
+    filtered and exploded again.
+    """
+    entry = F.struct("age", "gender", "os", "source")
+    per_user = rows.groupBy("user_id").agg(F.collect_set(entry).alias("_p"))
+    has_feed = F.exists("_p", lambda e: e["source"] == "feed")
+    kept = F.when(has_feed, F.filter("_p", lambda e: e["source"] == "feed")).otherwise(F.col("_p"))
+    return per_user.select("user_id", F.explode(kept).alias("_e")).select(
+        "user_id", "_e.age", "_e.gender", "_e.os", "_e.source"
+    )
+
+
 def merge_profiles_day(
-    spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, day: _dt.date,
-    previous: _dt.date | None,
+    spark: SparkSession, day_rows: DataFrame, table: str, day: _dt.date, previous: _dt.date | None,
 ) -> None:
     """Writes the profile snapshot of ``day`` from the previous snapshot and the day's rows.
 
-    Feed-derived rows accumulate; message-derived rows stay only for users
-    with no feed-derived row. Snapshots are partitions ``as_of=<day>``, so a
-    rerun of a day rewrites the same snapshot and adds no duplicates.
+    ``day_rows`` holds the day's distinct profile rows (or more dates, of which
+    only ``day`` is used). Feed-derived rows accumulate; message-derived rows
+    stay only for users with no feed-derived row. Snapshots are folders
+    ``as_of=<day>``, so a rerun of a day rewrites the same snapshot and adds no
+    duplicates.
     """
-    on_day = F.to_date("event_time") == F.lit(day)
-    new = _profile_rows(feed.where(on_day), "feed").unionByName(_profile_rows(messages.where(on_day), "message"))
+    new = day_rows.where(F.col("event_date") == F.lit(day)).drop("event_date")
     if previous is not None:
         prev = spark.read.schema(_SOURCED_PROFILE).parquet(f"{table}/as_of={previous.isoformat()}")
         new = new.unionByName(prev)
-    rows = new.distinct()
-    feed_users = rows.where(F.col("source") == "feed").select("user_id").distinct()
-    kept = rows.where(F.col("source") == "feed").unionByName(
-        rows.where(F.col("source") == "message").join(feed_users, "user_id", "left_anti")
-    )
     # Written to the snapshot's own folder, so a day without rows still leaves a (empty) snapshot.
-    kept.write.mode("overwrite").parquet(f"{table}/as_of={day.isoformat()}")
+    _merge_step(new).write.mode("overwrite").parquet(f"{table}/as_of={day.isoformat()}")
 
 
 def merge_profiles(
     spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, start: _dt.date, end: _dt.date
 ) -> DataFrame:
-    """Merges each day from ``start`` to ``end`` in order, resuming after the last snapshot."""
+    """Merges each day from ``start`` to ``end`` in order, resuming after the last snapshot.
+
+    The new rows of all days still to merge are gathered in one pass over the
+    logs and materialized; each day then merges only its own rows.
+    """
     done = sinks.partition_dates(spark, table, "as_of")
+    todo = [d for d in sinks.date_range(start, end) if d not in done]
+    if todo:
+        day_rows = materialize(daily_profile_rows(feed, messages, todo[0], todo[-1]))
     previous = max((d for d in done if d < start), default=None)
     for day in sinks.date_range(start, end):
-        if day in done:
-            previous = day
-            continue
-        merge_profiles_day(spark, feed, messages, table, day, previous)
+        if day not in done:
+            merge_profiles_day(spark, day_rows, table, day, previous)
         previous = day
     snap = spark.read.schema(_SOURCED_PROFILE).parquet(f"{table}/as_of={end.isoformat()}")
     return snap.select("user_id", "age", "gender", "os")

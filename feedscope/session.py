@@ -58,11 +58,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def materialize(df):
-    """Writes ``df`` once to the shared checkpoint folder and returns a DataFrame over it.
+def materialize(df, label: str = "stage"):
+    """Writes ``df`` once as Parquet under the shared folder and returns a DataFrame over it.
 
     Used for intermediates that several branches of a job read: they are
-    computed once, and a lost executor does not send the job back to the raw logs.
+    computed once, columnar and compressed, and a lost executor does not send
+    the job back to the raw logs.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
