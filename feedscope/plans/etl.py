@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from feedscope.functions.columns import age_band, gender_label
 from feedscope.operators import activity, slices
-from feedscope.session import fresh_dir, materialize, shared_dir
+from feedscope.session import fresh_dir, materialize
 from feedscope.sources import sinks
 from feedscope.sources.tables import (
     FEED_SCHEMA,
@@ -90,8 +90,8 @@ def backfill_slices(
     table folder, ignored by readers) lists it, which covers dates without
     activity. Each chunk of dates is one job whose commit replaces only its own
     partitions, so a stopped run resumes with the missing dates and no date is
-    written twice. Profiles over all history are computed once and
-    checkpointed to the shared folder.
+    written twice. Profiles over all history are computed once and written to
+    the shared folder.
     """
     require_columns(feed, FEED_SCHEMA, "feed log")
     require_columns(messages, MESSAGE_SCHEMA, "message log")
@@ -103,8 +103,7 @@ def backfill_slices(
     todo = [d for d in sinks.date_range(start, end) if d not in done]
     if not todo:
         return []
-    shared_dir(spark)
-    profiles = activity.user_profiles(feed, messages).checkpoint()
+    profiles = materialize(activity.user_profiles(feed, messages), "profiles")
     for part in sinks.chunks(todo, chunk_days):
         rows = slices.daily_slices(feed, messages, part, profiles=profiles)
         sinks.replace_partitions(rows, target)

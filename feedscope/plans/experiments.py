@@ -254,7 +254,7 @@ def _method_rows(df: DataFrame, method: str, statistic: str) -> DataFrame:
 def ab_summary(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every comparison method on each treatment experiment, one row per method.
 
-    The unit table is checkpointed once to the shared folder and reused by all
+    The unit table is written once to the shared folder and reused by all
     methods, which also bounds the work redone after a lost executor.
     """
     units, exps = _units(spark, base, "ab", reuse=True)
