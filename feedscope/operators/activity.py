@@ -31,25 +31,31 @@ def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Distinct (user, age band, gender label, OS) over all history.
 
     Feed attributes win; senders that never appear in the feed add the
-    combinations from their message rows. Receivers contribute nothing.
+    combinations from their message rows. Receivers contribute nothing. Both
+    logs are reduced to distinct combinations before the anti-join, so a
+    heavy sender is a few rows by the time it meets the join.
     """
     from_feed = _labelled(feed).distinct()
     # Derived from the profile rows, so the feed history is scanned once.
     feed_users = from_feed.select("user_id").distinct()
-    senders = messages.join(feed_users, "user_id", "left_anti")
-    from_messages = _labelled(senders).distinct()
+    from_messages = _labelled(messages).distinct().join(feed_users, "user_id", "left_anti")
     return from_feed.unionByName(from_messages)
 
 
-def user_profiles_latest(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """One profile per user from the user's latest event (ties on the later ingestion)."""
-    cols = ["user_id", "age", "gender", "os", "event_time", "ingested_at"]
-    feed_users = feed.select("user_id").distinct()
-    rows = feed.select(*cols).unionByName(messages.join(feed_users, "user_id", "left_anti").select(*cols))
+def _latest_row(df: DataFrame) -> DataFrame:
     order = F.struct("event_time", "ingested_at")
-    latest = rows.groupBy("user_id").agg(
-        F.max_by(F.struct("age", "gender", "os", "event_time"), order).alias("r")
-    )
+    return df.groupBy("user_id").agg(F.max_by(F.struct("age", "gender", "os", "event_time"), order).alias("r"))
+
+
+def user_profiles_latest(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """One profile per user from the user's latest event (ties on the later ingestion).
+
+    Each log is first reduced to its latest row per user (a partial aggregate),
+    then senders already seen in the feed are dropped.
+    """
+    from_feed = _latest_row(feed)
+    from_messages = _latest_row(messages).join(from_feed.select("user_id"), "user_id", "left_anti")
+    latest = from_feed.unionByName(from_messages)
     return latest.select(
         "user_id",
         age_band("r.age").alias("age"),
