@@ -27,6 +27,10 @@ def histogram(
     edges_by, count_by = list(edges_by), list(count_by)
     v = F.col(value).cast("double")
     vals = df.where(F.col(value).isNotNull())
+    if not edges_by:
+        # One set of edges for everything: key it by a constant so joins stay equi-joins.
+        vals = vals.withColumn("_all", F.lit(0))
+        edges_by = ["_all"]
     if bounds is None:
         edges = vals.groupBy(*edges_by).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
     else:
@@ -40,10 +44,10 @@ def histogram(
     else:
         pos = F.floor((v - F.col("_lo")) * F.lit(float(bins)) / (F.col("_hi") - F.col("_lo"))).cast("int") + 1
     bin_of = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(F.greatest(pos, F.lit(1)), F.lit(bins)))
-    joined = vals.join(edges, edges_by, "inner") if edges_by else vals.crossJoin(edges)
+    joined = vals.join(edges, edges_by, "inner")
     counted = joined.groupBy(*edges_by, *count_by, bin_of.alias("bin")).agg(F.count("*").alias("n"))
     groups = counted.select(*edges_by, *count_by).distinct()
-    groups = groups.join(edges, edges_by, "inner") if edges_by else groups.crossJoin(edges)
+    groups = groups.join(edges, edges_by, "inner")
     grid = groups.select(*edges_by, *count_by, "_lo", "_hi", F.explode(F.sequence(F.lit(1), nb)).alias("bin"))
     out = grid.join(counted, [*edges_by, *count_by, "bin"], "left")
     if bounds is None:
@@ -56,7 +60,7 @@ def histogram(
     lower = F.when(F.col("_hi") == F.col("_lo"), F.col("_lo")).otherwise(lo_edge)
     upper = F.when(F.col("_hi") == F.col("_lo"), F.col("_hi")).otherwise(hi_edge)
     return out.select(
-        *edges_by,
+        *[c for c in edges_by if c != "_all"],
         *count_by,
         F.col("bin").cast("int").alias("bin"),
         lower.alias("lower"),

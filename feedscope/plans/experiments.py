@@ -131,9 +131,7 @@ def _linearized_rows(units: DataFrame, exps: DataFrame) -> DataFrame:
     linear = inference.welch_ttest(lin, "linearized_likes", ["experiment_id"], keep_means=True).withColumn(
         "metric", F.lit("linearized_likes")
     )
-    keys = _ids(exps).crossJoin(
-        units.sparkSession.createDataFrame([("ctr",), ("linearized_likes",)], "metric string")
-    )
+    keys = _ids(exps).select("experiment_id", F.explode(F.array(F.lit("ctr"), F.lit("linearized_likes"))).alias("metric"))
     return inference.complete(raw.unionByName(linear), keys, ["experiment_id", "metric"]).select(
         "experiment_id", "metric", "n_control", "n_treatment", "control_mean", "treatment_mean", "statistic", "df", "p_value"
     )
@@ -294,8 +292,7 @@ def ab_summary(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> Data
         .unionByName(_method_rows(b_mw, "mann_whitney_bucket", "u"))
         .unionByName(boot)
     )
-    methods = spark.createDataFrame([(m,) for m in AB_METHODS], "method string")
-    keys = ids.crossJoin(methods)
+    keys = ids.select("experiment_id", F.explode(F.array(*[F.lit(m) for m in AB_METHODS])).alias("method"))
     return inference.complete(rows, keys, ["experiment_id", "method"]).select(
         "experiment_id", "method", "n_control", "n_treatment", "statistic", "p_value", "lower", "upper"
     )

@@ -404,6 +404,11 @@ def reference_constants() -> dict[str, str]:
         "mann_whitney": MANN_WHITNEY,
         "daily_message_kpis": DAILY_MESSAGE_KPIS,
         "daily_app_activity": DAILY_APP_ACTIVITY,
+        "filter_compare": FILTER_COMPARE,
+        "agg_count_nonnull": AGG_COUNT_NONNULL,
+        "join_full_activity": JOIN_FULL_ACTIVITY,
+        "rename": RENAME,
+        "sort": SORT,
     }
 
 # Messenger KPIs per date.
@@ -422,3 +427,61 @@ SELECT date, count(*) FILTER (WHERE in_feed AND NOT in_messenger)::BIGINT AS fee
        count(*) FILTER (WHERE in_feed AND in_messenger)::BIGINT AS both,
        count(*)::BIGINT AS total
 FROM j GROUP BY 1"""
+
+# Unit-table rows of each experiment's control group.
+FILTER_COMPARE = f"""WITH {_UNITS}
+SELECT experiment_id, exp_group, user_id, likes, views, ctr FROM units WHERE role = 'control'"""
+
+# Non-NULL values of each unit-table column per experiment group.
+AGG_COUNT_NONNULL = f"""WITH {_UNITS}
+SELECT experiment_id, exp_group, count(user_id)::BIGINT AS user_id, count(likes)::BIGINT AS likes,
+       count(views)::BIGINT AS views, count(ctr)::BIGINT AS ctr
+FROM units GROUP BY 1, 2"""
+
+# Feed and messenger metrics of the default day per active user.
+JOIN_FULL_ACTIVITY = f"""WITH {_activity(_DAY)}
+SELECT event_date, user_id, views::BIGINT AS views, likes::BIGINT AS likes,
+       messages_received::BIGINT AS messages_received, messages_sent::BIGINT AS messages_sent,
+       users_received::BIGINT AS users_received, users_sent::BIGINT AS users_sent
+FROM act"""
+
+# The default day's per-user table, gender label as the slice value.
+RENAME = f"""WITH {_PROFILES},
+{_activity(_DAY)}
+SELECT a.event_date, a.user_id, p.gender AS dimension_value, a.views::BIGINT AS views, a.likes::BIGINT AS likes
+FROM act a LEFT JOIN profiles p USING (user_id)"""
+
+# Daily feed KPIs over all dates (the sorted table; order is not compared).
+SORT = _kpis("TRUE")
+
+ALIASES = {
+    "create_table": "daily_slices_etl",
+    "daily_load": "daily_slices_etl",
+    "derived_column": "daily_kpis",
+    "fill_null": "message_activity",
+    "derived_table": "bucket_transform",
+    "join_full_messages": "message_activity",
+    "join_left_messages": "message_activity_senders",
+    "join_left_profile": "user_day",
+    "join_anti": "messenger_only_users",
+    "join_scalar": "linearized_metric",
+    "agg_group": "feed_activity",
+    "agg_count_if": "feed_activity",
+    "agg_count_distinct": "daily_kpis",
+    "agg_distinct": "user_profiles",
+    "agg_sum": "slice_gender",
+    "agg_pivot_sum": "slice_os",
+    "agg_ratio_of_sums": "global_ctr",
+    "agg_grouping_sets": "daily_slices",
+    "window_calendar_lag": "kpi_changes",
+    "window_midrank": "ctr_midranks",
+    "union_all": "user_profiles",
+    "concat_slices": "daily_slices",
+    "fn_date_offset": "daily_kpis",
+    "fn_key_coalesce": "message_activity",
+    "fn_arithmetic": "linearized_metric",
+    "fn_pct_change": "kpi_changes",
+    "row_apply": "smoothed_ctr",
+    "sample_statistic": "welch_ttest",
+    "histogram": "ctr_histogram",
+}

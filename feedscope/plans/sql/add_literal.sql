@@ -1,0 +1,4 @@
+-- Per-user feed activity of 2023-01-31 stamped with its date and a dimension name.
+SELECT DATE '2023-01-31' AS event_date, 'all' AS dimension, user_id,
+       count(*) FILTER (WHERE action = 'like')::BIGINT AS likes, count(*) FILTER (WHERE action = 'view')::BIGINT AS views
+FROM feed_actions WHERE CAST(event_time AS DATE) = DATE '2023-01-31' GROUP BY user_id
