@@ -20,6 +20,7 @@ from feedscope.operators.activity import (
     message_activity,
     user_activity,
     user_profiles,
+    user_profiles_latest,
 )
 
 DIMENSIONS = ("gender", "age", "os")
@@ -60,14 +61,22 @@ def daily_slices(
     end: _dt.date | None = None,
     profiles: DataFrame | None = None,
     dimensions: Sequence[str] = DIMENSIONS,
+    profile: str = "all",
 ) -> DataFrame:
     """Slice rows for a day, or for every date of an inclusive range.
 
     Active users (a feed row, or a message sent or received on the date) are
     attached to every profile row they hold over all history; users without
-    one are dropped, as the slice table cannot place them.
+    one are dropped, as the slice table cannot place them. With
+    ``profile="latest"`` each user counts once, under the attributes of their
+    latest event.
     """
-    prof = profiles if profiles is not None else user_profiles(feed, messages)
+    if profiles is not None:
+        prof = profiles
+    elif profile == "latest":
+        prof = user_profiles_latest(feed, messages).drop("last_seen")
+    else:
+        prof = user_profiles(feed, messages)
     act = user_activity(feed, messages, day, end)
     placed = act.join(prof, "user_id", "inner")
     return slice_metrics(placed, dimensions).select(*SLICE_COLUMNS)

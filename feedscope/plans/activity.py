@@ -62,8 +62,9 @@ def user_day(spark: SparkSession, base: str, day: _dt.date = DEFAULT_DAY) -> Dat
     return activity.user_day(*_logs(spark, base), day)
 
 
-def daily_slices(spark: SparkSession, base: str, day: _dt.date = DEFAULT_DAY) -> DataFrame:
-    return slices.daily_slices(*_logs(spark, base), day)
+def daily_slices(spark: SparkSession, base: str, day: _dt.date = DEFAULT_DAY, profile: str = "all") -> DataFrame:
+    """Slices of one day; ``profile="latest"`` counts each user once, by their latest attributes."""
+    return slices.daily_slices(*_logs(spark, base), day, profile=profile)
 
 
 def daily_slices_both_active(spark: SparkSession, base: str, day: _dt.date = DEFAULT_DAY) -> DataFrame:

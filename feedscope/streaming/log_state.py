@@ -89,14 +89,20 @@ def unified_stream(spark: SparkSession, feed_path: str | None, message_path: str
     return out
 
 
-def run_until_caught_up(stream: DataFrame, process, checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, process, checkpoint: str, every: str | None = None):
     """Processes all input available now, batch by batch, then stops.
 
-    The checkpoint records committed batches; a restart resumes after the last
-    committed one and replays an uncommitted batch with the same id and rows.
+    With ``every`` (such as ``"5 minutes"``) the query instead keeps running on
+    that trigger and is returned to the caller. The checkpoint records committed
+    batches; a restart resumes after the last committed one and replays an
+    uncommitted batch with the same id and rows.
     """
-    q = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if every is not None:
+        return w.trigger(processingTime=every).start()
+    q = w.trigger(availableNow=True).start()
     q.awaitTermination()
+    return q
 
 
 class LogState:
