@@ -51,10 +51,21 @@ def load_daily_slices(
     sinks.replace_partitions(rows, target)
 
 
-def run_daily_slices(spark: SparkSession, base: str, target: str, today: _dt.date | None = None) -> None:
-    """The scheduled run: slices of the day before ``today`` (the current date by default)."""
+def run_daily_slices(
+    spark: SparkSession, base: str, target: str, today: _dt.date | None = None, profile_table: str | None = None
+) -> None:
+    """The scheduled run: slices of the day before ``today`` (the current date by default).
+
+    With ``profile_table`` the run first merges that day's attribute
+    combinations into the incremental profile table and slices against its
+    snapshot, so it reads one day of each log instead of all history.
+    """
     day = (today or _dt.date.today()) - _dt.timedelta(days=1)
-    load_daily_slices(spark, read_feed(spark, base), read_messages(spark, base), target, day)
+    feed, messages = read_feed(spark, base), read_messages(spark, base)
+    profiles = None
+    if profile_table is not None:
+        profiles = merge_profiles(spark, feed, messages, profile_table, day, day)
+    load_daily_slices(spark, feed, messages, target, day, profiles=profiles)
 
 
 def _slice_table(spark: SparkSession, target: str) -> DataFrame:

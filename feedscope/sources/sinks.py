@@ -36,17 +36,26 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def _by_partition(df: DataFrame, cols: list[str]) -> DataFrame:
+    # Rebalance on the partition columns: each small partition is written by one
+    # task (one file), while adaptive execution splits a large one over several.
+    return df.hint("rebalance", *cols)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str] = "event_date") -> None:
     """Replaces exactly the partitions present in ``df``; other partitions stay as they are."""
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    (
+        _by_partition(df, cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*cols).parquet(path)
+    )
 
 
 def append_rows(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    w = df.write.mode("append")
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+        _by_partition(df, [partition_by]).write.mode("append").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def partition_dates(spark: SparkSession, path: str, column: str = "event_date") -> set[_dt.date]:

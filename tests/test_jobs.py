@@ -82,3 +82,17 @@ def test_ingest_quarantines_and_is_idempotent(spark):
     feed.withColumn("age", F.col("age").cast("string")).write.parquet(wrong)
     with pytest.raises(SchemaMismatch):
         etl.ingest_log(spark, [wrong], FEED_SCHEMA, f"{out}/t2", f"{out}/q2", ["user_id"], "feed")
+
+
+def test_scheduled_run_with_incremental_profiles(spark):
+    from feedscope.operators import slices
+    feed, messages = slice_logs(spark)
+    root = tempfile.mkdtemp(prefix="daily-")
+    base = f"{root}/tables"
+    feed.write.parquet(f"{base}/feed_actions.parquet")
+    messages.write.parquet(f"{base}/message_actions.parquet")
+    # Days before the slice day seed the profile table, as earlier scheduled runs would have.
+    etl.merge_profiles(spark, feed, messages, f"{root}/profiles", DAY - dt.timedelta(days=3), DAY - dt.timedelta(days=1))
+    etl.run_daily_slices(spark, base, f"{root}/slices", today=DAY + dt.timedelta(days=1), profile_table=f"{root}/profiles")
+    expected = sorted(tuple(r) for r in slices.daily_slices(feed, messages, DAY).select(*etl.SLICE_SCHEMA.fieldNames()).collect())
+    assert table_rows(spark, f"{root}/slices") == expected
