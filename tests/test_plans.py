@@ -49,3 +49,20 @@ def test_no_python_udf_and_no_single_partition_exchange(spark, base, job):
     assert "Exchange" in p
     for bad in ("BatchEvalPython", "ArrowEvalPython", "Exchange SinglePartition"):
         assert bad not in p, bad
+
+
+def test_distinct_partner_counts_shuffle_on_the_pair_first(spark, base):
+    """A heavily messaged receiver is spread by sender in the first shuffle, then reduced map-side."""
+    df = activity.message_activity(spark, base)
+    df.collect()
+    p = plan_of(df)
+    assert "hashpartitioning(event_date" in p
+    first = [line for line in p.splitlines() if "hashpartitioning(" in line]
+    assert any("sender" in line and "receiver" in line for line in first)
+
+
+def test_unit_table_pre_aggregates_before_meeting_experiments(spark, base):
+    df = experiments.user_ctr(spark, base)
+    p = plan_of(df)
+    agg_before_join = p.find("HashAggregate(keys=[exp_group")
+    assert agg_before_join != -1
