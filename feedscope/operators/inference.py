@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from feedscope.functions.distributions import normal_two_sided_p, t_two_sided_p
 from feedscope.operators.ranking import DEFAULT_PIECES, midranks
 
-WELCH_COLUMNS = ("n_control", "n_treatment", "statistic", "df", "p_value")
 MW_COLUMNS = ("n_control", "n_treatment", "u", "z", "p_value")
 
 

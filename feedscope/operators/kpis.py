@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.columns import count_action, pct_change, safe_ratio
 
-KPI_COLUMNS = ("date", "dau", "likes", "views", "ctr", "lpu", "posts", "events")
 CHANGE_METRICS = ("dau", "likes", "views", "ctr", "lpu", "posts")
 SERIES_METRICS = ("dau", "posts", "likes", "views", "ctr", "lpu")
 

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from feedscope.functions.columns import count_action, hash_bucket, safe_ratio
 from feedscope.functions.joins import broadcast_if_small
 
-# Largest experiments table (in rows) broadcast to the scan; beyond it the join shuffles.
-MAX_BROADCAST_EXPERIMENTS = 100_000
-# Largest experiment-days table (in rows) broadcast into the pre-aggregated feed.
-MAX_BROADCAST_EXPERIMENT_DAYS = 2_000_000
+# Largest experiment-days table (in rows, about 30 bytes each) broadcast into the
+# pre-aggregated feed; beyond it the join shuffles on (group, date).
+MAX_BROADCAST_EXPERIMENT_DAYS = 1_000_000
 
 
 def experiment_days(experiments: DataFrame) -> DataFrame:
@@ -48,7 +47,6 @@ def user_ctr(feed: DataFrame, experiments: DataFrame, with_role: bool = False) -
 
     Users with rows but no views keep a row with NULL ctr.
     """
-    exps = broadcast_if_small(experiments, MAX_BROADCAST_EXPERIMENTS)
     bounds = experiments.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
     rows = feed
     if bounds is not None and bounds["lo"] is not None:
@@ -57,7 +55,7 @@ def user_ctr(feed: DataFrame, experiments: DataFrame, with_role: bool = False) -
     per_day = rows.groupBy("exp_group", F.to_date("event_time").alias("date"), "user_id").agg(
         count_action("action", "like").alias("likes"), count_action("action", "view").alias("views")
     )
-    days = broadcast_if_small(experiment_days(exps), MAX_BROADCAST_EXPERIMENT_DAYS)
+    days = broadcast_if_small(experiment_days(experiments), MAX_BROADCAST_EXPERIMENT_DAYS)
     joined = per_day.join(days, ["exp_group", "date"], "inner")
     keys = ["experiment_id", "exp_group", "user_id"]
     agg = joined.groupBy(*keys).agg(

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedscope.operators import activity, slices
 from feedscope.sources.tables import read_feed, read_messages

@@ -55,10 +55,6 @@ EXPERIMENT_CTR_SCHEMA = T.StructType(
 )
 
 
-def _persisted(batch: DataFrame) -> DataFrame:
-    return batch.persist()
-
-
 # ------------------------------------------------------------------ daily KPIs
 
 
@@ -87,7 +83,7 @@ def stream_daily_kpis(spark: SparkSession, feed_path: str, work_dir: str, files_
     out = f"{work_dir}/output"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        b = _persisted(batch)
+        b = batch.persist()
         dates = batch_dates(b)
         if dates:
             state.add_feed(b, batch_id, posts=True)
@@ -115,7 +111,7 @@ def stream_user_day(
     out = f"{work_dir}/output"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        b = _persisted(batch)
+        b = batch.persist()
         dates = batch_dates(b)
         if dates:
             state.add_feed(b.where(F.col("log") == "feed"), batch_id)
@@ -188,7 +184,7 @@ def stream_slices(
     out = f"{work_dir}/output"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        b = _persisted(batch)
+        b = batch.persist()
         dates = batch_dates(b)
         if dates:
             state.add_feed(b.where(F.col("log") == "feed"), batch_id)

@@ -53,9 +53,6 @@ PROFILE_ROWS = T.StructType(
     ]
 )
 
-UNIFIED_SCHEMA = "log string, user_id bigint, receiver_id bigint, post_id bigint, action string, event_time timestamp_ntz, gender int, age int, os string"
-
-
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Reads a Parquet file or folder as a stream, oldest files first."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
