@@ -1,9 +1,10 @@
 """The experiment unit table and the per-user metrics built on it.
 
 ``user_ctr`` reduces the feed log to one row per (experiment, group, user).
-The feed is first aggregated per (group, date, user), which collapses heavy
-users map-side, and only then joined to the experiments' (group, date) days,
-an equi-join whose small side is broadcast behind a row-count check.
+Feed rows join the experiments' (group, date) days, an equi-join whose small
+side is broadcast behind a row-count check; past that bound the feed is first
+aggregated per (group, date, user), which collapses heavy users map-side
+before the shuffle join.
 """
 
 from __future__ import annotations
@@ -45,24 +46,29 @@ def experiment_days(experiments: DataFrame) -> DataFrame:
 def user_ctr(feed: DataFrame, experiments: DataFrame, with_role: bool = False) -> DataFrame:
     """Likes, views and CTR per (experiment, group, user) over each experiment's inclusive dates.
 
-    Users with rows but no views keep a row with NULL ctr.
+    Users with rows but no views keep a row with NULL ctr. When the
+    experiment-days table is small enough to broadcast, feed rows meet it
+    map-side and are aggregated once; otherwise the feed is first reduced per
+    (group, date, user), so the shuffle join on (group, date) sees a few rows
+    per user instead of raw rows.
     """
     bounds = experiments.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
-    rows = feed
+    rows = feed.select("exp_group", F.to_date("event_time").alias("date"), "user_id", "action", "event_time")
     if bounds is not None and bounds["lo"] is not None:
         d = F.to_date("event_time")
         rows = rows.where((d >= F.lit(bounds["lo"])) & (d <= F.lit(bounds["hi"])))
-    per_day = rows.groupBy("exp_group", F.to_date("event_time").alias("date"), "user_id").agg(
-        count_action("action", "like").alias("likes"), count_action("action", "view").alias("views")
-    )
-    days = broadcast_if_small(experiment_days(experiments), MAX_BROADCAST_EXPERIMENT_DAYS)
-    joined = per_day.join(days, ["exp_group", "date"], "inner")
+    days = experiment_days(experiments)
+    small = days.limit(MAX_BROADCAST_EXPERIMENT_DAYS + 1).count() <= MAX_BROADCAST_EXPERIMENT_DAYS
+    likes, views = count_action("action", "like"), count_action("action", "view")
+    if small:
+        joined = rows.join(F.broadcast(days), ["exp_group", "date"], "inner")
+        sums = [likes.cast("long").alias("likes"), views.cast("long").alias("views")]
+    else:
+        per_day = rows.groupBy("exp_group", "date", "user_id").agg(likes.alias("likes"), views.alias("views"))
+        joined = per_day.join(days, ["exp_group", "date"], "inner")
+        sums = [F.sum("likes").cast("long").alias("likes"), F.sum("views").cast("long").alias("views")]
     keys = ["experiment_id", "exp_group", "user_id"]
-    agg = joined.groupBy(*keys).agg(
-        F.sum("likes").cast("long").alias("likes"),
-        F.sum("views").cast("long").alias("views"),
-        *([F.first("role").alias("role")] if with_role else []),
-    )
+    agg = joined.groupBy(*keys).agg(*sums, *([F.first("role").alias("role")] if with_role else []))
     cols = [*keys, "likes", "views", safe_ratio("likes", "views").alias("ctr")]
     return agg.select(*cols, *(["role"] if with_role else []))
 

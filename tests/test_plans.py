@@ -61,8 +61,17 @@ def test_distinct_partner_counts_shuffle_on_the_pair_first(spark, base):
     assert any("sender" in line and "receiver" in line for line in first)
 
 
-def test_unit_table_pre_aggregates_before_meeting_experiments(spark, base):
+def test_unit_table_meets_experiments_map_side(spark, base):
     df = experiments.user_ctr(spark, base)
     p = plan_of(df)
-    agg_before_join = p.find("HashAggregate(keys=[exp_group")
-    assert agg_before_join != -1
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+
+
+def test_unit_table_pre_aggregates_when_experiments_are_large(spark, base, monkeypatch):
+    from feedscope.operators import metrics
+    monkeypatch.setattr(metrics, "MAX_BROADCAST_EXPERIMENT_DAYS", 0)
+    df = experiments.user_ctr(spark, base)
+    assert "HashAggregate(keys=[exp_group" in plan_of(df)
+    same = sorted(tuple(r) for r in df.collect())
+    monkeypatch.setattr(metrics, "MAX_BROADCAST_EXPERIMENT_DAYS", 1_000_000)
+    assert same == sorted(tuple(r) for r in experiments.user_ctr(spark, base).collect())
