@@ -26,10 +26,12 @@ from feedscope.sources.tables import (
     PROFILE_SCHEMA,
     SLICE_SCHEMA,
     read_feed,
+    SchemaMismatch,
     read_messages,
     require_columns,
     table_path,
 )
+from feedscope.sources.file_schemas import file_schema_problems
 
 DEFAULT_DAY = _dt.date(2023, 1, 31)
 FIRST_DAY = _dt.date(2022, 12, 19)
@@ -249,8 +251,11 @@ def profile_table_merge(
 
 
 def _check_file_schemas(spark: SparkSession, files: list[str], schema: T.StructType, what: str) -> None:
-    for f in files:
-        require_columns(spark.read.parquet(f), schema, f"{what} file {f}")
+    """Fails when any input file lacks a declared column or holds one with another type."""
+    listed = spark.read.parquet(*files).inputFiles()
+    problems = file_schema_problems(spark, sorted(listed), schema)
+    if problems:
+        raise SchemaMismatch(f"{what}: " + "; ".join(f"{p}: {m}" for p, m in problems))
 
 
 def ingest_log(
@@ -264,7 +269,8 @@ def ingest_log(
 ) -> None:
     """Loads raw files under ``schema`` into ``target`` partitioned by event_date.
 
-    Every file must carry the declared columns with the declared types. Rows
+    Every file must carry the declared columns with the declared types; the
+    footers are checked in a Spark job, one task per share of the files. Rows
     with a NULL in a ``required`` column go to ``quarantine`` with a reason.
     Partitions are (event_date, file key) and are replaced per file, so
     ingesting the same files again leaves both tables unchanged.

@@ -80,8 +80,16 @@ def test_ingest_quarantines_and_is_idempotent(spark):
     assert reasons == ["null event_time", "null user_id"]
     wrong = os.path.join(tempfile.mkdtemp(prefix="raw-"), "feed")
     feed.withColumn("age", F.col("age").cast("string")).write.parquet(wrong)
-    with pytest.raises(SchemaMismatch):
+    with pytest.raises(SchemaMismatch, match="column age is string"):
         etl.ingest_log(spark, [wrong], FEED_SCHEMA, f"{out}/t2", f"{out}/q2", ["user_id"], "feed")
+    # One good file and one without the os column: the reader would fill NULLs, the check fails.
+    mixed = tempfile.mkdtemp(prefix="raw-")
+    feed.coalesce(1).write.parquet(os.path.join(mixed, "a"))
+    feed.drop("os").coalesce(1).write.parquet(os.path.join(mixed, "b"))
+    with pytest.raises(SchemaMismatch, match="missing column os"):
+        etl.ingest_log(spark, [os.path.join(mixed, "a"), os.path.join(mixed, "b")], FEED_SCHEMA,
+                       f"{out}/t3", f"{out}/q3", ["user_id"], "feed")
+    assert not os.path.exists(f"{out}/t3")
 
 
 def test_scheduled_run_with_incremental_profiles(spark):
