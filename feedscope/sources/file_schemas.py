@@ -47,13 +47,18 @@ def _open(path: str):
 
 def _problems(expected: dict[str, tuple[str, ...]]):
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow as pa
         import pyarrow.parquet as pq
 
+        def plain(t):
+            # Dictionary-encoded columns hold values of their value type.
+            return t.value_type if pa.types.is_dictionary(t) else t
+
         for batch in batches:
             paths, found = [], []
             for path in batch["path"]:
                 filesystem, local = _open(path)
-                have = {f.name: str(f.type) for f in pq.read_schema(local, filesystem=filesystem)}
+                have = {f.name: str(plain(f.type)) for f in pq.read_schema(local, filesystem=filesystem)}
                 for name, allowed in expected.items():
                     if name not in have:
                         paths.append(path)
