@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -13,7 +14,10 @@ TABLES = ("feed_actions", "message_actions", "experiments")
 def duck(base: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
+        path = f"{base}/{t}.parquet"
+        # A table written by Spark is a folder of part files.
+        source = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{source}'")
     return con.sql(sql).df()
 
 
