@@ -149,9 +149,12 @@ def stream_experiment_ctr(
         per_user = rows.groupBy("experiment_id", "exp_group", "user_id").agg(
             F.count_if(F.col("action") == "like").alias("likes"), F.count_if(F.col("action") == "view").alias("views")
         ).withColumn("batch", F.lit(batch_id).cast("long"))
-        sinks.replace_partitions(per_user, f"{state_root}/experiment_users", "batch")
+        sinks.replace_partitions(per_user, f"{state_root}/experiment_users", ["experiment_id", "batch"])
+        touched = sorted(r.experiment_id for r in per_user.select("experiment_id").distinct().collect())
+        if not touched:
+            return
         allp = spark.read.schema(pairs_schema).parquet(f"{state_root}/experiment_users")
-        users = allp.groupBy("experiment_id", "exp_group", "user_id").agg(
+        users = allp.where(F.col("experiment_id").isin(touched)).groupBy("experiment_id", "exp_group", "user_id").agg(
             F.sum("likes").alias("likes"), F.sum("views").alias("views")
         )
         agg = users.groupBy("experiment_id", "exp_group").agg(
@@ -161,8 +164,8 @@ def stream_experiment_ctr(
             "experiment_id", "exp_group", F.col("users").cast("long"), "likes", "views",
             safe_ratio("likes", "views").alias("ctr"),
         )
-        # One row per experiment group: the whole (small) table is replaced each batch.
-        result.coalesce(1).write.mode("overwrite").parquet(out)
+        # Only the experiments this batch touched are recomputed and replaced.
+        sinks.replace_partitions(result, out, "experiment_id")
 
     run_until_caught_up(stream_source(spark, feed_path, FEED_SCHEMA, files_per_batch), process, f"{work_dir}/checkpoint")
     return _read_output(spark, out, EXPERIMENT_CTR_SCHEMA)

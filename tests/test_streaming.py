@@ -58,3 +58,16 @@ def test_stream_slices_match_batch(spark, data_dir):
     exp = slices.daily_slices(feed, messages, first, last)
     cols = list(slices.SLICE_COLUMNS)
     assert rows(got, cols) == rows(exp, cols)
+
+
+def test_stream_experiment_ctr_matches_batch(spark, data_dir):
+    from feedscope.operators import metrics
+
+    base = os.path.join(data_dir, "sf0.01")
+    feed = spark.read.parquet(f"{base}/feed_actions.parquet")
+    exps = spark.read.parquet(f"{base}/experiments.parquet")
+    fdir = split_files(feed, 4)
+    got = jobs.stream_experiment_ctr(spark, fdir + "/*", exps, tempfile.mkdtemp(prefix="stream-exp-"), files_per_batch=1)
+    expected = metrics.global_ctr(metrics.user_ctr(feed, exps))
+    cols = ["experiment_id", "exp_group", "users", "likes", "views", "ctr"]
+    assert rows(got, cols) == rows(expected, cols)
