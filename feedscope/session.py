@@ -46,12 +46,38 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+# Folders this process created with fresh_dir, per application.
+_MADE: dict[str, list[str]] = {}
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     base = shared_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+    _MADE.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession) -> int:
+    """Deletes the folders this process made with ``fresh_dir`` and returns how many existed.
+
+    DataFrames that read those folders (results of jobs run without an explicit
+    target, materialized intermediates) stop working afterwards, so call this
+    once their results are no longer needed. Nothing else is touched.
+    """
+    made = _MADE.pop(spark.sparkContext.applicationId, [])
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    for path in made:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            fs.delete(p, True)
+            removed += 1
+    return removed
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

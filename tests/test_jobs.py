@@ -104,3 +104,16 @@ def test_scheduled_run_with_incremental_profiles(spark):
     etl.run_daily_slices(spark, base, f"{root}/slices", today=DAY + dt.timedelta(days=1), profile_table=f"{root}/profiles")
     expected = sorted(tuple(r) for r in slices.daily_slices(feed, messages, DAY).select(*etl.SLICE_SCHEMA.fieldNames()).collect())
     assert table_rows(spark, f"{root}/slices") == expected
+
+
+def test_drop_scratch_removes_only_folders_it_made(spark):
+    from feedscope.session import drop_scratch, fresh_dir, materialize
+
+    keep = tempfile.mkdtemp(prefix="keep-")
+    staged = materialize(spark.range(10), "scratch-test")
+    assert staged.count() == 10
+    made = fresh_dir(spark, "scratch-test")
+    spark.range(3).write.parquet(made)
+    assert os.path.isdir(made)
+    assert drop_scratch(spark) >= 2
+    assert not os.path.exists(made) and os.path.isdir(keep)
