@@ -111,7 +111,10 @@ def unprofiled_receivers(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def _dated(df: DataFrame, start, end: _dt.date | None) -> DataFrame:
     """Rows dated ``start`` (a date or a list of dates), or from ``start`` to ``end`` inclusive."""
     if isinstance(start, (list, tuple, set, frozenset)):
-        return df.where(F.to_date("event_time").isin(sorted(start)))
+        days = sorted(start)
+        d = F.to_date("event_time")
+        # The enclosing range reaches the scan; the list keeps only the named dates.
+        return df.where((d >= F.lit(days[0])) & (d <= F.lit(days[-1])) & d.isin(days))
     if end is None or end == start:
         return df.where(on_date("event_time", start))
     d = F.to_date("event_time")
