@@ -70,13 +70,15 @@ def kpi_long(kpis: DataFrame, metrics: Sequence[str] = CHANGE_METRICS, by: Seque
     )
 
 
-def kpi_changes(kpis: DataFrame, lags: Sequence[int] = (1, 7), by: Sequence[str] = ()) -> DataFrame:
+def kpi_changes(
+    kpis: DataFrame, lags: Sequence[int] = (1, 7), by: Sequence[str] = (), metrics: Sequence[str] = CHANGE_METRICS
+) -> DataFrame:
     """Relative change of each metric against the same metric ``lag`` calendar days earlier.
 
     The baseline is looked up by calendar distance (a range frame on the day
     number), so a missing date gives NULL instead of the previous present row.
     """
-    long = kpi_long(kpis, by=by)
+    long = kpi_long(kpis, metrics, by=by)
     w = Window.partitionBy("metric", *by).orderBy(F.unix_date("date"))
     names = {1: "day_ago", 7: "week_ago"}
     out = long
@@ -141,6 +143,9 @@ def kpi_report_text(kpis: DataFrame, changes: DataFrame) -> DataFrame:
     return j.select("date", text.alias("text"))
 
 
+MESSAGE_METRICS = ("senders", "receivers", "messages", "messages_per_sender")
+
+
 def message_kpis_by_date(messages: DataFrame) -> DataFrame:
     """Messenger KPIs per date: senders, receivers, messages and messages per sender."""
     agg = messages.groupBy(F.to_date("event_time").alias("date")).agg(

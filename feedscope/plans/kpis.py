@@ -89,6 +89,14 @@ def daily_message_kpis(spark: SparkSession, base: str) -> DataFrame:
     return kpis.message_kpis_by_date(read_messages(spark, base))
 
 
+def message_kpi_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Day-on-day and week-on-week changes of the messenger KPIs for every date."""
+    from feedscope.sources.tables import read_messages
+
+    daily = kpis.message_kpis_by_date(read_messages(spark, base))
+    return kpis.kpi_changes(daily, metrics=kpis.MESSAGE_METRICS)
+
+
 def daily_app_activity(spark: SparkSession, base: str) -> DataFrame:
     """Daily users of the feed only, the messenger only, both, and either."""
     from feedscope.sources.tables import read_messages

@@ -409,6 +409,7 @@ def reference_constants() -> dict[str, str]:
         "join_full_activity": JOIN_FULL_ACTIVITY,
         "rename": RENAME,
         "sort": SORT,
+        "message_kpi_changes": MESSAGE_KPI_CHANGES,
     }
 
 # Messenger KPIs per date.
@@ -454,6 +455,21 @@ FROM act a LEFT JOIN profiles p USING (user_id)"""
 # Daily feed KPIs over all dates (the sorted table; order is not compared).
 SORT = _kpis("TRUE")
 
+# Messenger KPI changes against one and seven calendar days earlier.
+MESSAGE_KPI_CHANGES = f"""WITH k AS ({DAILY_MESSAGE_KPIS}),
+long AS (
+    SELECT date, 'senders' AS metric, senders::DOUBLE AS value FROM k
+    UNION ALL SELECT date, 'receivers', receivers::DOUBLE FROM k
+    UNION ALL SELECT date, 'messages', messages::DOUBLE FROM k
+    UNION ALL SELECT date, 'messages_per_sender', messages_per_sender::DOUBLE FROM k
+)
+SELECT l.date, l.metric, l.value, d.value AS day_ago, w.value AS week_ago,
+       (l.value - d.value) / nullif(d.value, 0) AS change_day,
+       (l.value - w.value) / nullif(w.value, 0) AS change_week
+FROM long l
+LEFT JOIN long d ON d.metric = l.metric AND d.date = l.date - 1
+LEFT JOIN long w ON w.metric = l.metric AND w.date = l.date - 7"""
+
 ALIASES = {
     "create_table": "daily_slices_etl",
     "daily_load": "daily_slices_etl",
