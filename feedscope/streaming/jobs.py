@@ -197,7 +197,8 @@ def stream_slices(
                 b.where(F.col("log") == "message").join(feed_users, "user_id", "left_anti")
             )
             changed = state.add_profiles(profile_source, batch_id)
-            touched = sorted(set(dates) | {r.event_date for r in state.active_dates_of(changed).collect()})
+            state.add_user_dates(b)
+            touched = sorted(set(dates) | set(state.active_dates_of(changed)))
             placed = state.user_day(touched).join(state.profiles(), "user_id", "inner")
             sinks.replace_partitions(slice_metrics(placed).select(*SLICE_COLUMNS), out, "event_date")
         b.unpersist()

@@ -42,6 +42,16 @@ MESSAGE_PAIRS = T.StructType(
         T.StructField("batch", T.LongType()),
     ]
 )
+USER_DATES = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("user_bucket", T.IntegerType()),
+    ]
+)
+# Hash buckets of the per-user activity index; a lookup reads only its users' buckets.
+USER_BUCKETS = 64
+
 PROFILE_ROWS = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -154,6 +164,18 @@ class LogState:
         sinks.replace_partitions(labelled.withColumn("batch", F.lit(batch).cast("long")), self.path("profile_rows"), "batch")
         return changed
 
+    def add_user_dates(self, rows: DataFrame) -> None:
+        """Indexes the (user, date) pairs of a batch's rows by user bucket: senders, receivers, feed users.
+
+        Appends are safe on replay: the index is only ever read as a distinct set.
+        """
+        d = F.to_date("event_time").alias("event_date")
+        pairs = rows.select("user_id", d).unionByName(
+            rows.where(F.col("receiver_id").isNotNull()).select(F.col("receiver_id").alias("user_id"), d)
+        ).distinct()
+        bucketed = pairs.withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int"))
+        sinks.append_rows(bucketed, self.path("user_dates"), "user_bucket")
+
     # ---- readers over all batches
 
     def feed_user_day(self, dates: list[_dt.date] | None = None) -> DataFrame:
@@ -201,13 +223,19 @@ class LogState:
         msg_rows = rows.where(F.col("source") == "message").join(feed_users, "user_id", "left_anti")
         return feed_rows.unionByName(msg_rows).drop("source").distinct()
 
-    def active_dates_of(self, users: DataFrame) -> DataFrame:
-        """Dates on which any of ``users`` was active in either log."""
-        f = self.read("feed_user_day", FEED_USER_DAY).select("event_date", "user_id")
-        p = self.read("message_pairs", MESSAGE_PAIRS)
-        s = p.select("event_date", F.col("sender").alias("user_id"))
-        r = p.select("event_date", F.col("receiver").alias("user_id"))
-        return f.unionByName(s).unionByName(r).join(users, "user_id", "left_semi").select("event_date").distinct()
+    def active_dates_of(self, users: DataFrame) -> list[_dt.date]:
+        """Dates on which any of ``users`` was active in either log.
+
+        Only the index buckets holding those users are read (partition pruning
+        on the bucket list, at most ``USER_BUCKETS`` values).
+        """
+        keyed = users.select("user_id", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias("user_bucket"))
+        buckets = sorted(r.user_bucket for r in keyed.select("user_bucket").distinct().collect())
+        if not buckets:
+            return []
+        index = self.read("user_dates", USER_DATES).where(F.col("user_bucket").isin(buckets))
+        hits = index.join(keyed, ["user_bucket", "user_id"], "left_semi").select("event_date").distinct()
+        return sorted(r.event_date for r in hits.collect())
 
 
 def batch_dates(batch: DataFrame) -> list[_dt.date]:
