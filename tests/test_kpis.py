@@ -51,3 +51,30 @@ def test_daily_kpis_window_and_dirty_actions(spark):
     last = rows[dt.date(2023, 1, 31)]
     assert (last.dau, last.likes, last.views, last.events) == (3, 1, 3, 4)
     assert rows[dt.date(2023, 1, 24)].ctr == 0.0
+
+
+def test_alerts_are_written_per_date_and_replaced_on_rerun(spark, tmp_path):
+    import os
+
+    from feedscope.operators.alerts import anomaly_flags, daily_activity_metrics
+    from feedscope.plans.kpis import kpi_anomaly_alerts
+    from feedscope.sources.tables import MESSAGE_SCHEMA
+
+    start = dt.date(2023, 1, 1)
+    days = [(start + dt.timedelta(days=i), 10 + (i % 2), 2) for i in range(12)]
+    days.append((start + dt.timedelta(days=12), 60, 2))  # a made-up spike in views on the last day
+    f = feed(spark, days)
+    m = spark.createDataFrame([], MESSAGE_SCHEMA)
+    flags = anomaly_flags(daily_activity_metrics(f, m)).collect()
+    spike = [r for r in flags if r.metric == "views" and r.date == start + dt.timedelta(days=12)]
+    assert len(spike) == 1 and spike[0].is_anomaly and spike[0].alert.startswith("feed views on 2023-01-13")
+    assert not any(r.is_anomaly for r in flags if r.date < start + dt.timedelta(days=12) and r.metric == "views")
+    base = tmp_path / "tables"
+    f.write.parquet(str(base / "feed_actions.parquet"))
+    m.write.parquet(str(base / "message_actions.parquet"))
+    out = str(tmp_path / "alerts")
+    kpi_anomaly_alerts(spark, str(base), alert_dir=out).collect()
+    first = sorted(tuple(r) for r in spark.read.parquet(out).select("date", "source", "metric").collect())
+    kpi_anomaly_alerts(spark, str(base), alert_dir=out).collect()
+    assert sorted(tuple(r) for r in spark.read.parquet(out).select("date", "source", "metric").collect()) == first
+    assert ("2023-01-13" in " ".join(os.listdir(out)))
