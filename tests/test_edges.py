@@ -47,3 +47,22 @@ def test_planted_effect_is_found(spark):
     exps = spark.createDataFrame([(9, 1, 2)], "experiment_id long, control_group int, treatment_group int")
     iv = resampling.bootstrap_interval(resampling.bootstrap_difference(resampling.poisson_bootstrap(u, 300, 3), exps)).first()
     assert iv.lower > 0 and not iv.crosses_zero
+
+
+def test_latest_profile_breaks_ties_on_ingestion_and_null_os_counts_as_a_value(spark):
+    later = dt.datetime(2024, 1, 30, 13)
+    feed = spark.createDataFrame(
+        [
+            (1, 1, "view", T, 0, 30, "iOS", 0, T),
+            (1, 1, "view", later, 0, 30, "Android", 0, later),
+            (1, 1, "view", later, 0, 61, None, 0, later + dt.timedelta(minutes=5)),
+        ],
+        FEED_SCHEMA,
+    )
+    msgs = spark.createDataFrame([(2, 1, T, 1, 15, "iOS", T), (2, 1, later, 1, 15, "IOS", later)], MESSAGE_SCHEMA)
+    latest = {r.user_id: r for r in activity.user_profiles_latest(feed, msgs).collect()}
+    assert (latest[1].age, latest[1].os, latest[1].last_seen) == ("old", None, later)
+    assert (latest[2].age, latest[2].gender, latest[2].os) == ("young", "male", "IOS")
+    conflicts = {r.user_id: r for r in activity.profile_conflicts(activity.user_profiles(feed, msgs)).collect()}
+    assert (conflicts[1].profile_rows, conflicts[1].age_values, conflicts[1].os_values) == (3, 2, 3)
+    assert (conflicts[2].profile_rows, conflicts[2].os_values) == (2, 2)
