@@ -66,3 +66,20 @@ def test_latest_profile_breaks_ties_on_ingestion_and_null_os_counts_as_a_value(s
     conflicts = {r.user_id: r for r in activity.profile_conflicts(activity.user_profiles(feed, msgs)).collect()}
     assert (conflicts[1].profile_rows, conflicts[1].age_values, conflicts[1].os_values) == (3, 2, 3)
     assert (conflicts[2].profile_rows, conflicts[2].os_values) == (2, 2)
+
+
+def test_late_rows_are_those_after_the_next_day_run_start(spark):
+    run = dt.datetime(2024, 1, 31, 11, 0, 0)
+    feed = spark.createDataFrame(
+        [
+            (1, 1, "view", T, 0, 30, "iOS", 0, run),
+            (1, 1, "view", T, 0, 30, "iOS", 0, run + dt.timedelta(microseconds=1)),
+            (1, 1, "like", T, 0, 30, "iOS", 0, T),
+        ],
+        FEED_SCHEMA,
+    )
+    msgs = spark.createDataFrame([(2, 1, T, 1, 15, "iOS", run + dt.timedelta(days=3))], MESSAGE_SCHEMA)
+    got = {(r.event_date, r.log): (r.row_count, r.late_count, r.late_share) for r in activity.late_arrivals(feed, msgs).collect()}
+    assert got[(DAY, "feed")] == (3, 1, 1 / 3)
+    assert got[(DAY, "message")] == (1, 1, 1.0)
+    assert [r.event_date for r in activity.late_dates(feed, msgs).collect()] == [DAY]
