@@ -160,3 +160,21 @@ def test_anomaly_flags_against_pandas(spark, base):
             assert row.is_anomaly == bool(abs(views[d] - mean) > 3 * std)
         else:
             assert not row.is_anomaly
+
+
+def test_linearized_control_sums_to_zero_and_alpha_zero_is_raw_ctr(spark, base):
+    from pyspark.sql import functions as F
+    from feedscope.operators import metrics
+    from feedscope.sources.tables import read_experiments, read_feed
+
+    feed, exps = read_feed(spark, base), read_experiments(spark, base)
+    units = metrics.user_ctr(feed, exps)
+    lin = metrics.linearized_metric(units, exps).join(
+        exps.select("experiment_id", F.col("control_group").alias("exp_group")), ["experiment_id", "exp_group"]
+    )
+    for r in lin.groupBy("experiment_id").agg(F.sum("linearized_likes").alias("s"), F.sum("likes").alias("l")).collect():
+        assert abs(r.s) <= 1e-9 * max(1, r.l)
+    raw = metrics.smoothed_ctr(units, alpha=0.0).join(units.select("experiment_id", "exp_group", "user_id", "ctr"),
+                                                       ["experiment_id", "exp_group", "user_id"])
+    bad = raw.where(~F.col("smoothed_group").eqNullSafe(F.col("ctr")) | ~F.col("smoothed_shared").eqNullSafe(F.col("ctr")))
+    assert bad.count() == 0
