@@ -3,8 +3,10 @@
 Both models predict each byte of the lower-cased text from the three before it.
 Their counts are discounted, and the mass set aside goes to one shared backoff
 distribution: in how many different contexts of either class a sequence was seen.
-A rare expression therefore says little for or against a class. The score is a
-logistic function of the difference of log-likelihoods per byte.
+A rare expression therefore says little for or against a class. Only bytes that the
+toxic model finds clearly likelier are compared: toxic words are few, and small
+differences add up to noise over a long text. The score is a logistic function of
+the difference of log-likelihoods per byte of the text.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from feedscope.session import materialize
 
 ORDER = 4
 DISCOUNT = 0.75
+# Least difference of log-likelihoods at which a byte counts.
+CLEAR = 1.0
 # Cells of the scoring table; of sequences that share a cell the most frequent one counts.
 CELL_BITS = 22
 # Label tables up to this many rows are broadcast to the documents.
@@ -63,20 +67,23 @@ def evidence(texts: pa.Array, table: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each sequence by class, summed within the task's batches."""
     for batch in batches:
-        toxic = batch.column("toxic").to_numpy() == 1
-        at, grams, counts = 0, [], []
+        apart = batch.column("apart").to_numpy(zero_copy_only=False)
+        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
+        kind = toxic + 2 * apart
+        at, grams, kinds, counts = 0, [], [], []
         for chunk in chunks(batch.column("text")):
             found, inside = sequences(chunk)
-            ours = toxic[at : at + len(chunk)][np.minimum(chunk.owner(np.arange(len(found))), len(chunk) - 1)]
+            ours = np.repeat(kind[at : at + len(chunk)], np.diff(chunk.offsets))[: len(found)]
             at += len(chunk)
-            for label in (False, True):
-                gram, count = np.unique(found[inside & (ours == label)], return_counts=True)
+            for k in range(4):
+                gram, count = np.unique(found[inside & (ours == k)], return_counts=True)
                 grams.append(gram)
-                counts.append(np.stack([count * (not label), count * label]))
-        gram, where = np.unique(np.concatenate(grams), return_inverse=True) if grams else (np.zeros(0, np.uint32), np.zeros(0, int))
-        both = np.concatenate(counts, axis=1) if counts else np.zeros((2, 0))
-        totals = [np.bincount(where, c, minlength=len(gram)).astype(np.int64) for c in both]
-        yield pa.record_batch({"gram": gram.astype(np.int64), "ordinary": totals[0], "toxic": totals[1]})
+                kinds.append(np.full(len(gram), k))
+                counts.append(count)
+        both = np.concatenate(grams).astype(np.int64) * 4 + np.concatenate(kinds) if grams else np.zeros(0, np.int64)
+        key, where = np.unique(both, return_inverse=True)
+        total = np.bincount(where, np.concatenate(counts) if counts else None, minlength=len(key)).astype(np.int64)
+        yield pa.record_batch({"gram": key // 4, "toxic": key % 2 == 1, "apart": key % 4 > 1, "n": total})
 
 
 def gram_evidence(counts: DataFrame) -> DataFrame:
@@ -125,30 +132,39 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_fit: int = FIT_DOC
     """Counts all labelled documents and fits the score.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows null in either are left
-    out. A quarter of the documents, told by a hash of ``doc_id``, is not counted:
-    up to ``max_fit`` of these fit the logistic function, so that it sees texts
-    new to the models. Without labels of both classes every score is the share of
-    toxic labels, or 0 without any.
+    out. The logistic function is fitted to up to ``max_fit`` documents of a quarter told by a
+    hash of ``doc_id``, under models of the other three quarters, so that it sees
+    texts new to the models. Without labels of both classes every score is the
+    share of toxic labels, or 0 without any.
     """
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     known = known.withColumn("apart", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
-    counted = documents.select("doc_id", "text").join(broadcast_if_small(known.where("not apart").select("doc_id", "toxic"), BROADCAST_LABELS), "doc_id")
-    counts = counted.select("text", "toxic").mapInArrow(_count, "gram long, ordinary long, toxic long")
-    counts = materialize(counts.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "sequence-counts")
-
-    low = F.col("gram") * F.lit(0x9E3779B1) % F.lit(1 << 32)
-    found = gram_evidence(counts).groupBy(F.shiftright(low, 32 - CELL_BITS).alias("cell")).agg(F.max_by("evidence", F.struct("n", "gram")).cast("float").alias("evidence")).toArrow()
-    table = np.zeros(1 << CELL_BITS, np.float32)
-    table[found["cell"].to_numpy()] = found["evidence"].to_numpy()
+    labelled = documents.select("doc_id", "text").join(broadcast_if_small(known, BROADCAST_LABELS), "doc_id")
+    counts = labelled.select("text", "toxic", "apart").mapInArrow(_count, "gram long, toxic boolean, apart boolean, n long")
+    counts = materialize(counts.groupBy("gram", "toxic", "apart").agg(F.sum("n").alias("n")), "sequence-counts")
 
     drawn = known.where("apart").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit)
-    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(_evidence_of(table)("text").alias("x"), "toxic").toArrow()
+    measure = _evidence_of(_table(counts.where("not apart")))
+    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(measure("text").alias("x"), "toxic").toArrow()
     x, y = sample["x"].to_numpy(), sample["toxic"].to_numpy().astype(float)
+    table = _table(counts)
     if len(set(y)) < 2:
         return ToxicityModel(table, 0.0, float(np.log((y.mean() + 1e-9) / (1 - y.mean() + 1e-9))) if len(y) else -500.0)
     return ToxicityModel(table, *_logistic(x, y))
 
 
+def _table(counts: DataFrame) -> np.ndarray:
+    """The evidence of each sequence that clearly speaks for toxic text, by cell."""
+    of = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0))
+    grams = gram_evidence(counts.groupBy("gram").agg(of(False).alias("ordinary"), of(True).alias("toxic")))
+    low = F.col("gram") * F.lit(0x9E3779B1) % F.lit(1 << 32)
+    cell = F.shiftright(low, 32 - CELL_BITS).alias("cell")
+    found = grams.groupBy(cell).agg(F.max_by("evidence", F.struct("n", "gram")).cast("float").alias("evidence")).where(F.col("evidence") > CLEAR).toArrow()
+    table = np.zeros(1 << CELL_BITS, np.float32)
+    table[found["cell"].to_numpy()] = found["evidence"].to_numpy()
+    return table
+
+
 def _evidence_of(table: np.ndarray):
     @F.arrow_udf("double")
     def measure(texts: pa.Array) -> pa.Array:
