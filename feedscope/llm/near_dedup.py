@@ -7,8 +7,8 @@
    similarity.
 2. Bands of slots bring similar texts into common buckets. Texts with equal
    shingle counts are one content from here on.
-3. Each bucket's members are compared with its least member, exactly, on the
-   shingle counts. Where that leaves a bucket in several classes, members outside
+3. Each bucket's members are compared with its center, exactly, on the shingle
+   counts. The center is the member that shares most buckets with other texts. Where that leaves a bucket in several classes, members outside
    the main class are compared with the members of other classes, so no link
    between different texts is lost while groups of copies stay linear in size.
 4. Classes are the connected components of the links.
@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,9 @@ SIMILARITY = 0.8
 # 32 bands of 8 slots: two texts of similarity 0.8 share a bucket with probability 0.997, of 0.5 with 0.12.
 BANDS, ROWS = 32, 8
 SLOTS = BANDS * ROWS
-SIGNATURE = T.StructType().add("content", T.BinaryType()).add("bands", T.ArrayType(T.LongType())).add("sketch", T.BinaryType())
+# Two bits of each slot, packed into 64-bit words: enough to tell most unlike texts apart without reading them.
+SKETCH = [f"s{k}" for k in range(SLOTS // 32)]
+SIGNATURE = T.StructType().add("content", T.BinaryType()).add("bands", T.ArrayType(T.LongType())).add("sketch", T.StructType([T.StructField(s, T.LongType()) for s in SKETCH]))
 _U = np.uint64
 _ODD = _U(0x9E3779B97F4A7C15)
 # Points drawn in one go; more only saves passes over short texts.
@@ -87,7 +89,7 @@ def bag_min_hash(found: np.ndarray, owner: np.ndarray, counts: np.ndarray, texts
 
 
 def sign(texts: pa.Array) -> pa.Array:
-    """Content key, band buckets and one-byte slots of each text; all null for a text without words."""
+    """Content key, band buckets and sketch of each text; all null for a text without words."""
     content, bands, sketch, worded = [], [], [], []
     for chunk in chunks(texts, CHUNK_BYTES // 2):
         n = len(chunk)
@@ -101,20 +103,20 @@ def sign(texts: pa.Array) -> pa.Array:
             bucket = mix(bucket + ids.reshape(n, BANDS, ROWS)[:, :, k] + _U(k))
         content.append(keys)
         bands.append(bucket)
-        sketch.append((ids & _U(255)).astype(np.uint8))
+        sketch.append(np.packbits(np.stack([ids & _U(1), ids >> _U(1) & _U(1)], axis=2).reshape(n, -1).astype(np.uint8), axis=1).view(np.int64))
         worded.append(np.bincount(owner, minlength=n) > 0)
     n = len(texts)
     worded = np.concatenate(worded) if n else np.zeros(0, bool)
     nulls = pa.array(~worded)
 
-    def blobs(rows: list[np.ndarray], size: int) -> pa.Array:
-        data = np.concatenate(rows).tobytes() if rows else b""
-        return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(np.arange(n + 1, dtype=np.int32) * size), pa.py_buffer(data)])
-
+    data = pa.py_buffer(np.concatenate(content).tobytes() if n else b"")
+    keys = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(np.arange(n + 1, dtype=np.int32) * 16), data])
+    packed = np.concatenate(sketch) if n else np.zeros((0, len(SKETCH)), np.int64)
+    words = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(packed[:, k])) for k in range(len(SKETCH))], SKETCH)
     buckets = pa.array(np.concatenate(bands).view(np.int64).ravel() if n else [], pa.int64())
     lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), buckets)
     null = lambda a: pc.if_else(nulls, pa.scalar(None, a.type), a)
-    return pa.StructArray.from_arrays([null(blobs(content, 16)), null(lists), null(blobs(sketch, SLOTS))], ["content", "bands", "sketch"])
+    return pa.StructArray.from_arrays([null(keys), null(lists), words], ["content", "bands", "sketch"])
 
 
 def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -170,10 +172,15 @@ def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(overlap(left, right))
 
 
-@F.arrow_udf(T.DoubleType())
-def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    rows = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, SLOTS) for x in (left, right)]
-    return pa.array((rows[0] == rows[1]).mean(axis=1))
+def _alike(a: str, b: str, similarity: float) -> Column:
+    """Whether two sketches may belong to texts of at least ``similarity``.
+
+    A slot differs with probability 1 - similarity, and then half of its bits do.
+    Four standard deviations above the mean, one true pair in 30,000 is lost.
+    """
+    p = 1 - similarity
+    most = SLOTS * p + 4 * (SLOTS * (1.5 * p - p * p)) ** 0.5
+    return sum(F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH) <= most
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -190,42 +197,39 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     worded = signed.where("content is not null")
     # Any row of a content serves: their signatures and shingle counts are equal.
     contents = worded.groupBy("content").agg(F.min(F.struct("doc_id", "text_key", "bands", "sketch")).alias("r")).select("content", "r.*")
-    members = materialize(contents.select("content", "doc_id", "text_key", "sketch", F.posexplode("bands").alias("band", "bucket")).drop("sketch"), "buckets")
-    centers = members.groupBy("band", "bucket").agg(F.min("content").alias("center"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = materialize(members.join(centers, ["band", "bucket"]), "shared-buckets")
+    members = materialize(contents.select("content", "doc_id", "text_key", F.posexplode("bands").alias("band", "bucket")), "buckets")
+    shared = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(members.join(shared, ["band", "bucket"]), "shared-buckets")
+    # The text that meets most others is the likeliest origin of a group of copies, so it is its buckets' center.
+    met = members.groupBy("content").agg(F.sum("n").alias("met"))
+    centers = members.join(met, "content").groupBy("band", "bucket").agg(F.max(F.struct("met", "content")).alias("top")).select("band", "bucket", F.col("top.content").alias("center"))
+    members = materialize(members.drop("n").join(centers, ["band", "bucket"]), "shared-buckets")
 
     involved = members.select("content", "doc_id", "text_key").distinct()
     rows = documents.select(*key, "text")
     same_row = (rows["doc_id"].eqNullSafe(involved["doc_id"])) & (rows["text_key"] == involved["text_key"])
-    texts = materialize(
-        rows.join(involved, same_row).select("content", "text").dropDuplicates(["content"])
-        .join(contents.select("content", "sketch"), "content"), "shared-texts",
-    )
-
-    # Slots agree by the similarity plus chance hits of single bytes; five standard deviations below is safe.
-    least = similarity - 5 * (similarity * (1 - similarity) / SLOTS) ** 0.5
+    texts = materialize(rows.join(involved, same_row).select("content", "text").dropDuplicates(["content"]), "shared-texts")
+    sketches = materialize(contents.join(involved.select("content"), "content", "left_semi").select("content", "sketch"), "sketches")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        sketches = texts.select("content", "sketch")
-        likely = (
-            pairs.distinct().join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-            .where(_agreement("sketch_a", "sketch_b") >= least).select("a", "b")
-        )
-        bodies = texts.select("content", "text")
         return (
-            likely.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
+            pairs.distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .where(_overlap("text_a", "text_b") >= similarity).select("a", "b")
         )
 
-    links = materialize(linked(members.where("content <> center").select(F.col("center").alias("a"), F.col("content").alias("b"))), "links")
+    stars = members.where("content <> center").select(F.col("center").alias("a"), F.col("content").alias("b")).distinct()
+    stars = stars.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(_alike("sketch_a", "sketch_b", similarity))
+    links = materialize(linked(stars.select("a", "b")), "links")
     roots = connected(links)
 
     label = lambda df, on, name: df.join(roots.toDF(on, name), on, "left").withColumn(name, F.coalesce(name, on))
-    labelled = label(label(members, "center", "main"), "content", "class")
-    outside = labelled.where("class <> main and content <> center").select("band", "bucket", F.col("content").alias("a"), F.col("class").alias("class_a"))
-    inside = labelled.where("content <> center").select("band", "bucket", F.col("content").alias("b"), F.col("class").alias("class_b"), "main")
-    # Two outsiders meet once; an outsider meets every member of the main class.
-    across = outside.join(inside, ["band", "bucket"]).where("class_a <> class_b and (class_b = main or a < b)")
+    labelled = label(label(members, "center", "main"), "content", "class").where("content <> center")
+    outside = labelled.where("class <> main").join(sketches, "content").select("band", "bucket", F.col("content").alias("a"), F.col("class").alias("class_a"), F.col("sketch").alias("sketch_a"))
+    inside = labelled.join(outside.select("band", "bucket").distinct(), ["band", "bucket"], "left_semi").join(sketches, "content")
+    inside = inside.select(F.col("band").alias("band_b"), F.col("bucket").alias("bucket_b"), F.col("content").alias("b"), F.col("class").alias("class_b"), "main", F.col("sketch").alias("sketch_b"))
+    # Two outsiders meet once; an outsider meets every member of the main class. Unlike pairs end within the join.
+    meet = (F.col("band") == F.col("band_b")) & (F.col("bucket") == F.col("bucket_b")) & (F.col("class_a") != F.col("class_b")) & ((F.col("class_b") == F.col("main")) | (F.col("a") < F.col("b")))
+    across = outside.join(inside, meet & _alike("sketch_a", "sketch_b", similarity))
     missed = materialize(linked(across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))), "links")
     if not missed.isEmpty():
         roots = connected(links.union(missed))
