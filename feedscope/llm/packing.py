@@ -6,7 +6,8 @@ no larger, so each piece goes to its nearest gap and equal sizes are settled by
 rank. Every task sweeps its own range until nothing more fits. Pieces and gaps
 left over there meet across ranges by their rank in one global sweep: a gap takes
 the piece on top of what lower ranges left. Gaps are then updated. When a round
-places little, the largest waiting pieces open new sequences.
+places little, the largest waiting pieces open new sequences. Once pieces and gaps
+are few enough for one task's share, that task runs the remaining rounds.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from feedscope.session import materialize
 
 # Pieces and gaps that one task sweeps.
 TASK_ROWS = 200_000
+# Pieces and gaps left at which one task ends the packing.
+LAST_ROWS = 50_000
 STATE = "piece long, gap long, length long, free long, part int, rank long"
 
 
@@ -66,19 +69,40 @@ def _fill_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for piece, gap, length, free in placed:
         yield pd.DataFrame({"piece": piece, "gap": gap, "length": length, "free": free, "part": part, "rank": 0})
     # What is left stands in order: gaps that found no piece below them, then pieces that found no gap above.
-    for kind in (True, False):
-        left = is_gap == kind
+    # A gap filled here has shrunk out of its range; it gets no rank and waits for the next round.
+    shrunk = is_gap & np.isin(ids, np.concatenate([p[1] for p in placed]) if placed else [])
+    for left, gap, ranked in ((is_gap & ~shrunk, True, True), (shrunk, True, False), (~is_gap, False, True)):
         n = int(left.sum())
         none = pd.array([None] * n, "Int64")
         yield pd.DataFrame({
-            "piece": none if kind else ids[left], "gap": ids[left] if kind else none, "length": none if kind else sizes[left],
-            "free": sizes[left] if kind else none, "part": part, "rank": np.arange(1, n + 1),
+            "piece": none if gap else ids[left], "gap": ids[left] if gap else none, "length": none if gap else sizes[left],
+            "free": sizes[left] if gap else none, "part": part, "rank": np.arange(1, n + 1) if ranked else 0,
         })
 
 
+def _fill_rest(capacity: int):
+    """Rounds over all that is left, in one task, until every piece is placed."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"id": [], "size": [], "is_gap": []}, dtype="int64"), *batches])
+        ids, sizes, is_gap = (rows[c].to_numpy(np.int64) for c in ("id", "size", "is_gap"))
+        is_gap = is_gap == 1
+        while (~is_gap).any():
+            placed, (ids, sizes, is_gap) = fill(ids, sizes, is_gap)
+            waiting = np.flatnonzero(~is_gap)
+            opens = waiting[len(waiting) - -(-int(sizes[waiting].sum()) // capacity) :]
+            placed.append(np.stack([ids[opens], ids[opens], sizes[opens], np.full(len(opens), capacity)]))
+            is_gap[opens], sizes[opens] = True, capacity - sizes[opens]
+            for piece, gap, length, free in placed:
+                yield pd.DataFrame({"piece": piece, "gap": gap, "length": length, "free": free, "part": 0, "rank": 0})
+
+    return run
+
+
 def _across(left: DataFrame, capacity: int) -> DataFrame:
     """Pairs leftover pieces with leftover gaps of higher ranges; every leftover row comes back, alone or in a pair."""
     spark = left.sparkSession
+    shrunk, left = left.where("rank = 0"), left.where("rank > 0")
     counts = left.groupBy("part").agg(F.count("gap").alias("gaps"), F.count("piece").alias("pieces")).orderBy("part").collect()
     depth, levels = 0, []
     for c in counts:  # one row for each range
@@ -95,10 +119,10 @@ def _across(left: DataFrame, capacity: int) -> DataFrame:
         .where("gap is not null or above is null")
         .select(F.coalesce("piece", "below.piece").alias("piece"), "gap", F.coalesce("length", "below.length").alias("length"), "free", "part", "rank")
     )
-    return met.union(ranked.where("level <= 0").select(met.columns))
+    return met.union(ranked.where("level <= 0").select(met.columns)).union(shrunk.select(met.columns))
 
 
-def pack(pieces: DataFrame, capacity: int, task_rows: int = TASK_ROWS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, task_rows: int = TASK_ROWS, last_rows: int = LAST_ROWS) -> DataFrame:
     """Places every piece in a sequence: ``piece, sequence_id, offset``.
 
     ``pieces`` has ``piece`` (distinct longs) and ``length`` (1 to ``capacity``). A sequence is named by the
@@ -106,6 +130,7 @@ def pack(pieces: DataFrame, capacity: int, task_rows: int = TASK_ROWS) -> DataFr
     """
     opened = lambda df: df.select("piece", F.col("piece").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     gap_of = lambda df: df.where(F.col("length") < capacity).select(F.col("piece").alias("id"), (capacity - F.col("length")).alias("size"), F.lit(1).alias("is_gap"))
+    placement = lambda df: df.select("piece", F.col("gap").alias("sequence_id"), (capacity - F.col("free")).alias("offset"))
     # Pieces over half a sequence never share one with each other.
     large, waiting = pieces.where(F.col("length") * 2 > capacity), pieces.where(F.col("length") * 2 <= capacity)
     done = [opened(large)]
@@ -113,7 +138,12 @@ def pack(pieces: DataFrame, capacity: int, task_rows: int = TASK_ROWS) -> DataFr
     state = waiting.select(F.col("piece").alias("id"), F.col("length").alias("size"), F.lit(0).alias("is_gap")).union(gap_of(large).where(F.col("size") >= F.lit(least)))
     while least is not None:
         state = materialize(state, "packing")
-        parts = max(-(-state.count() // task_rows), 1)
+        rows = state.count()
+        if rows <= last_rows:
+            rest = materialize(state.coalesce(1).mapInPandas(_fill_rest(capacity), STATE), "packing")
+            done.append(placement(rest))
+            break
+        parts = max(-(-rows // task_rows), 1)
         swept = materialize(state.repartitionByRange(parts, "size", "is_gap", "id").mapInPandas(_fill_range, STATE), "packing")
         left = swept.where("piece is null or gap is null")
         if parts > 1:
@@ -121,7 +151,7 @@ def pack(pieces: DataFrame, capacity: int, task_rows: int = TASK_ROWS) -> DataFr
             placed = swept.where("piece is not null and gap is not null").union(left.where("piece is not null and gap is not null"))
         else:
             placed = swept.where("piece is not null and gap is not null")
-        done.append(placed.select("piece", F.col("gap").alias("sequence_id"), (capacity - F.col("free")).alias("offset")))
+        done.append(placement(placed))
 
         waiting = left.where("gap is null").select("piece", "length")
         by_length = {r["length"]: r["count"] for r in waiting.groupBy("length").count().collect()}  # at most capacity / 2 rows
