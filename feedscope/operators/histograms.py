@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.functions.joins import broadcast_if_small
+
 
 def histogram(
     df: DataFrame,
@@ -44,7 +46,7 @@ def histogram(
     else:
         pos = F.floor((v - F.col("_lo")) * F.lit(float(bins)) / (F.col("_hi") - F.col("_lo"))).cast("int") + 1
     bin_of = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(F.greatest(pos, F.lit(1)), F.lit(bins)))
-    joined = vals.join(edges, edges_by, "inner")
+    joined = vals.join(broadcast_if_small(edges), edges_by, "inner")
     counted = joined.groupBy(*edges_by, *count_by, bin_of.alias("bin")).agg(F.count("*").alias("n"))
     groups = counted.select(*edges_by, *count_by).distinct()
     groups = groups.join(edges, edges_by, "inner")

@@ -179,3 +179,40 @@ def app_activity_by_date(feed: DataFrame, messages: DataFrame) -> DataFrame:
         F.count("*").alias("total"),
     )
     return agg.select("date", *[F.col(c).cast("long") for c in ("feed_only", "messenger_only", "both", "total")])
+
+
+def _hundredths(over: Column, under: Column) -> Column:
+    """``over / under`` as text with two decimals, halves away from zero; both are whole and not negative."""
+    scaled = F.floor((over * 200 + under) / (under * 2)).cast("decimal(38,0)")
+    return F.concat(F.floor(scaled / 100).cast("long").cast("string"), F.lit("."), F.lpad((scaled % 100).cast("int").cast("string"), 2, "0"))
+
+
+def message_report_text(kpis: DataFrame) -> DataFrame:
+    """One five-line text per date from ``message_kpis_by_date``: messenger KPIs with changes to a day and a week ago.
+
+    Changes are worked out on whole numbers, so exact halves round away from zero.
+    """
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    facts = kpis.select("date", *(F.struct(whole(a).alias("n"), (whole(b) if b else F.lit(1).cast("decimal(18,0)")).alias("d")).alias(name)
+                                  for name, a, b in (("messages", "messages", None), ("senders", "senders", None), ("receivers", "receivers", None), ("rate", "messages", "senders"))))
+    names = ("messages", "senders", "receivers", "rate")
+    earlier = lambda days: facts.select(F.date_add("date", days).alias("date"), *(F.col(c).alias(f"{c}_{days}") for c in names))
+    joined = facts.join(earlier(1), "date", "left").join(earlier(7), "date", "left")
+
+    def change(name: str, days: int) -> Column:
+        now, then = F.col(name), F.col(f"{name}_{days}")
+        up, base = now["n"] * then["d"] - then["n"] * now["d"], then["n"] * now["d"]
+        text = F.concat(F.when(up < 0, "-").otherwise("+"), _hundredths(F.abs(up) * 100, base), F.lit("%"))
+        return F.when(then.isNull(), "n/a").otherwise(text)
+
+    def line(label: str, name: str, value: Column) -> Column:
+        return F.concat(F.rpad(F.lit(label), 16, " "), value, F.lit(" ("), change(name, 1), F.lit(" to day ago, "), change(name, 7), F.lit(" to week ago)"))
+
+    count = lambda name: F.col(name)["n"].cast("long").cast("string")
+    text = F.concat_ws(
+        "\n",
+        F.concat(F.rpad(F.lit("Report for"), 16, " "), F.date_format("date", "yyyy-MM-dd")),
+        line("Messages:", "messages", count("messages")), line("Senders:", "senders", count("senders")),
+        line("Receivers:", "receivers", count("receivers")), line("Per sender:", "rate", _hundredths(F.col("rate")["n"], F.col("rate")["d"])),
+    )
+    return joined.select(F.col("date").alias("report_date"), text.alias("text"))

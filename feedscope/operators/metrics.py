@@ -104,7 +104,8 @@ def smoothed_ctr(units: DataFrame, alpha: float = 5.0) -> DataFrame:
     """(likes + alpha g) / (views + alpha) under the own-group prior and the shared prior."""
     own = global_ctr(units).select("experiment_id", "exp_group", F.col("ctr").alias("_g_own"))
     shared = global_ctr(units, ("experiment_id",)).select("experiment_id", F.col("ctr").alias("_g_all"))
-    j = units.join(own, ["experiment_id", "exp_group"], "left").join(shared, "experiment_id", "left")
+    # One row per experiment and group: joined map-side, so user rows are not shuffled on a few hot keys.
+    j = units.join(broadcast_if_small(own), ["experiment_id", "exp_group"], "left").join(broadcast_if_small(shared), "experiment_id", "left")
 
     def smooth(prior: str):
         return safe_ratio(F.col("likes") + F.lit(alpha) * F.col(prior), F.col("views") + F.lit(alpha))
@@ -126,7 +127,7 @@ def linearized_metric(units: DataFrame, experiments: DataFrame) -> DataFrame:
     k = global_ctr(units).join(e, ["experiment_id", "exp_group"], "inner").select(
         "experiment_id", F.col("ctr").alias("_k")
     )
-    j = units.join(k, "experiment_id", "left")
+    j = units.join(broadcast_if_small(k), "experiment_id", "left")
     return j.select(
         "experiment_id",
         "exp_group",

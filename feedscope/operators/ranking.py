@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.functions.joins import broadcast_if_small
+from feedscope.session import materialize
+
 DEFAULT_PIECES = 64
 
 
@@ -30,10 +33,12 @@ def exclusive_prefix_sum(
     """
     by = list(by)
     probs = [i / pieces for i in range(1, pieces)]
-    cuts = df.groupBy(*by).agg(F.percentile_approx(order_col, probs, accuracy).alias("_cuts"))
+    # Approximate quantiles depend on the order in which partial results meet. Both
+    # uses below need the same cuts, so they are computed once and written.
+    cuts = materialize(df.groupBy(*by).agg(F.percentile_approx(order_col, probs, accuracy).alias("_cuts")), "cuts")
     oc = F.col(order_col)
     piece = F.size(F.filter(F.col("_cuts"), lambda c: c < oc)) if pieces > 1 else F.lit(0)
-    d = df.join(cuts, by, "inner").withColumn("_piece", piece).drop("_cuts")
+    d = df.join(broadcast_if_small(cuts), by, "inner").withColumn("_piece", piece).drop("_cuts")
     totals = d.groupBy(*by, "_piece").agg(F.sum(weight_col).alias("_tot"))
     wp = Window.partitionBy(*by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(wp), F.lit(0))).drop("_tot")

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedscope.operators import activity, slices
+from feedscope.operators import activity, audience, slices
 from feedscope.sources.tables import read_feed, read_messages
 
 DEFAULT_DAY = _dt.date(2023, 1, 31)
@@ -86,3 +86,8 @@ def late_arrivals_by_day(spark: SparkSession, base: str, run_hour: int = 11) ->
     """Rows per event date and log that reached the log after that date's daily run started."""
     feed, messages = _logs(spark, base)
     return activity.late_arrivals(feed, messages, run_hour)
+
+
+def weekly_audience(spark: SparkSession, base: str) -> DataFrame:
+    """Active, new, retained, returned and gone users per week."""
+    return audience.weekly_audience(read_feed(spark, base), read_messages(spark, base))

@@ -24,9 +24,10 @@ from feedscope.functions.columns import (
     poisson_weight,
     unit_uniform,
 )
+from feedscope.functions.joins import broadcast_if_small
 from feedscope.operators import activity, metrics
 from feedscope.operators.kpis import kpis_by_date
-from feedscope.session import fresh_dir
+from feedscope.session import fresh_dir, shuffle_partitions
 from feedscope.sources import sinks
 from feedscope.sources.sql import run_sql
 from feedscope.sources.tables import read_experiments, read_feed, read_messages
@@ -40,30 +41,32 @@ def scan_table(spark: SparkSession, base: str) -> DataFrame:
     return read_feed(spark, base)
 
 
-_USER_CTR_SQL = """
-SELECT exp_group, user_id,
-       count_if(action = 'like') AS likes,
-       count_if(action = 'view') AS views,
-       try_divide(count_if(action = 'like'), count_if(action = 'view')) AS ctr
+_BUSY_HOURS_SQL = """
+SELECT os, hour(event_time) AS hour, count(*) AS events, count(DISTINCT post_id) AS posts
 FROM feed_actions
-WHERE to_date(event_time) BETWEEN :start AND :end AND exp_group IN (:g1, :g2)
-GROUP BY exp_group, user_id
+WHERE event_time >= :since AND event_time < :until
+GROUP BY os, hour(event_time)
 """
 
 
-def query_source(spark: SparkSession, base: str) -> DataFrame:
-    """A parameterized SQL query over the feed log: per-user CTR of groups 1 and 2 in the first week of January."""
-    return run_sql(
-        spark, {"feed_actions": read_feed(spark, base)}, _USER_CTR_SQL,
-        {"start": WEEK[0], "end": WEEK[1], "g1": 1, "g2": 2},
+def query_source(
+    spark: SparkSession, base: str, since: _dt.datetime = _dt.datetime(1970, 1, 1), until: _dt.datetime = _dt.datetime(9999, 1, 1)
+) -> DataFrame:
+    """A parameterized SQL query over the feed log: events and distinct posts per OS and hour of the day."""
+    return run_sql(spark, {"feed_actions": read_feed(spark, base)}, _BUSY_HOURS_SQL, {"since": since, "until": until})
+
+
+def _activity(spark: SparkSession, base: str) -> DataFrame:
+    """Likes and views per date and user over the whole feed log."""
+    return read_feed(spark, base).groupBy(F.to_date("event_time").alias("event_date"), "user_id").agg(
+        count_action("action", "like").cast("long").alias("likes"), count_action("action", "view").cast("long").alias("views")
     )
 
 
 def append_table(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Appends the default day's per-user feed activity to a table and returns the table."""
+    """Appends all per-user daily feed activity to a table and returns the table."""
     target = target or fresh_dir(spark, "appended")
-    rows = activity.feed_activity(read_feed(spark, base), DEFAULT_DAY, keep_date=True)
-    sinks.append_rows(rows, target, "event_date")
+    sinks.append_rows(_activity(spark, base), target, "event_date")
     return spark.read.parquet(target).select("event_date", "user_id", "likes", "views")
 
 
@@ -73,25 +76,23 @@ def project(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rename(spark: SparkSession, base: str) -> DataFrame:
-    """The default day's per-user table with the gender label renamed to the slice value column."""
-    ud = activity.user_day(read_feed(spark, base), read_messages(spark, base), DEFAULT_DAY)
-    return ud.select("event_date", "user_id", F.col("gender").alias("dimension_value"), "views", "likes")
+    """Message rows with the sender's id named as such."""
+    return read_messages(spark, base).withColumnRenamed("user_id", "sender_id").select("sender_id", "receiver_id", "event_time")
 
 
 def add_literal(spark: SparkSession, base: str) -> DataFrame:
-    """Per-user feed activity of the default day stamped with its date and a dimension name."""
-    fa = activity.feed_activity(read_feed(spark, base), DEFAULT_DAY)
-    return fa.select(F.lit(DEFAULT_DAY).alias("event_date"), F.lit("all").alias("dimension"), "user_id", "likes", "views")
+    """Per-user daily feed activity stamped with a dimension name."""
+    return _activity(spark, base).select("event_date", F.lit("all").alias("dimension"), "user_id", "likes", "views")
 
 
-def filter_day(spark: SparkSession, base: str) -> DataFrame:
-    """Feed rows of the default day; the date test reaches the scan as a time range."""
-    return read_feed(spark, base).where(on_date("event_time", DEFAULT_DAY))
+def filter_day(spark: SparkSession, base: str, day: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Feed rows of one day; the date test reaches the scan as a time range."""
+    return read_feed(spark, base).where(on_date("event_time", day))
 
 
-def filter_date_range(spark: SparkSession, base: str) -> DataFrame:
-    """Feed rows of the first week of January, both ends included."""
-    return read_feed(spark, base).where(between_dates("event_time", *WEEK))
+def filter_date_range(spark: SparkSession, base: str, start: _dt.date = WEEK[0], end: _dt.date = WEEK[1]) -> DataFrame:
+    """Feed rows of a date range, both ends included."""
+    return read_feed(spark, base).where(between_dates("event_time", start, end))
 
 
 def filter_in(spark: SparkSession, base: str) -> DataFrame:
@@ -120,15 +121,15 @@ def cast(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def join_full_activity(spark: SparkSession, base: str) -> DataFrame:
-    """Feed and messenger metrics of the default day joined per user, absent sides as 0."""
-    return activity.user_activity(read_feed(spark, base), read_messages(spark, base), DEFAULT_DAY)
+def join_full_activity(spark: SparkSession, base: str, day: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Feed and messenger metrics of one day joined per user, absent sides as 0."""
+    return activity.user_activity(read_feed(spark, base), read_messages(spark, base), day)
 
 
-def join_inner_activity(spark: SparkSession, base: str) -> DataFrame:
-    """Users of the default day with both feed rows and sent messages, labelled from that day's rows."""
-    groups = activity.feed_activity_labelled(read_feed(spark, base), DEFAULT_DAY, NOTEBOOK_ADULT_FROM, NOTEBOOK_OLD_FROM)
-    senders = activity.message_activity(read_messages(spark, base), DEFAULT_DAY, how="left")
+def join_inner_activity(spark: SparkSession, base: str, day: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Users of one day with both feed rows and sent messages, labelled from that day's rows."""
+    groups = activity.feed_activity_labelled(read_feed(spark, base), day, NOTEBOOK_ADULT_FROM, NOTEBOOK_OLD_FROM)
+    senders = activity.message_activity(read_messages(spark, base), day, how="left")
     return groups.join(senders, "user_id", "inner")
 
 
@@ -152,9 +153,9 @@ def sort(spark: SparkSession, base: str) -> DataFrame:
 
 
 def limit(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
-    """The ``n`` users with the most views on the default day (ties broken by user id)."""
-    fa = activity.feed_activity(read_feed(spark, base), DEFAULT_DAY)
-    return fa.orderBy(F.col("views").desc(), F.col("user_id")).limit(n)
+    """The ``n`` users with the most views over the whole log (ties broken by user id)."""
+    views = _activity(spark, base).groupBy("user_id").agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+    return views.orderBy(F.col("views").desc(), F.col("user_id")).limit(n)
 
 
 def fn_to_date(spark: SparkSession, base: str) -> DataFrame:
@@ -179,12 +180,14 @@ def fn_gender_label(spark: SparkSession, base: str) -> DataFrame:
     return g.select("gender", gender_label("gender").alias("label"))
 
 
-def fn_poisson_weight(spark: SparkSession, base: str, replicates: int = 200, seed: int = 1) -> DataFrame:
-    """Frequency of each Poisson(1) weight drawn for the unit-table users over ``replicates`` replicates,
+def fn_poisson_weight(spark: SparkSession, base: str, seed: int = 1) -> DataFrame:
+    """Frequency of each Poisson(1) weight drawn for the unit-table users over their experiment's replicates,
     with the share expected under Poisson(1)."""
     feed, exps = read_feed(spark, base), read_experiments(spark, base)
-    units = metrics.user_ctr(feed, exps).select("experiment_id", "exp_group", "user_id")
-    draws = units.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
+    exps = exps.where("kind = 'ab'")
+    counts = broadcast_if_small(exps.select("experiment_id", "replicates"))
+    units = metrics.user_ctr(feed, exps).select("experiment_id", "exp_group", "user_id").join(counts, "experiment_id")
+    draws = units.repartition(shuffle_partitions(spark)).select("*", F.explode(F.sequence(F.lit(1), F.col("replicates"))).alias("replicate"))
     w = draws.select(poisson_weight(unit_uniform(F.lit(seed), "experiment_id", "exp_group", "user_id", "replicate")).alias("weight"))
     counts = w.groupBy("weight").agg(F.count("*").alias("n"))
     # The weight table has one row per drawn value (about twenty), so one window over it is cheap.

@@ -58,9 +58,9 @@ def run_daily_slices(
 ) -> None:
     """The scheduled run: slices of the day before ``today`` (the current date by default).
 
-    With ``profile_table`` the run first merges that day's attribute
-    combinations into the incremental profile table and slices against its
-    snapshot, so it reads one day of each log instead of all history.
+    With ``profile_table`` the run first merges the attribute combinations that
+    arrived since its last snapshot into the incremental profile table and slices
+    against that, so it doesn't read all history again.
     """
     day = (today or _dt.date.today()) - _dt.timedelta(days=1)
     feed, messages = read_feed(spark, base), read_messages(spark, base)
@@ -168,7 +168,7 @@ _SOURCED_PROFILE = T.StructType([*PROFILE_SCHEMA.fields, T.StructField("source",
 
 def _profile_rows(df: DataFrame, source: str) -> DataFrame:
     return df.select(
-        F.to_date("event_time").alias("event_date"),
+        F.to_date("ingested_at").alias("arrived"),
         "user_id",
         age_band("age").alias("age"),
         gender_label("gender").alias("gender"),
@@ -177,11 +177,10 @@ def _profile_rows(df: DataFrame, source: str) -> DataFrame:
     ).distinct()
 
 
-def daily_profile_rows(feed: DataFrame, messages: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Distinct (date, user, band, label, os, source) of every date in [start, end], in one pass."""
-    d = F.to_date("event_time")
-    rng = (d >= F.lit(start)) & (d <= F.lit(end))
-    return _profile_rows(feed.where(rng), "feed").unionByName(_profile_rows(messages.where(rng), "message"))
+def arrived_profile_rows(feed: DataFrame, messages: DataFrame, since: _dt.date | None) -> DataFrame:
+    """Distinct (arrival date, user, band, label, os, source) of the rows that arrived on ``since`` or later, or of all."""
+    late = [df if since is None else df.where(F.to_date("ingested_at") >= F.lit(since)) for df in (feed, messages)]
+    return _profile_rows(late[0], "feed").unionByName(_profile_rows(late[1], "message"))
 
 
 def _merge_step(rows: DataFrame) -> DataFrame:
@@ -199,52 +198,59 @@ def _merge_step(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_profiles_day(
-    spark: SparkSession, day_rows: DataFrame, table: str, day: _dt.date, previous: _dt.date | None,
-) -> None:
-    """Writes the profile snapshot of ``day`` from the previous snapshot and the day's rows.
+def _snapshot(spark: SparkSession, table: str, day: _dt.date) -> DataFrame:
+    return spark.read.schema(_SOURCED_PROFILE).parquet(f"{table}/as_of={day.isoformat()}")
 
-    ``day_rows`` holds the day's distinct profile rows (or more dates, of which
-    only ``day`` is used). Feed-derived rows accumulate; message-derived rows
-    stay only for users with no feed-derived row. Snapshots are folders
-    ``as_of=<day>``, so a rerun of a day rewrites the same snapshot and adds no
-    duplicates.
-    """
-    new = day_rows.where(F.col("event_date") == F.lit(day)).drop("event_date")
-    if previous is not None:
-        prev = spark.read.schema(_SOURCED_PROFILE).parquet(f"{table}/as_of={previous.isoformat()}")
-        new = new.unionByName(prev)
-    # Written to the snapshot's own folder, so a day without rows still leaves a (empty) snapshot.
-    _merge_step(new).write.mode("overwrite").parquet(f"{table}/as_of={day.isoformat()}")
+
+def _merged_to(spark: SparkSession, table: str, day: _dt.date | None) -> _dt.date | None:
+    """The last arrival date that the snapshot of ``day`` covers; None if nothing was merged yet."""
+    path = f"{table}/_merged_to/{day}"
+    return spark.read.parquet(path).first()["arrived"] if day is not None and sinks.path_exists(spark, path) else None
 
 
 def merge_profiles(
     spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, start: _dt.date, end: _dt.date
 ) -> DataFrame:
-    """Merges each day from ``start`` to ``end`` in order, resuming after the last snapshot.
-
-    The new rows of all days still to merge are gathered in one pass over the
-    logs and materialized; each day then merges only its own rows.
+    """Brings the profile table up to date, one snapshot per day from ``start`` to ``end``; returns the last.
+
+    A day's snapshot adds what arrived since the one before it, however old the
+    events: late rows and days without a run are merged by the next run, and the
+    first run starts from all history. The snapshot of ``end`` covers every row now
+    in the logs and is rewritten by each call; earlier ones are kept, so a stopped
+    run resumes. Rows of the last covered arrival date are read again, which
+    changes nothing. Feed-derived rows accumulate; message-derived rows stay
+    only for users without any.
     """
-    done = sinks.partition_dates(spark, table, "as_of")
+    done = sinks.partition_dates(spark, table, "as_of") - {end}
     todo = [d for d in sinks.date_range(start, end) if d not in done]
-    if todo:
-        day_rows = materialize(daily_profile_rows(feed, messages, todo[0], todo[-1]))
-    previous = max((d for d in done if d < start), default=None)
-    for day in sinks.date_range(start, end):
-        if day not in done:
-            merge_profiles_day(spark, day_rows, table, day, previous)
-        previous = day
-    snap = spark.read.schema(_SOURCED_PROFILE).parquet(f"{table}/as_of={end.isoformat()}")
-    return snap.select("user_id", "age", "gender", "os")
+    since = _merged_to(spark, table, max((d for d in done if d < todo[0]), default=None))
+    rows = materialize(arrived_profile_rows(feed, messages, since), "profile-rows")
+    latest = rows.agg(F.max("arrived")).first()[0] or since
+    for day in todo:
+        previous = max((d for d in done if d < day), default=None)
+        covered = _merged_to(spark, table, previous)
+        upto = latest if day == end else day
+        new = rows if covered is None else rows.where(F.col("arrived") >= F.lit(covered))
+        new = (new if upto is None else new.where(F.col("arrived") <= F.lit(upto))).drop("arrived")
+        if covered is not None:
+            new = new.unionByName(_snapshot(spark, table, previous))
+        # Written to the snapshot's own folder, so a day without rows still leaves an (empty) snapshot.
+        _merge_step(new).write.mode("overwrite").parquet(f"{table}/as_of={day.isoformat()}")
+        if upto is not None:
+            spark.createDataFrame([(upto,)], "arrived date").write.mode("overwrite").parquet(f"{table}/_merged_to/{day}")
+        done.add(day)
+    return _snapshot(spark, table, end).select("user_id", "age", "gender", "os")
 
 
 def profile_table_merge(
-    spark: SparkSession, base: str, start: _dt.date = FIRST_DAY, end: _dt.date = DEFAULT_DAY, table: str | None = None
+    spark: SparkSession, base: str, start: _dt.date | None = None, end: _dt.date = DEFAULT_DAY, table: str | None = None
 ) -> DataFrame:
-    """Builds the profile table day by day and returns the final snapshot."""
-    table = table or fresh_dir(spark, "profiles")
-    return merge_profiles(spark, read_feed(spark, base), read_messages(spark, base), table, start, end)
+    """Builds the profile table day by day, from the first arrival on, and returns the final snapshot."""
+    feed, messages = read_feed(spark, base), read_messages(spark, base)
+    if start is None:
+        first = feed.select("ingested_at").union(messages.select("ingested_at")).agg(F.to_date(F.min("ingested_at"))).first()[0]
+        start = min(first or end, end)
+    return merge_profiles(spark, feed, messages, table or fresh_dir(spark, "profiles"), start, end)
 
 
 # ------------------------------------------------------------------ ingest

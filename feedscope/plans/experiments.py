@@ -178,7 +178,8 @@ def bootstrap_difference(spark: SparkSession, base: str, seed: int = DEFAULT_SEE
 
 def bootstrap_interval(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
     units, exps = _units(spark, base, "ab", reuse=True)
-    return resampling.bootstrap_interval(resampling.bootstrap_difference(_replicates(units, exps, seed), exps))
+    res = resampling.bootstrap_interval(resampling.bootstrap_difference(_replicates(units, exps, seed), exps))
+    return inference.complete(res, _ids(exps), ["experiment_id"], ["replicates"])
 
 
 def bootstrap_ttest(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.operators import kpis
+from feedscope.session import materialize
 from feedscope.sources.tables import read_feed
 
 DEFAULT_AS_OF = _dt.date(2023, 2, 1)
@@ -41,7 +42,8 @@ def kpi_series(spark: SparkSession, base: str, as_of: _dt.date = DEFAULT_AS_OF)
 
 
 def kpi_report_text(spark: SparkSession, base: str) -> DataFrame:
-    daily = kpis.kpis_by_date(read_feed(spark, base))
+    # The small per-date table is written once: values, day-ago and week-ago figures all come from it.
+    daily = materialize(kpis.kpis_by_date(read_feed(spark, base)), "daily-kpis")
     return kpis.kpi_report_text(daily, kpis.kpi_changes(daily))
 
 
@@ -52,7 +54,7 @@ def feed_kpi_report(spark: SparkSession, base: str, as_of: _dt.date = DEFAULT_AS
 
 def feed_kpi_report_parts(spark: SparkSession, base: str, as_of: _dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The report's three products: the eight-day KPI table, the chart series and the text row."""
-    daily = kpis.daily_kpis(read_feed(spark, base), as_of)
+    daily = materialize(kpis.daily_kpis(read_feed(spark, base), as_of), "daily-kpis")
     report_date = as_of - _dt.timedelta(days=1)
     text = kpis.kpi_report_text(daily, kpis.kpi_changes(daily)).where(F.col("date") == F.lit(report_date))
     return {
@@ -102,3 +104,12 @@ def daily_app_activity(spark: SparkSession, base: str) -> DataFrame:
     from feedscope.sources.tables import read_messages
 
     return kpis.app_activity_by_date(read_feed(spark, base), read_messages(spark, base))
+
+
+def messenger_kpi_report(spark: SparkSession, base: str, as_of: _dt.date | None = None) -> DataFrame:
+    """The messenger half of the daily report as text; with ``as_of``, only that of the day before it."""
+    from feedscope.sources.tables import read_messages
+
+    daily = materialize(kpis.message_kpis_by_date(read_messages(spark, base)), "daily-kpis")
+    text = kpis.message_report_text(daily)
+    return text if as_of is None else text.where(F.col("report_date") == F.lit(as_of - _dt.timedelta(days=1)))

@@ -1,24 +1,15 @@
 """DuckDB reference SQL for the slice, KPI and experiment queries.
 
-The statements share building blocks (profiles, per-user activity, the unit
-table, a tail probability by Simpson's rule), so they are assembled here from
-named fragments into one top-level constant per query. They run over views
-named ``feed_actions``, ``message_actions`` and ``experiments`` with the jobs'
+The statements share building blocks (per-user activity, the unit table, a tail
+probability by Simpson's rule), so they are assembled here from named fragments
+into one top-level constant per query. They run over views named ``feed_actions``, ``message_actions`` and ``experiments`` with the jobs'
 default parameters: day 2023-01-31 and report date 2023-02-01.
 """
 
 from __future__ import annotations
 
-_BAND = "CASE WHEN age >= 60 THEN 'old' WHEN age >= 20 THEN 'adult' ELSE 'young' END"
 _LABEL = "CASE WHEN gender = 0 THEN 'female' ELSE 'male' END"
 
-_PROFILES = f"""profiles AS (
-    SELECT DISTINCT user_id, {_BAND} AS age, {_LABEL} AS gender, os FROM feed_actions
-    UNION
-    SELECT DISTINCT user_id, {_BAND}, {_LABEL}, os FROM message_actions
-    WHERE user_id NOT IN (SELECT user_id FROM feed_actions)
-)"""
-
 
 def _activity(where: str) -> str:
     """CTEs f, m, s, r, act: per (date, user) metrics of the dates selected by ``where``."""
@@ -50,49 +41,7 @@ _SUMS = """CAST(sum(views) AS BIGINT) AS views, CAST(sum(likes) AS BIGINT) AS li
        CAST(sum(users_received) AS BIGINT) AS users_received, CAST(sum(users_sent) AS BIGINT) AS users_sent"""
 
 
-def _slices(where: str, prefix: str = "", dimension: str | None = None) -> str:
-    keep = f" AND dimension = '{dimension}'" if dimension else ""
-    return f"""WITH {prefix}{_PROFILES},
-{_activity(where)},
-placed AS (SELECT a.*, p.age, p.gender, p.os FROM act a JOIN profiles p USING (user_id)),
-long AS (
-    SELECT event_date, 'gender' AS dimension, gender AS dimension_value, views, likes, messages_received,
-           messages_sent, users_received, users_sent FROM placed
-    UNION ALL SELECT event_date, 'age', age, views, likes, messages_received, messages_sent, users_received, users_sent FROM placed
-    UNION ALL SELECT event_date, 'os', os, views, likes, messages_received, messages_sent, users_received, users_sent FROM placed
-)
-SELECT event_date, dimension, dimension_value, {_SUMS}
-FROM long WHERE dimension_value IS NOT NULL{keep}
-GROUP BY event_date, dimension, dimension_value"""
-
-
 _DAY = "CAST(event_time AS DATE) = DATE '2023-01-31'"
-_LATE = """late AS (
-    SELECT DISTINCT CAST(event_time AS DATE) AS d FROM feed_actions
-    WHERE ingested_at > CAST(CAST(event_time AS DATE) + 1 AS TIMESTAMP) + INTERVAL 11 HOUR
-    UNION
-    SELECT DISTINCT CAST(event_time AS DATE) FROM message_actions
-    WHERE ingested_at > CAST(CAST(event_time AS DATE) + 1 AS TIMESTAMP) + INTERVAL 11 HOUR
-),
-"""
-
-# Slice rows of the default day.
-DAILY_SLICES = _slices(_DAY)
-# Slice rows of every date present in either log.
-DAILY_SLICES_ALL_DATES = _slices("TRUE")
-# Slice rows of the dates that received rows after their daily run.
-LATE_SLICE_RESTATEMENT = _slices("CAST(event_time AS DATE) IN (SELECT d FROM late)", _LATE)
-SLICE_GENDER = _slices(_DAY, dimension="gender")
-SLICE_AGE = _slices(_DAY, dimension="age")
-SLICE_OS = _slices(_DAY, dimension="os")
-
-# Per-user table of the default day with every profile row (NULL attributes without one).
-USER_DAY = f"""WITH {_PROFILES},
-{_activity(_DAY)}
-SELECT a.event_date, a.user_id, p.age, p.gender, p.os,
-       a.views::BIGINT AS views, a.likes::BIGINT AS likes, a.messages_received::BIGINT AS messages_received,
-       a.messages_sent::BIGINT AS messages_sent, a.users_received::BIGINT AS users_received, a.users_sent::BIGINT AS users_sent
-FROM act a LEFT JOIN profiles p USING (user_id)"""
 
 # Per (date, user) activity over all dates, as the stream job maintains it.
 STREAMING_USER_DAY = f"""WITH {_activity("TRUE")}
@@ -371,14 +320,6 @@ STREAMING_EXPERIMENT_CTR = GLOBAL_CTR
 def reference_constants() -> dict[str, str]:
     """Query name to SQL for the statements assembled in this module."""
     return {
-        "daily_slices_etl": DAILY_SLICES,
-        "daily_slices_backfill": DAILY_SLICES_ALL_DATES,
-        "streaming_slice_upsert": DAILY_SLICES_ALL_DATES,
-        "late_slice_restatement": LATE_SLICE_RESTATEMENT,
-        "slice_gender": SLICE_GENDER,
-        "slice_age": SLICE_AGE,
-        "slice_os": SLICE_OS,
-        "user_day": USER_DAY,
         "streaming_user_day": STREAMING_USER_DAY,
         "daily_slices_both_active": DAILY_SLICES_BOTH_ACTIVE,
         "late_arrivals_by_day": LATE_ARRIVALS_BY_DAY,
@@ -407,7 +348,6 @@ def reference_constants() -> dict[str, str]:
         "filter_compare": FILTER_COMPARE,
         "agg_count_nonnull": AGG_COUNT_NONNULL,
         "join_full_activity": JOIN_FULL_ACTIVITY,
-        "rename": RENAME,
         "sort": SORT,
         "message_kpi_changes": MESSAGE_KPI_CHANGES,
     }
@@ -446,12 +386,6 @@ SELECT event_date, user_id, views::BIGINT AS views, likes::BIGINT AS likes,
        users_received::BIGINT AS users_received, users_sent::BIGINT AS users_sent
 FROM act"""
 
-# The default day's per-user table, gender label as the slice value.
-RENAME = f"""WITH {_PROFILES},
-{_activity(_DAY)}
-SELECT a.event_date, a.user_id, p.gender AS dimension_value, a.views::BIGINT AS views, a.likes::BIGINT AS likes
-FROM act a LEFT JOIN profiles p USING (user_id)"""
-
 # Daily feed KPIs over all dates (the sorted table; order is not compared).
 SORT = _kpis("TRUE")
 

@@ -1,5 +1,3 @@
--- The five users with the most views on 2023-01-31, ties broken by user id.
-SELECT user_id, count(*) FILTER (WHERE action = 'like')::BIGINT AS likes,
-       count(*) FILTER (WHERE action = 'view')::BIGINT AS views
-FROM feed_actions WHERE CAST(event_time AS DATE) = DATE '2023-01-31'
-GROUP BY user_id ORDER BY views DESC, user_id LIMIT 5
+-- The five users with the most views, ties broken by user id.
+SELECT user_id, count_if(action = 'like')::BIGINT AS likes, count_if(action = 'view')::BIGINT AS views
+FROM feed_actions GROUP BY user_id ORDER BY views DESC, user_id LIMIT 5

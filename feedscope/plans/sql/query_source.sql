@@ -1,7 +1,3 @@
--- Per-user CTR of groups 1 and 2 from 2023-01-01 to 2023-01-07.
-SELECT exp_group, user_id, count(*) FILTER (WHERE action = 'like')::BIGINT AS likes,
-       count(*) FILTER (WHERE action = 'view')::BIGINT AS views,
-       count(*) FILTER (WHERE action = 'like') / nullif(count(*) FILTER (WHERE action = 'view'), 0) AS ctr
-FROM feed_actions
-WHERE CAST(event_time AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2023-01-07' AND exp_group IN (1, 2)
-GROUP BY 1, 2
+-- Events and distinct posts per OS and hour of the day.
+SELECT os, hour(event_time) AS hour, count(*) AS events, count(DISTINCT post_id) AS posts
+FROM feed_actions GROUP BY ALL
