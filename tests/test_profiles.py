@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedscope.operators.activity import user_profiles
 from feedscope.plans import activity, etl, experiments, kpis
-from tests.test_jobs import DAY, slice_logs, table_rows
+from tests.test_jobs import DAY, slice_logs
 
 METRICS = ["views", "likes", "messages_received", "messages_sent", "users_received", "users_sent"]
 
