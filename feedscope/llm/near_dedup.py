@@ -8,14 +8,18 @@
 2. Bands of slots bring similar texts into common buckets. Texts with equal
    shingle counts are one content from here on.
 3. Each bucket's members are compared with its center, exactly, on the shingle
-   counts. The center is the member that shares most buckets with other texts. Where that leaves a bucket in several classes, members outside
-   the main class are compared with the members of other classes, so no link
-   between different texts is lost while groups of copies stay linear in size.
+   counts. The center is the member that shares most buckets with other texts.
+   Texts that this leaves in different classes around a center are matched by
+   how they differ from it. A text too unlike the center can only be linked to
+   one with a large part of the same differences, so both meet on a rare one of
+   these: no link is lost, and a large group's unlike members are not all paired.
 4. Classes are the connected components of the links.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +38,9 @@ SLOTS = BANDS * ROWS
 # Two bits of each slot, packed into 64-bit words: enough to tell most unlike texts apart without reading them.
 SKETCH = [f"s{k}" for k in range(SLOTS // 32)]
 SIGNATURE = T.StructType().add("content", T.BinaryType()).add("bands", T.ArrayType(T.LongType())).add("sketch", T.StructType([T.StructField(s, T.LongType()) for s in SKETCH]))
+# A bit for each difference from a center: a bit that only one text has is a difference that the other lacks.
+MARKS = [f"m{k}" for k in range(4)]
+PROFILE = T.StructType([T.StructField(c, T.LongType()) for c in ("size", "away", *MARKS)]).add("first", T.ArrayType(T.LongType()))
 _U = np.uint64
 _ODD = _U(0x9E3779B97F4A7C15)
 # Points drawn in one go; more only saves passes over short texts.
@@ -119,9 +126,9 @@ def sign(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([null(keys), null(lists), words], ["content", "bands", "sketch"])
 
 
-def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Exact weighted Jaccard similarity of the shingle counts of each pair of texts."""
-    out = np.zeros(len(left))
+def differences(left: pa.Array, right: pa.Array) -> Iterator[tuple]:
+    """For runs of pairs of texts: the run, the shingles whose counts differ, the pair of each, its count on the
+    right less that on the left, and all shingles of each left and each right text."""
     sizes = np.cumsum(pc.add(pc.fill_null(pc.binary_length(left), 0), pc.fill_null(pc.binary_length(right), 0)).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < len(left):
@@ -129,17 +136,66 @@ def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
         n = to - at
         (both,) = chunks(pa.concat_arrays([left.slice(at, n), right.slice(at, n)]), 1 << 62)
         found, owner, counts = counted_shingles(both)
-        pair, side = owner % n, owner >= n
-        order = np.argsort(mix(found + pair.astype(_U) * _ODD), kind="stable")
-        found, pair, side, counts = found[order], pair[order], side[order], counts[order]
-        same = np.flatnonzero((found[1:] == found[:-1]) & (pair[1:] == pair[:-1]) & (side[1:] != side[:-1]))
-        common = np.bincount(pair[same], np.minimum(counts[same], counts[same + 1]), minlength=n)
-        total = np.bincount(pair, counts, minlength=n)
-        out[at:to] = common / np.maximum(total - common, 1)
+        pair, signed = owner % n, np.where(owner >= n, counts, -counts)
+        key = mix(found + pair.astype(_U) * _ODD)
+        order = np.argsort(key)
+        key = key[order]
+        first = np.flatnonzero(np.concatenate([np.ones(min(len(key), 1), bool), key[1:] != key[:-1]]))
+        more = np.add.reduceat(signed[order], first) if len(first) else signed
+        kept = order[first[more != 0]]
+        total = np.bincount(owner, counts, minlength=2 * n)
+        yield slice(at, to), found[kept], pair[kept], more[more != 0], total[:n], total[n:]
         at = to
+
+
+def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Exact weighted Jaccard similarity of the shingle counts of each pair of texts."""
+    out = np.zeros(len(left))
+    for run, _, pair, more, lefts, rights in differences(left, right):
+        apart, total = np.bincount(pair, np.abs(more), minlength=len(lefts)), lefts + rights
+        out[run] = (total - apart) / np.maximum(total + apart, 1)
     return out
 
 
+def profile(center: pa.Array, text: pa.Array, outside: pa.Array, similarity: float) -> pa.Array:
+    """How each text differs from its center, as ``PROFILE``.
+
+    With D the differences of a text x from center c, and t the similarity, x and y are linked if and only if
+    they share at least (|Dx| + |Dy| - r (|x| + |y|)) / 2 differences, r = (1 - t) / (1 + t). That is never less than
+    |Dx| - |x| (1 - t) / t, and more than (|Dx| + r (|c| - |x|)) / 2 if y itself is not linked to c. Of k shared
+    differences, one is among the first |Dx| - k + 1 in any fixed order: ``first``. What a text adds comes before what
+    it lacks, which more texts have in common. ``outside`` marks texts that may meet one linked to the center.
+    """
+    r = (1 - similarity) / (1 + similarity)
+    outside = outside.to_numpy(zero_copy_only=False)
+    size, away, bits, first, lengths = [], [], [], [], []
+    for run, found, pair, more, centers, texts in differences(center, text):
+        n, times = len(texts), np.abs(more)
+        copy = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        item = mix(np.repeat(found, times) + copy.astype(_U) * _ODD) >> _U(1) | np.repeat(more < 0, times).astype(_U) << _U(63)
+        pair = np.repeat(pair, times)
+        order = np.lexsort((item, pair))
+        item, pair = item[order], pair[order]
+        apart = np.bincount(pair, minlength=n)
+        shared = np.ceil(apart - texts * (1 - similarity) / similarity - 1e-6)
+        beyond = np.floor((apart + r * (centers - texts)) / 2 - 1e-6) + 1
+        shared = np.maximum(np.where(outside[run], shared, np.maximum(shared, beyond)), 1)
+        place = np.arange(len(item)) - (np.cumsum(apart) - apart)[pair]
+        taken = place < (apart - shared + 1)[pair]
+        marks = np.zeros((n, 64 * len(MARKS)), np.uint8)
+        marks[pair, (item % _U(64 * len(MARKS))).astype(np.int64)] = 1
+        size.append(texts.astype(np.int64))
+        away.append(apart.astype(np.int64))
+        bits.append(np.packbits(marks, axis=1).view(np.int64))
+        first.append(item[taken].view(np.int64))
+        lengths.append(np.bincount(pair[taken], minlength=n))
+    join = lambda parts, empty=np.zeros(0, np.int64): np.concatenate(parts) if parts else empty
+    packed = join(bits, np.zeros((0, len(MARKS)), np.int64))
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, join(lengths))).astype(np.int32)), pa.array(join(first)))
+    columns = [pa.array(join(size)), pa.array(join(away)), *(pa.array(np.ascontiguousarray(packed[:, k])) for k in range(len(MARKS))), lists]
+    return pa.StructArray.from_arrays(columns, PROFILE.names)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Connected components of the links ``(a, b)``: one row ``(node, root)`` for each node but the roots.
 
@@ -183,6 +239,15 @@ def _alike(a: str, b: str, similarity: float) -> Column:
     return sum(F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH) <= most
 
 
+def _may_share(a: str, b: str, similarity: float) -> Column:
+    """Whether two profiles about one center leave room for as many shared differences as linked texts have."""
+    r = (1 - similarity) / (1 + similarity)
+    col = lambda side, name: F.col(f"{side}.{name}")
+    lacking = lambda x, y: sum(F.bit_count(col(x, m).bitwiseAND(F.bitwise_not(col(y, m)))) for m in MARKS)
+    most = F.least(col(a, "away") - lacking(a, b), col(b, "away") - lacking(b, a))
+    return 2 * most >= col(a, "away") + col(b, "away") - r * (col(a, "size") + col(b, "size")) - 1e-6
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of near-duplicate rows: ``doc_id, text_key, class_id, class_size, kept``, one row for each input row.
 
@@ -212,24 +277,33 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     sketches = materialize(contents.join(involved.select("content"), "content", "left_semi").select("content", "sketch"), "sketches")
 
     def linked(pairs: DataFrame) -> DataFrame:
+        alike = pairs.distinct().join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+        alike = alike.where(_alike("sketch_a", "sketch_b", similarity)).select("a", "b")
         return (
-            pairs.distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            alike.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .where(_overlap("text_a", "text_b") >= similarity).select("a", "b")
         )
 
-    stars = members.where("content <> center").select(F.col("center").alias("a"), F.col("content").alias("b")).distinct()
-    stars = stars.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(_alike("sketch_a", "sketch_b", similarity))
-    links = materialize(linked(stars.select("a", "b")), "links")
+    around = members.where("content <> center").select("center", "content").distinct()
+    links = materialize(linked(around.toDF("a", "b")), "links")
     roots = connected(links)
 
+    @F.arrow_udf(PROFILE)
+    def profiles(center: pa.Array, text: pa.Array, outside: pa.Array) -> pa.Array:
+        return profile(center, text, outside, similarity)
+
     label = lambda df, on, name: df.join(roots.toDF(on, name), on, "left").withColumn(name, F.coalesce(name, on))
-    labelled = label(label(members, "center", "main"), "content", "class").where("content <> center")
-    outside = labelled.where("class <> main").join(sketches, "content").select("band", "bucket", F.col("content").alias("a"), F.col("class").alias("class_a"), F.col("sketch").alias("sketch_a"))
-    inside = labelled.join(outside.select("band", "bucket").distinct(), ["band", "bucket"], "left_semi").join(sketches, "content")
-    inside = inside.select(F.col("band").alias("band_b"), F.col("bucket").alias("bucket_b"), F.col("content").alias("b"), F.col("class").alias("class_b"), "main", F.col("sketch").alias("sketch_b"))
-    # Two outsiders meet once; an outsider meets every member of the main class. Unlike pairs end within the join.
-    meet = (F.col("band") == F.col("band_b")) & (F.col("bucket") == F.col("bucket_b")) & (F.col("class_a") != F.col("class_b")) & ((F.col("class_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    across = outside.join(inside, meet & _alike("sketch_a", "sketch_b", similarity))
+    around = label(label(around, "center", "main"), "content", "class").withColumn("outside", F.col("class") != F.col("main"))
+    # Only centers with an unlinked text and another one have something left to compare.
+    unsettled = around.groupBy("center").agg(F.max("outside").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("center")
+    around = around.join(unsettled, "center").join(texts.toDF("center", "center_text"), "center").join(texts, "content")
+    around = around.select("center", "content", "class", "outside", profiles("center_text", "text", "outside").alias("p"))
+    around = materialize(around, "profiles").select("center", F.explode("p.first").alias("item"), "content", "class", "outside", F.struct(*(F.col(f"p.{c}").alias(c) for c in PROFILE.names[:-1])).alias("p"))
+    one = around.where("outside").select("center", "item", F.col("content").alias("a"), F.col("class").alias("class_a"), F.col("p").alias("p_a"))
+    other = around.select(F.col("center").alias("center_b"), F.col("item").alias("item_b"), F.col("content").alias("b"), F.col("class").alias("class_b"), "outside", F.col("p").alias("p_b"))
+    # Two outside texts meet once; each meets the texts of the center's class.
+    meet = (F.col("center") == F.col("center_b")) & (F.col("item") == F.col("item_b")) & (F.col("class_a") != F.col("class_b")) & (~F.col("outside") | (F.col("a") < F.col("b")))
+    across = one.join(other, meet & _may_share("p_a", "p_b", similarity))
     missed = materialize(linked(across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))), "links")
     if not missed.isEmpty():
         roots = connected(links.union(missed))
