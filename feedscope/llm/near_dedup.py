@@ -39,7 +39,7 @@ SLOTS = BANDS * ROWS
 SKETCH = [f"s{k}" for k in range(SLOTS // 32)]
 SIGNATURE = T.StructType().add("content", T.BinaryType()).add("bands", T.ArrayType(T.LongType())).add("sketch", T.StructType([T.StructField(s, T.LongType()) for s in SKETCH]))
 # A bit for each difference from a center: a bit that only one text has is a difference that the other lacks.
-MARKS = [f"m{k}" for k in range(4)]
+MARKS = [f"m{k}" for k in range(8)]
 PROFILE = T.StructType([T.StructField(c, T.LongType()) for c in ("size", "away", *MARKS)]).add("first", T.ArrayType(T.LongType()))
 _U = np.uint64
 _ODD = _U(0x9E3779B97F4A7C15)
