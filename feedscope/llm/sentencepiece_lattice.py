@@ -15,6 +15,7 @@ word at a time, and repeated words reuse their path.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -41,14 +42,16 @@ class Transducer:
         self.byte_ids = {int(p[3:-1], 16): i for i, p in enumerate(pieces) if library.is_byte(i)}
         if any(MARK in p.lstrip(MARK) for p in self.ids) or len(self.byte_ids) != 256:
             raise ValueError("the model needs byte fallback and pieces with markers only in front")
-        self.reach: dict[str, int] = {}  # the longest piece for each first two characters
+        self.reach: dict[str, int] = {}  # the longest piece for each first three characters
         for piece in self.ids:
-            self.reach[piece[:2]] = max(self.reach.get(piece[:2], 1), len(piece))
+            if len(piece) > 2:
+                self.reach[piece[:3]] = max(self.reach.get(piece[:3], 3), len(piece))
         self.bytes_of = [p.encode() if plain[i] else b"" for i, p in enumerate(pieces)]
         for b, i in self.byte_ids.items():
             self.bytes_of[i] = bytes([b])
         self.split: dict[str, tuple[str, str] | None] = {}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.follows: dict[str, dict[str, bool]] = {}  # for each piece, those tried after it
+        self.tried = 0
         self.paths = _Paths(self)
 
     def halves(self, piece: str) -> tuple[str, str] | None:
@@ -87,40 +90,54 @@ class Transducer:
             else:
                 undone, left = made_left, self.halves(left)[1]
 
+    def arc(self, last: str, piece: str) -> bool:
+        """Whether ``piece`` may come after ``last`` (empty at the start); remembered in ``follows``."""
+        if self.tried > 2 * REMEMBERED:
+            self.tried = 0
+            for after in self.follows.values():
+                after.clear()
+        self.tried += 1
+        made = len(piece) == 1 or self.halves(piece) is not None
+        good = self.follows[last][piece] = made and (not last or self.may_follow(last, piece))
+        return good
+
     def compose(self, segment: str) -> list[int]:
         """Ids along the shortest path that reads ``segment``.
 
         Only one path has finite weight, so the first complete one is it. Long arcs
-        are tried first. A position is entered once: its prefix has no other path.
+        are tried first. A position left again is not entered anew: its prefix has no other path.
         """
         n, ids, follows, reach = len(segment), self.ids, self.follows, self.reach
-        path, ends, entered = [], [], set()
-        at, last = 0, ""
-        to = reach.get(segment[:2], 1)
+        path, left = [], set()
+        at, last, after = 0, "", follows.setdefault("", {})
+        to = min(reach.get(segment[:3], 2), n)
         while at < n:
             while to > at:
                 piece = segment[at:to]
-                if (piece in ids or to == at + 1) and to <= n and to not in entered:
-                    good = follows.get((last, piece))
-                    if good is None:
-                        if len(follows) > 2 * REMEMBERED:
-                            follows.clear()
-                        made = len(piece) == 1 or self.halves(piece) is not None
-                        good = follows[last, piece] = made and (not last or self.may_follow(last, piece))
-                    if good:
-                        break
+                good = after.get(piece)
+                if good is None and (piece in ids or to == at + 1):
+                    good = self.arc(last, piece)
+                if good and to not in left:
+                    break
                 to -= 1
             if to > at:
-                ends.append(to)
                 path.append(piece)
-                entered.add(to)
                 at, last = to, piece
-                to = at + reach.get(segment[at : at + 2], 1)
+                to = at + reach.get(segment[at : at + 3], 2)
+                if to > n:
+                    to = n
             else:
-                to = ends.pop() - 1
+                left.add(at)
+                to = at - 1
                 at -= len(path.pop())
                 last = path[-1] if path else ""
-        return [i for p in path for i in ([ids[p]] if p in ids else [self.byte_ids[b] for b in p.encode()])]
+            after = follows.get(last)
+            if after is None:
+                after = follows[last] = {}
+        found = list(map(ids.get, path))
+        if None in found:
+            return [i for p in path for i in ([ids[p]] if p in ids else [self.byte_ids[b] for b in p.encode()])]
+        return found
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
@@ -142,7 +159,7 @@ class _Paths(dict):
         self.transducer = transducer
 
     def __missing__(self, word: bytes) -> bytes:
-        path = np.array(self.transducer.compose(word.decode().replace(" ", MARK)), np.int32).tobytes()
+        path = array("i", self.transducer.compose(word.decode().replace(" ", MARK))).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         if len(word) <= 60:
