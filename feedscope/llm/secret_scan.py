@@ -27,11 +27,22 @@ class Rule:
     least: int = 1
 
 
+# A private key reaches from its BEGIN line to its END line. Without the latter it ends with its last line of
+# Base64, where lines may be indented, quoted, parts of a string literal or joined by spaces. Repeats are
+# possessive: Java then needs no stack for them, however long the key is.
+_KEY = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_BREAK = r"""(?:[\x20\t\r\n>#*|"'+,;]|\\++[nrt"])"""
+_BASE64 = r"[A-Za-z0-9+/=]"
+_LINE = rf"""{_BASE64}++(?![\x20\t]*+[^\x20\t\r\n\\"'])"""
+_KEY_HEADERS = rf"(?:{_BREAK}*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\r\n\\]*+)*+"
+_CUT_KEY = rf"{_KEY_HEADERS}(?:{_BREAK}*+(?:{_BASE64}{{20,}}+|{_LINE})(?:{_BREAK}++(?:{_BASE64}{{20,}}+|[A-Za-z]*+[0-9+/=]{_BASE64}*+|{_LINE}))*+)?+"
+_PRIVATE_KEY = rf"-----BEGIN {_KEY}(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY}|{_CUT_KEY})"
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("hosting_token", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abeprs]-[A-Za-z0-9-]{20,}"),
     Rule("payment_key", r"[rs]k_live_[A-Za-z0-9]{16,}"),
