@@ -49,7 +49,7 @@ _SPOKEN_DOT = re.compile(r"(?<=[A-Za-z0-9-]) dot (?=[A-Za-z0-9-])", re.I)
 # Texts without any of these come out of the transducers as they went in.
 _DISGUISED = (
     "[{0}\u00ad\u200b-\u200d\u2060\ufeff]".format("".join(map(chr, _LOOKALIKES)))
-    + r"|(?i:[\[({<] ?(?:at|dot|@|\.) ?[\])}>]| dot |\b" + _NAME + r"[ -]{1,2}" + _NAME + r"\b)"
+    + r"|(?i:[\[({<] ?(?:at|dot|@|\.) ?[\])}>]| dot |\bplus ?[0-9]|\b" + _NAME + r"[ -]{1,2}" + _NAME + r"\b)"
 )
 
 Span = tuple[int, int]
