@@ -1,12 +1,12 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary documents.
 
-Both models predict each byte of the lower-cased text from the three before it.
-Their counts are discounted, and the mass set aside goes to one shared backoff
-distribution: in how many different contexts of either class a sequence was seen.
-A rare expression therefore says little for or against a class. Only bytes that the
-toxic model finds clearly likelier are compared: toxic words are few, and small
-differences add up to noise over a long text. The score is a logistic function of
-the difference of log-likelihoods per byte of the text.
+The models know words and pairs of neighbouring words, in lower case. Their counts
+are discounted, and the mass set aside goes to one distribution that both share: in
+how many different documents of either class a sequence was seen. A rare expression
+therefore says little for or against a class. Only sequences that the toxic model
+finds clearly likelier are compared: toxic words are few, and small differences add up
+to noise over a long text. How clear they must be is fitted. The score is a logistic
+function of the logarithm of the evidence per kilobyte of the text.
 """
 
 from __future__ import annotations
@@ -20,101 +20,155 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.joins import broadcast_if_small
-from feedscope.llm.text_batches import LOWER, Texts, chunks
+from feedscope.llm.text_batches import _BYTE_CODES, LOWER, Texts, chunks, windows
 from feedscope.session import materialize
 
-ORDER = 4
+ORDER = 2
 DISCOUNT = 0.75
-# Least difference of log-likelihoods at which a byte counts.
-CLEAR = 1.0
-# Cells of the scoring table; of sequences that share a cell the most frequent one counts.
-CELL_BITS = 22
+# Least differences of log-likelihoods at which a sequence counts; the fit takes the best.
+CLEAR = (1.0, 2.0, 3.0, 4.0)
+# Tables of up to this many sequences are sent to the documents; larger ones are joined.
+BROADCAST_SEQUENCES = 4_000_000
 # Label tables up to this many rows are broadcast to the documents.
 BROADCAST_LABELS = 1_000_000
 # Labelled documents at most that the logistic function is fitted to.
 FIT_DOCUMENTS = 5_000
 
-
-def sequences(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Every run of four bytes, as one 32-bit number, and whether it lies inside one text."""
-    data = LOWER[texts.data].astype(np.uint32)
-    if len(data) < ORDER:
-        return np.zeros(0, np.uint32), np.zeros(0, bool)
-    n = len(data) - ORDER + 1
-    found = data[:n] << np.uint32(24) | data[1 : n + 1] << np.uint32(16) | data[2 : n + 2] << np.uint32(8) | data[3:]
-    inside = np.ones(len(data) + ORDER, bool)
-    for k in range(1, ORDER):
-        inside[np.maximum(texts.offsets[1:] - k, 0)] = False
-    return found, inside[:n]
-
-
-def cells(found: np.ndarray) -> np.ndarray:
-    return (found * np.uint32(0x9E3779B1)) >> np.uint32(32 - CELL_BITS)
-
-
-def evidence(texts: pa.Array, table: np.ndarray) -> np.ndarray:
-    """Log-likelihood under the toxic model less that under the ordinary one, per byte."""
-    out = []
-    for chunk in chunks(texts):
-        found, inside = sequences(chunk)
-        sums = np.zeros(len(chunk.data) + 1)
-        np.cumsum(np.where(inside, table[cells(found)], 0), out=sums[1 : len(found) + 1], dtype=np.float64)
-        sums[len(found) + 1 :] = sums[len(found)]
-        out.append((sums[chunk.offsets[1:]] - sums[chunk.offsets[:-1]]) / np.maximum(np.diff(chunk.offsets), 1))
-    return np.concatenate(out) if out else np.zeros(0)
+_WORD = np.zeros(256, bool)
+_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_CODES = _BYTE_CODES[LOWER]
+
+
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of runs of letters and digits; characters of scripts without spaces, from Thai on, are words of their own."""
+    data = texts.data
+    lead = (data >= 0xE1) | (data == 0xE0) & (np.append(data[1:], 0) >= 0xB8)
+    if not lead.any():
+        return texts.runs(_WORD[data])
+    alone = np.flatnonzero(lead)
+    until = alone + 3 + (data[alone] >= 0xF0)
+    inside = _WORD[data]
+    for k in range(4):
+        inside[np.minimum(alone + k, until - 1)] = False
+    starts, ends = texts.runs(inside)
+    starts, ends = np.concatenate([starts, alone]), np.concatenate([ends, until])
+    order = np.argsort(starts, kind="stable")
+    return starts[order], ends[order]
+
+
+def sequences(texts: Texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length up to ``ORDER``: the length, the hashes of all runs of so many words, and the text of each."""
+    starts, ends = _words(texts)
+    firsts, words = texts.firsts(starts), texts.hashes(starts, ends, _CODES)
+    for size in range(1, ORDER + 1):
+        found, at = windows(words, firsts, size)
+        yield size, found.view(np.int64), np.searchsorted(firsts, at, side="right") - 1
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each sequence by class, summed within the task's batches."""
+    """Uses of each sequence by class, and the documents that have it."""
     for batch in batches:
-        apart = batch.column("apart").to_numpy(zero_copy_only=False)
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        kind = toxic + 2 * apart
-        at, grams, kinds, counts = 0, [], [], []
+        kind = batch.column("toxic").to_numpy(zero_copy_only=False) + 2 * batch.column("apart").to_numpy(zero_copy_only=False)
+        at = 0
         for chunk in chunks(batch.column("text")):
-            found, inside = sequences(chunk)
-            ours = np.repeat(kind[at : at + len(chunk)], np.diff(chunk.offsets))[: len(found)]
+            for size, found, owner in sequences(chunk):
+                order = np.lexsort((owner, kind[at + owner], found))
+                found, owner = found[order], owner[order]
+                kinds = kind[at + owner]
+                new = np.ones(len(found), bool)
+                new[1:] = (found[1:] != found[:-1]) | (kinds[1:] != kinds[:-1])
+                first = np.flatnonzero(new)
+                new[1:] |= owner[1:] != owner[:-1]
+                documents = np.add.reduceat(new.astype(np.int64), first) if len(first) else first
+                yield pa.record_batch({
+                    "sequence": found[first], "size": np.full(len(first), size, np.int32), "toxic": kinds[first] % 2 == 1, "apart": kinds[first] > 1,
+                    "n": np.diff(np.append(first, len(found))), "documents": documents})
             at += len(chunk)
-            for k in range(4):
-                gram, count = np.unique(found[inside & (ours == k)], return_counts=True)
-                grams.append(gram)
-                kinds.append(np.full(len(gram), k))
-                counts.append(count)
-        both = np.concatenate(grams).astype(np.int64) * 4 + np.concatenate(kinds) if grams else np.zeros(0, np.int64)
-        key, where = np.unique(both, return_inverse=True)
-        total = np.bincount(where, np.concatenate(counts) if counts else None, minlength=len(key)).astype(np.int64)
-        yield pa.record_batch({"gram": key // 4, "toxic": key % 2 == 1, "apart": key % 4 > 1, "n": total})
 
 
-def gram_evidence(counts: DataFrame) -> DataFrame:
-    """``gram, evidence``: log of its probability after its context in the toxic model over that in the ordinary one.
+def sequence_evidence(counts: DataFrame) -> DataFrame:
+    """``sequence, evidence``: log of its probability in the toxic model over that in the ordinary one.
 
-    ``counts`` has ``gram`` (four bytes as a number) and its counts ``ordinary`` and ``toxic``.
+    ``counts`` has ``sequence``, its ``size`` in words, its uses ``ordinary`` and ``toxic``, and the number of ``documents`` with it.
     """
-    split = counts.withColumns({"context": F.shiftright("gram", 8), "rest": F.col("gram").bitwiseAND(0xFFFFFF)})
-    spread = split.join(split.groupBy("rest").agg(F.count("*").alias("spread")), "rest")
-    context = spread.groupBy("context").agg(
-        F.sum("spread").alias("all_spread"),
-        *(F.sum(c).alias(f"n_{c}") for c in ("ordinary", "toxic")), *(F.count_if(F.col(c) > 0).alias(f"types_{c}") for c in ("ordinary", "toxic")),
-    )
-    shared = F.col("spread") / F.col("all_spread")
+    classes = ("ordinary", "toxic")
+    totals = counts.groupBy("size").agg(
+        F.sum("documents").alias("all_documents"), *(F.sum(c).alias(f"n_{c}") for c in classes), *(F.count_if(F.col(c) > 0).alias(f"types_{c}") for c in classes))
+    shared = F.col("documents") / F.col("all_documents")
 
     def probability(c: str) -> Column:
-        own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"types_{c}") * shared
-        return F.when(F.col(f"n_{c}") > 0, own / F.col(f"n_{c}")).otherwise(shared)
+        return (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"types_{c}") * shared) / F.col(f"n_{c}")
+
+    both = counts.where("documents > 0").join(F.broadcast(totals.where("n_ordinary > 0 and n_toxic > 0")), "size")
+    return both.select("sequence", F.log(probability("toxic") / probability("ordinary")).alias("evidence"))
+
 
-    return spread.join(context, "context").select("gram", F.log(probability("toxic") / probability("ordinary")).alias("evidence"), (F.col("ordinary") + F.col("toxic")).alias("n"))
+class Lookup:
+    """Evidence by sequence, in sorted arrays behind a bit table that turns most other sequences away."""
+
+    def __init__(self, table: pa.Table):
+        keys = table["sequence"].to_numpy()
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], table["evidence"].to_numpy()[order]
+        self.bits = min(26, max(16, len(keys).bit_length() + 4))
+        self.held = np.zeros(1 << self.bits, bool)
+        self.held[self._cell(keys)] = True
+
+    def _cell(self, found: np.ndarray) -> np.ndarray:
+        return found.view(np.uint64) >> np.uint64(64 - self.bits)
+
+    def sums(self, texts: pa.Array) -> np.ndarray:
+        out = []
+        for chunk in chunks(texts):
+            total = np.zeros(len(chunk))
+            for _, found, owner in sequences(chunk) if len(self.keys) else ():
+                maybe = np.flatnonzero(self.held[self._cell(found)])
+                place = np.minimum(np.searchsorted(self.keys, found[maybe]), len(self.keys) - 1)
+                total += np.bincount(owner[maybe], np.where(self.keys[place] == found[maybe], self.values[place], 0), len(chunk))
+            out.append(total)
+        return np.concatenate(out) if out else np.zeros(0)
+
+
+def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct sequences and how often it has them."""
+    for batch in batches:
+        keys, at = batch.column("_text_key").to_numpy(), 0
+        for chunk in chunks(batch.column("_text")):
+            for _, found, owner in sequences(chunk):
+                order = np.lexsort((found, owner))
+                found, owner = found[order], owner[order]
+                first = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1]))[: len(found)])
+                yield pa.record_batch({"_text_key": keys[at + owner[first]], "sequence": found[first], "n": np.diff(np.append(first, len(found)))})
+            at += len(chunk)
+
+
+def with_evidence(documents: DataFrame, table: DataFrame, text: str, into: str, max_broadcast: int = BROADCAST_SEQUENCES) -> DataFrame:
+    """Adds the column ``into``: logarithm of one plus the text's evidence per kilobyte, by the sequences in ``table``."""
+    per_kilobyte = lambda total: F.log1p(total * 1000 / F.greatest(F.coalesce(F.octet_length(F.col(text)), F.lit(0)), F.lit(1)))
+    if table.limit(max_broadcast + 1).count() <= max_broadcast:
+        lookup = Lookup(table.toArrow())
+
+        @F.arrow_udf("double")
+        def sums(texts: pa.Array) -> pa.Array:
+            return pa.array(lookup.sums(texts))
+
+        return documents.withColumn(into, per_kilobyte(sums(F.col(text))))
+    listed = documents.select(F.xxhash64(text).alias("_text_key"), F.col(text).alias("_text")).mapInArrow(_list, "_text_key long, sequence long, n long")
+    # Equal texts list the same sequences; each counts once.
+    told = listed.join(table, "sequence").groupBy("_text_key", "sequence").agg(F.max(F.col("n") * F.col("evidence")).alias("part"))
+    told = told.groupBy("_text_key").agg(F.sum("part").alias("_total"))
+    joined = documents.join(told, F.xxhash64(documents[text]) == told["_text_key"], "left")
+    return joined.withColumn(into, per_kilobyte(F.coalesce("_total", F.lit(0.0)))).drop("_text_key", "_total")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    table: np.ndarray
+    """``table`` has the ``evidence`` of each ``sequence`` that clearly speaks for toxic text."""
+
+    table: DataFrame
     slope: float
     intercept: float
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * evidence(texts, self.table) + self.intercept, -500, 500)))
-
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic regression on one input, by Newton steps with a slight pull to zero."""
@@ -132,57 +186,48 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_fit: int = FIT_DOC
     """Counts all labelled documents and fits the score.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows null in either are left
-    out. The logistic function is fitted to up to ``max_fit`` documents of a quarter told by a
-    hash of ``doc_id``, under models of the other three quarters, so that it sees
-    texts new to the models. Without labels of both classes every score is the
+    out. The logistic function and the least difference that counts are fitted to up
+    to ``max_fit`` documents of a quarter told by a hash of ``doc_id``, under models of
+    the other three quarters, so that they see texts new to the models. Without labels of both classes every score is the
     share of toxic labels, or 0 without any.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     known = known.withColumn("apart", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
     labelled = documents.select("doc_id", "text").join(broadcast_if_small(known, BROADCAST_LABELS), "doc_id")
-    counts = labelled.select("text", "toxic", "apart").mapInArrow(_count, "gram long, toxic boolean, apart boolean, n long")
-    counts = materialize(counts.groupBy("gram", "toxic", "apart").agg(F.sum("n").alias("n")), "sequence-counts")
+    counts = labelled.select("text", "toxic", "apart").mapInArrow(_count, "sequence long, size int, toxic boolean, apart boolean, n long, documents long")
+    total = lambda n, *conditions: F.sum(F.when(F.expr(" and ".join(conditions)), F.col(n)).otherwise(0))
+    counts = counts.groupBy("sequence", "size").agg(
+        total("n", "not toxic").alias("ordinary"), total("n", "toxic").alias("toxic"), F.sum("documents").alias("documents"),
+        total("n", "not toxic", "not apart").alias("fit_ordinary"), total("n", "toxic", "not apart").alias("fit_toxic"), total("documents", "not apart").alias("fit_documents"))
+    counts = materialize(counts, "sequence-counts")
 
     drawn = known.where("apart").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit)
-    measure = _evidence_of(_table(counts.where("not apart")))
-    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(measure("text").alias("x"), "toxic").toArrow()
-    x, y = sample["x"].to_numpy(), sample["toxic"].to_numpy().astype(float)
-    table = _table(counts)
+    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    part = sequence_evidence(counts.selectExpr("sequence", "size", "fit_ordinary as ordinary", "fit_toxic as toxic", "fit_documents as documents"))
+    part = materialize(part.where(F.col("evidence") > min(CLEAR)), "fit-evidence")
+    for k, clear in enumerate(CLEAR):
+        sample = with_evidence(sample, part.where(F.col("evidence") > clear), "text", f"x{k}")
+    sample = sample.drop("text").toArrow()
+    y = sample["toxic"].to_numpy().astype(float)
+    table = sequence_evidence(counts)
     if len(set(y)) < 2:
-        return ToxicityModel(table, 0.0, float(np.log((y.mean() + 1e-9) / (1 - y.mean() + 1e-9))) if len(y) else -500.0)
-    return ToxicityModel(table, *_logistic(x, y))
-
+        return ToxicityModel(table.where(F.col("evidence") > max(CLEAR)), 0.0, float(np.log((y.mean() + 1e-9) / (1 - y.mean() + 1e-9))) if len(y) else -500.0)
+    fits = []
+    for k, clear in enumerate(CLEAR):
+        x = sample[f"x{k}"].to_numpy()
+        slope, intercept = _logistic(x, y)
+        fits.append((float(np.logaddexp(0, (1 - 2 * y) * (slope * x + intercept)).mean()), clear, slope, intercept))
+    _, clear, slope, intercept = min(fits)
+    return ToxicityModel(materialize(table.where(F.col("evidence") > clear), "evidence"), slope, intercept)
 
-def _table(counts: DataFrame) -> np.ndarray:
-    """The evidence of each sequence that clearly speaks for toxic text, by cell."""
-    of = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0))
-    grams = gram_evidence(counts.groupBy("gram").agg(of(False).alias("ordinary"), of(True).alias("toxic")))
-    low = F.col("gram") * F.lit(0x9E3779B1) % F.lit(1 << 32)
-    cell = F.shiftright(low, 32 - CELL_BITS).alias("cell")
-    found = grams.groupBy(cell).agg(F.max_by("evidence", F.struct("n", "gram")).cast("float").alias("evidence")).where(F.col("evidence") > CLEAR).toArrow()
-    table = np.zeros(1 << CELL_BITS, np.float32)
-    table[found["cell"].to_numpy()] = found["evidence"].to_numpy()
-    return table
 
-
-def _evidence_of(table: np.ndarray):
-    @F.arrow_udf("double")
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.array(evidence(texts, table))
-
-    return measure
-
-
-def toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
+def toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity", max_broadcast: int = BROADCAST_SEQUENCES) -> DataFrame:
     """Adds the column ``into``: the score of each row's whole text from 0 to 1, higher for likelier toxic ones.
 
-    Works row by row, without a shuffle. Null and empty texts get the score of no
+    Works row by row, without a shuffle, unless the model has more than ``max_broadcast`` sequences: then
+    they are joined to those of the texts. Null and empty texts get the score of no
     evidence; equal texts get equal scores. Other columns pass through, and a
     column already named ``into`` is replaced.
     """
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts))
-
-    return documents.withColumn(into, score(F.col(text)))
+    found = with_evidence(documents, model.table, text, "_evidence", max_broadcast)
+    return found.withColumn(into, 1 / (1 + F.exp(-(model.slope * F.col("_evidence") + model.intercept)))).drop("_evidence")
