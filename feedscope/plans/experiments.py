@@ -87,6 +87,15 @@ def ctr_histogram(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
     return histogram(units.where(F.col("role").isNotNull()), "ctr", bins, ["experiment_id"], ["exp_group"])
 
 
+def smoothed_ctr_histogram(spark: SparkSession, base: str, alpha: float = 5.0, bins: int = 20) -> DataFrame:
+    """Bins of the smoothed CTR of the compared groups' users, under each ``prior``: the own group's and the shared one."""
+    units, exps = _units(spark, base, reuse=True)
+    compared = exps.select("experiment_id", F.explode(F.array_distinct(F.array("control_group", "treatment_group"))).alias("exp_group"))
+    smoothed = metrics.smoothed_ctr(units, alpha).join(F.broadcast(compared), ["experiment_id", "exp_group"], "left_semi").withColumnsRenamed({"smoothed_group": "group", "smoothed_shared": "shared"})
+    values = smoothed.unpivot(["experiment_id", "exp_group"], ["group", "shared"], "prior", "smoothed_ctr")
+    return histogram(values, "smoothed_ctr", bins, ["experiment_id", "prior"], ["exp_group"])
+
+
 def _ids(exps: DataFrame) -> DataFrame:
     return exps.select("experiment_id")
 
@@ -176,6 +185,17 @@ def bootstrap_difference(spark: SparkSession, base: str, seed: int = DEFAULT_SEE
     return resampling.bootstrap_difference(_replicates(units, exps, seed), exps)
 
 
+def bootstrap_ctr_histogram(spark: SparkSession, base: str, seed: int = DEFAULT_SEED, bins: int = 20) -> DataFrame:
+    """Bins of each group's replicate CTRs."""
+    replicates = materialize(poisson_bootstrap(spark, base, seed))
+    return histogram(replicates, "ctr", bins, ["experiment_id"], ["exp_group"])
+
+
+def bootstrap_difference_histogram(spark: SparkSession, base: str, seed: int = DEFAULT_SEED, bins: int = 20) -> DataFrame:
+    """Bins of the replicates' differences, treatment minus control."""
+    return histogram(materialize(bootstrap_difference(spark, base, seed)), "difference", bins, ["experiment_id"])
+
+
 def bootstrap_interval(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
     units, exps = _units(spark, base, "ab", reuse=True)
     res = resampling.bootstrap_interval(resampling.bootstrap_difference(_replicates(units, exps, seed), exps))
