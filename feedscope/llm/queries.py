@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import exact_dedup, licenses, near_dedup, packing, personal_data, quality, secret_scan, sentencepiece_lattice, tokens, toxicity
+from feedscope.functions.joins import broadcast_if_small
+from feedscope.llm import exact_dedup, fill_middle, fingerprints, licenses, near_dedup, packing, personal_data, quality, secret_scan, sentencepiece_lattice, tokens, toxicity, vector_codes
 from feedscope.session import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -103,3 +104,26 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of each document: ``doc_id, class_id, class_size, kept``."""
     return near_dedup.near_duplicates(_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text_key")
+
+
+def fingerprint_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how alike they are to those of an edited copy and of the next document."""
+    return fingerprints.edit_sensitivity(_table(spark, sf_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Codes of all valid embeddings with their squared errors, also summed over equal labels, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.vector_codes(_table(spark, sf_dir, "embeddings").select("vec_id", "label", "embedding"))
+    coded = materialize(coded, "codes")
+    totals = broadcast_if_small(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    return coded.join(totals, coded["label"].eqNullSafe(totals["of"])).select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill-in-the-middle forms of all documents, with digests of the output and of the text restored from it."""
+    made = fill_middle.fill_in_middle(_table(spark, sf_dir, "documents").select("doc_id", "text")).select("doc_id", "fim.*")
+    digest = lambda text: F.sha2(text, 256)
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(fill_middle.restore(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
