@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.joins import broadcast_if_small
+from feedscope.operators.ranking import exact_quantiles
+from feedscope.session import materialize
 
 
 def histogram(
@@ -69,3 +71,35 @@ def histogram(
         upper.alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
+
+
+def bins_that_follow_the_data(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Per group with non-NULL values: minimum ``lo``, maximum ``hi`` and the number ``bins`` of equally wide bins.
+
+    There are at least 1 + log2(n) bins (Sturges), and enough of them that none is wider than twice the
+    interquartile range over the cube root of n (Freedman-Diaconis), where that range is not 0.
+    """
+    q = exact_quantiles(df, by, value, {"q1": 0.25, "q3": 0.75})
+    iqr = F.col("q3") - F.col("q1")
+    # The number of binary digits of n - 1 is log2(n), rounded up, without rounding errors.
+    sturges = F.when(F.col("n") > 1, F.length(F.bin(F.col("n") - 1)) + 1).otherwise(1)
+    narrow = F.when(iqr > 0, F.ceil((F.col("hi") - F.col("lo")) * F.cbrt("n") / (2 * iqr)))
+    bins = F.when(F.col("hi") == F.col("lo"), 1).otherwise(F.greatest(sturges, narrow))
+    return q.select(*by, F.col("lo").cast("double").alias("lo"), F.col("hi").cast("double").alias("hi"), bins.cast("long").alias("bins"))
+
+
+def adaptive_histogram(df: DataFrame, value: str, edges_by: Sequence[str], count_by: Sequence[str] = ()) -> DataFrame:
+    """Bin counts with a bin width that follows the data; edges are shared within ``edges_by`` groups.
+
+    Bins are numbered and delimited as in ``histogram``, their number comes from ``bins_that_follow_the_data``.
+    Only bins that hold values give a row. ``df`` is read three times, so pass a stored table.
+    """
+    edges = broadcast_if_small(materialize(bins_that_follow_the_data(df, value, edges_by), "edges"))
+    v, lo, hi, bins = F.col(value).cast("double"), F.col("lo"), F.col("hi"), F.col("bins")
+    width = (hi - lo) / bins
+    place = F.when(hi == lo, 1).otherwise(F.least(F.floor((v - lo) / width) + 1, bins))
+    counted = df.where(F.col(value).isNotNull()).join(edges, list(edges_by)).groupBy(*edges_by, *count_by, "lo", "hi", "bins", place.alias("bin")).agg(F.count("*").alias("n"))
+    at = F.col("bin")
+    return counted.select(
+        *edges_by, *count_by, at.cast("int").alias("bin"), (lo + (at - 1) * width).alias("lower"), F.when(at == bins, hi).otherwise(lo + at * width).alias("upper"), "n"
+    )

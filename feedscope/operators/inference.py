@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.distributions import normal_two_sided_p, t_two_sided_p
-from feedscope.operators.ranking import DEFAULT_PIECES, midranks
+from feedscope.functions.joins import broadcast_if_small
+from feedscope.operators.ranking import midranks
+from feedscope.session import materialize
 
 MW_COLUMNS = ("n_control", "n_treatment", "u", "z", "p_value")
 
@@ -82,7 +84,7 @@ def mann_whitney(
     role: str = "role",
     first: str = "control",
     second: str = "treatment",
-    pieces: int = DEFAULT_PIECES,
+    pieces: int | None = None,
 ) -> DataFrame:
     """Two-sided rank-sum test with tie and continuity corrections, normal approximation.
 
@@ -124,3 +126,31 @@ def complete(results: DataFrame, keys: DataFrame, on: Sequence[str], zero_cols:
     for cname in zero_cols:
         j = j.withColumn(cname, F.coalesce(F.col(cname), F.lit(0)).cast("long"))
     return j
+
+
+def preperiod_ttest(users: DataFrame, by: Sequence[str] = ("experiment_id",)) -> DataFrame:
+    """Welch test of ``y`` after removing what ``x``, the user's behaviour before the experiment, explains of it.
+
+    ``users`` has ``by``, role, x and y, and should be stored, as it is read twice. ``theta`` is the slope of y on
+    x over both groups (0 if x does not vary); ``variance_left`` compares the squared standard error of the
+    difference with that of y itself. Groups with under two rows, or NULL values, give NULL but for their counts.
+    """
+    by = list(by)
+    slope = users.groupBy(*by).agg(F.try_divide(F.covar_samp("x", "y"), F.var_samp("x")).alias("slope"), F.avg("x").alias("mean_x"), F.count("y").alias("known"))
+    slope = slope.select(*by, F.when(F.col("known") > 0, F.coalesce("slope", F.lit(0.0))).alias("theta"), "mean_x")
+    # One row per comparison, as many as the caller's table of comparisons has.
+    adjusted = users.join(broadcast_if_small(materialize(slope, "slopes")), by).withColumn("adjusted", F.col("y") - F.col("theta") * (F.col("x") - F.col("mean_x")))
+
+    def side(role: str, tag: str):
+        at = lambda c: F.when(F.col("role") == role, F.col(c))
+        return [F.count(at("role")).alias(f"n{tag}"), F.avg(at("adjusted")).alias(f"m{tag}"), F.var_samp(at("adjusted")).alias(f"v{tag}"), F.var_samp(at("y")).alias(f"y{tag}")]
+
+    moments = materialize(adjusted.groupBy(*by, "theta").agg(*side("control", "1"), *side("treatment", "2")), "moments")
+    enough = (F.col("n1") >= 2) & (F.col("n2") >= 2)
+    error = lambda a, b: F.col(a) / F.col("n1") + F.col(b) / F.col("n2")
+    extra = moments.select(
+        *by, F.when(enough, F.col("theta")).alias("theta"), F.when(enough, F.col("m2") - F.col("m1")).alias("difference"),
+        F.when(enough, F.try_divide(error("v1", "v2"), error("y1", "y2"))).alias("variance_left"),
+    )
+    tested = welch_from_moments(moments, by).join(extra, by)
+    return tested.select(*by, "n_control", "n_treatment", "theta", "difference", "variance_left", "statistic", "df", "p_value")

@@ -9,13 +9,13 @@ before the shuffle join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.columns import count_action, hash_bucket, safe_ratio
-from feedscope.functions.joins import broadcast_if_small
+from feedscope.functions.joins import MAX_LOOKUP_ROWS, broadcast_if_small
 
 # Largest experiment-days table (in rows, about 30 bytes each) broadcast into the
 # pre-aggregated feed; beyond it the join shuffles on (group, date).
@@ -43,17 +43,17 @@ def experiment_days(experiments: DataFrame) -> DataFrame:
     ).dropDuplicates(["experiment_id", "exp_group", "date"])
 
 
-def user_ctr(feed: DataFrame, experiments: DataFrame, with_role: bool = False) -> DataFrame:
-    """Likes, views and CTR per (experiment, group, user) over each experiment's inclusive dates.
+def experiment_activity(feed: DataFrame, experiments: DataFrame, labels: Mapping[str, Column] | None = None) -> DataFrame:
+    """Likes and views per (experiment, group, role, user) and ``labels`` of the feed rows, over each experiment's inclusive dates.
 
-    Users with rows but no views keep a row with NULL ctr. When the
-    experiment-days table is small enough to broadcast, feed rows meet it
+    When the experiment-days table is small enough to broadcast, feed rows meet it
     map-side and are aggregated once; otherwise the feed is first reduced per
     (group, date, user), so the shuffle join on (group, date) sees a few rows
     per user instead of raw rows.
     """
+    labels = labels or {}
     bounds = experiments.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
-    rows = feed.select("exp_group", F.to_date("event_time").alias("date"), "user_id", "action", "event_time")
+    rows = feed.select("exp_group", F.to_date("event_time").alias("date"), "user_id", "action", "event_time", *(c.alias(n) for n, c in labels.items()))
     if bounds is not None and bounds["lo"] is not None:
         d = F.to_date("event_time")
         rows = rows.where((d >= F.lit(bounds["lo"])) & (d <= F.lit(bounds["hi"])))
@@ -62,15 +62,21 @@ def user_ctr(feed: DataFrame, experiments: DataFrame, with_role: bool = False) -
     likes, views = count_action("action", "like"), count_action("action", "view")
     if small:
         joined = rows.join(F.broadcast(days), ["exp_group", "date"], "inner")
-        sums = [likes.cast("long").alias("likes"), views.cast("long").alias("views")]
     else:
-        per_day = rows.groupBy("exp_group", "date", "user_id").agg(likes.alias("likes"), views.alias("views"))
+        per_day = rows.groupBy("exp_group", "date", "user_id", *labels).agg(likes.alias("likes"), views.alias("views"))
         joined = per_day.join(days, ["exp_group", "date"], "inner")
-        sums = [F.sum("likes").cast("long").alias("likes"), F.sum("views").cast("long").alias("views")]
-    keys = ["experiment_id", "exp_group", "user_id"]
-    agg = joined.groupBy(*keys).agg(*sums, *([F.first("role").alias("role")] if with_role else []))
-    cols = [*keys, "likes", "views", safe_ratio("likes", "views").alias("ctr")]
-    return agg.select(*cols, *(["role"] if with_role else []))
+        likes, views = F.sum("likes"), F.sum("views")
+    keys = ["experiment_id", "exp_group", "user_id", *labels]
+    return joined.groupBy(*keys).agg(likes.cast("long").alias("likes"), views.cast("long").alias("views"), F.first("role").alias("role"))
+
+
+def user_ctr(feed: DataFrame, experiments: DataFrame, with_role: bool = False) -> DataFrame:
+    """Likes, views and CTR per (experiment, group, user) over each experiment's inclusive dates.
+
+    Users with rows but no views keep a row with NULL ctr.
+    """
+    cols = ["experiment_id", "exp_group", "user_id", "likes", "views", safe_ratio("likes", "views").alias("ctr")]
+    return experiment_activity(feed, experiments).select(*cols, *(["role"] if with_role else []))
 
 
 def add_role(units: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -100,42 +106,42 @@ def global_ctr(units: DataFrame, by: Sequence[str] = ("experiment_id", "exp_grou
     return agg.select(*by, "users", "likes", "views", safe_ratio("likes", "views").alias("ctr"))
 
 
-def smoothed_ctr(units: DataFrame, alpha: float = 5.0) -> DataFrame:
-    """(likes + alpha g) / (views + alpha) under the own-group prior and the shared prior."""
+def _lookup(table: DataFrame, experiments: DataFrame | None) -> DataFrame:
+    """``table`` for a map-side join: it has a few rows for each experiment, so their number bounds it."""
+    if experiments is None:
+        return broadcast_if_small(table)
+    few = experiments.limit(MAX_LOOKUP_ROWS // 2 + 1).count() <= MAX_LOOKUP_ROWS // 2
+    return F.broadcast(table) if few else table
+
+
+def _user_columns(units: DataFrame) -> list[str]:
+    return ["experiment_id", "exp_group", "user_id", "likes", "views", *(["role"] if "role" in units.columns else [])]
+
+
+def smoothed_ctr(units: DataFrame, alpha: float = 5.0, experiments: DataFrame | None = None) -> DataFrame:
+    """(likes + alpha g) / (views + alpha) under the own-group prior and the shared prior; a role column stays."""
     own = global_ctr(units).select("experiment_id", "exp_group", F.col("ctr").alias("_g_own"))
     shared = global_ctr(units, ("experiment_id",)).select("experiment_id", F.col("ctr").alias("_g_all"))
     # One row per experiment and group: joined map-side, so user rows are not shuffled on a few hot keys.
-    j = units.join(broadcast_if_small(own), ["experiment_id", "exp_group"], "left").join(broadcast_if_small(shared), "experiment_id", "left")
+    j = units.join(_lookup(own, experiments), ["experiment_id", "exp_group"], "left").join(_lookup(shared, experiments), "experiment_id", "left")
 
     def smooth(prior: str):
         return safe_ratio(F.col("likes") + F.lit(alpha) * F.col(prior), F.col("views") + F.lit(alpha))
 
-    return j.select(
-        "experiment_id",
-        "exp_group",
-        "user_id",
-        "likes",
-        "views",
-        smooth("_g_own").alias("smoothed_group"),
-        smooth("_g_all").alias("smoothed_shared"),
-    )
+    return j.select(*_user_columns(units), smooth("_g_own").alias("smoothed_group"), smooth("_g_all").alias("smoothed_shared"))
 
 
-def linearized_metric(units: DataFrame, experiments: DataFrame) -> DataFrame:
-    """likes - k views, with k the control group's pooled CTR, for both groups."""
+def control_ctr(units: DataFrame, experiments: DataFrame) -> DataFrame:
+    """The control group's pooled CTR ``k`` of each experiment, ready for a map-side join."""
     e = experiments.select("experiment_id", F.col("control_group").alias("exp_group"))
-    k = global_ctr(units).join(e, ["experiment_id", "exp_group"], "inner").select(
-        "experiment_id", F.col("ctr").alias("_k")
-    )
-    j = units.join(broadcast_if_small(k), "experiment_id", "left")
-    return j.select(
-        "experiment_id",
-        "exp_group",
-        "user_id",
-        "likes",
-        "views",
-        (F.col("likes") - F.col("_k") * F.col("views")).alias("linearized_likes"),
-    )
+    k = global_ctr(units).join(e, ["experiment_id", "exp_group"], "inner").select("experiment_id", F.col("ctr").alias("k"))
+    return _lookup(k, experiments)
+
+
+def linearized_metric(units: DataFrame, experiments: DataFrame) -> DataFrame:
+    """likes - k views, with k the control group's pooled CTR, for both groups; a role column stays."""
+    j = units.join(control_ctr(units, experiments), "experiment_id", "left")
+    return j.select(*_user_columns(units), (F.col("likes") - F.col("k") * F.col("views")).alias("linearized_likes"))
 
 
 def user_hash_buckets(feed: DataFrame, n: int = 50) -> DataFrame:

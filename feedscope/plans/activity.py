@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from feedscope.operators import activity, audience, slices
+from feedscope.session import fresh_dir
 from feedscope.sources.tables import read_feed, read_messages
 
 DEFAULT_DAY = _dt.date(2023, 1, 31)
@@ -91,3 +92,19 @@ def late_arrivals_by_day(spark: SparkSession, base: str, run_hour: int = 11) ->
 def weekly_audience(spark: SparkSession, base: str) -> DataFrame:
     """Active, new, retained, returned and gone users per week."""
     return audience.weekly_audience(read_feed(spark, base), read_messages(spark, base))
+
+
+def audience_reach(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Distinct active users of the last day, week and 30 days, per date and app.
+
+    The daily users are stored as bitmaps in the folder ``table`` (a new one by default), from which
+    ``audience.reach_between`` counts any other range of dates.
+    """
+    table = table or fresh_dir(spark, "daily-users")
+    audience.daily_user_bitmaps(*_logs(spark, base)).write.mode("overwrite").partitionBy("date").parquet(table)
+    return audience.reach_by_date(spark.read.schema("app string, bucket long, users binary, date date").parquet(table))
+
+
+def retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each day's newcomers still active each number of days later."""
+    return audience.retention_cohorts(*_logs(spark, base))

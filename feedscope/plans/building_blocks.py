@@ -28,7 +28,7 @@ from feedscope.functions.joins import broadcast_if_small
 from feedscope.operators import activity, metrics
 from feedscope.operators.kpis import kpis_by_date
 from feedscope.session import fresh_dir, shuffle_partitions
-from feedscope.sources import sinks
+from feedscope.sources import named_tables
 from feedscope.sources.sql import run_sql
 from feedscope.sources.tables import read_experiments, read_feed, read_messages
 
@@ -63,11 +63,19 @@ def _activity(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def append_table(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Appends all per-user daily feed activity to a table and returns the table."""
-    target = target or fresh_dir(spark, "appended")
-    sinks.append_rows(_activity(spark, base), target, "event_date")
-    return spark.read.parquet(target).select("event_date", "user_id", "likes", "views")
+def append_table(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Appends all per-user daily feed activity to a table of the catalog and returns the table.
+
+    The table is created if absent; without a name a new one is made in the shared folder.
+    """
+    rows = _activity(spark, base)
+    location = None
+    if table is None:
+        location = fresh_dir(spark, "appended")
+        table = location.rpartition("/")[2].replace("-", "_")
+    named_tables.create_table(spark, table, rows.schema, location=location)
+    named_tables.append(rows, table)
+    return spark.table(table).select(*rows.columns)
 
 
 def project(spark: SparkSession, base: str) -> DataFrame:
@@ -127,8 +135,9 @@ def join_full_activity(spark: SparkSession, base: str, day: _dt.date = DEFAULT_D
 
 
 def join_inner_activity(spark: SparkSession, base: str, day: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Users of one day with both feed rows and sent messages, labelled from that day's rows."""
+    """Users of one day with both feed rows and sent messages, labelled from that day's rows; those without an OS give none."""
     groups = activity.feed_activity_labelled(read_feed(spark, base), day, NOTEBOOK_ADULT_FROM, NOTEBOOK_OLD_FROM)
+    groups = groups.where("os is not null")
     senders = activity.message_activity(read_messages(spark, base), day, how="left")
     return groups.join(senders, "user_id", "inner")
 

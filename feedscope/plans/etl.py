@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from feedscope.functions.columns import age_band, gender_label
 from feedscope.operators import activity, slices
 from feedscope.session import fresh_dir, materialize
-from feedscope.sources import sinks
+from feedscope.sources import named_tables, sinks
 from feedscope.sources.tables import (
     FEED_SCHEMA,
     MESSAGE_SCHEMA,
@@ -85,6 +85,49 @@ def daily_slices_etl(spark: SparkSession, base: str, day: _dt.date = DEFAULT_DAY
     return _slice_rows(spark, target, [day])
 
 
+# ----------------------------------------------------------------- named table
+
+
+def logged_dates(feed: DataFrame, messages: DataFrame) -> tuple[_dt.date, _dt.date] | None:
+    """The earliest and the latest event date in either log; None if both are empty."""
+    times = feed.select("event_time").union(messages.select("event_time"))
+    first, last = times.agg(F.to_date(F.min("event_time")), F.to_date(F.max("event_time"))).first()
+    return None if first is None else (first, last)
+
+
+def load_named_slices(
+    spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, start: _dt.date, end: _dt.date
+) -> None:
+    """Loads the slices of ``start`` to ``end`` into the catalog table ``table``, created if absent.
+
+    All dates are computed in one job. Each of them is replaced, also by nothing where it has no activity
+    (any more); the table's other dates stay as they are.
+    """
+    require_columns(feed, FEED_SCHEMA, "feed log")
+    require_columns(messages, MESSAGE_SCHEMA, "message log")
+    named_tables.create_table(spark, table, SLICE_SCHEMA)
+    rows = materialize(slices.daily_slices(feed, messages, start, end), "named-slices")
+    named_tables.replace_dates(rows, table, sinks.date_range(start, end))
+
+
+def slice_named_table(
+    spark: SparkSession, base: str, table: str = "daily_slices", start: _dt.date | None = None, end: _dt.date | None = None
+) -> DataFrame:
+    """Keeps the slices in a table that analysts query by name; returns the loaded dates' rows from it.
+
+    By default all dates from the earliest to the latest event in either log are loaded.
+    """
+    feed, messages = read_feed(spark, base), read_messages(spark, base)
+    span = (start, end) if start and end else logged_dates(feed, messages)
+    if span is None:
+        named_tables.create_table(spark, table, SLICE_SCHEMA)
+        return spark.table(table).where("false").select(*SLICE_SCHEMA.fieldNames())
+    first, last = start or span[0], end or span[1]
+    load_named_slices(spark, feed, messages, table, first, last)
+    loaded = spark.table(table).where(F.col("event_date").between(F.lit(first), F.lit(last)))
+    return loaded.select(*SLICE_SCHEMA.fieldNames())
+
+
 # -------------------------------------------------------------------- backfill
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.operators import inference, metrics, resampling
-from feedscope.operators.histograms import histogram
+from feedscope.functions.columns import safe_ratio
+from feedscope.operators import inference, metrics, resampling, segments
+from feedscope.operators.histograms import adaptive_histogram, histogram
 from feedscope.operators.ranking import midranks
 from feedscope.session import fresh_dir, materialize
 from feedscope.sources.tables import read_experiments, read_feed
@@ -54,13 +55,13 @@ def global_ctr(spark: SparkSession, base: str) -> DataFrame:
 
 
 def smoothed_ctr(spark: SparkSession, base: str, alpha: float = 5.0) -> DataFrame:
-    units, _ = _units(spark, base, reuse=True)
-    return metrics.smoothed_ctr(units, alpha)
+    units, exps = _units(spark, base, reuse=True)
+    return metrics.smoothed_ctr(units, alpha, exps).drop("role")
 
 
 def linearized_metric(spark: SparkSession, base: str) -> DataFrame:
     units, exps = _units(spark, base, reuse=True)
-    return metrics.linearized_metric(units, exps)
+    return metrics.linearized_metric(units, exps).drop("role")
 
 
 def user_hash_buckets(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
@@ -87,13 +88,11 @@ def ctr_histogram(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
     return histogram(units.where(F.col("role").isNotNull()), "ctr", bins, ["experiment_id"], ["exp_group"])
 
 
-def smoothed_ctr_histogram(spark: SparkSession, base: str, alpha: float = 5.0, bins: int = 20) -> DataFrame:
-    """Bins of the smoothed CTR of the compared groups' users, under each ``prior``: the own group's and the shared one."""
+def smoothed_ctr_histogram(spark: SparkSession, base: str, alpha: float = 5.0) -> DataFrame:
+    """Bins of users' CTR smoothed toward their own group, with edges shared by both groups and a width that follows the data."""
     units, exps = _units(spark, base, reuse=True)
-    compared = exps.select("experiment_id", F.explode(F.array_distinct(F.array("control_group", "treatment_group"))).alias("exp_group"))
-    smoothed = metrics.smoothed_ctr(units, alpha).join(F.broadcast(compared), ["experiment_id", "exp_group"], "left_semi").withColumnsRenamed({"smoothed_group": "group", "smoothed_shared": "shared"})
-    values = smoothed.unpivot(["experiment_id", "exp_group"], ["group", "shared"], "prior", "smoothed_ctr")
-    return histogram(values, "smoothed_ctr", bins, ["experiment_id", "prior"], ["exp_group"])
+    smoothed = metrics.smoothed_ctr(units, alpha, exps).select("experiment_id", "exp_group", "smoothed_group")
+    return adaptive_histogram(materialize(smoothed), "smoothed_group", ["experiment_id"], ["exp_group"])
 
 
 def _ids(exps: DataFrame) -> DataFrame:
@@ -113,10 +112,7 @@ def mann_whitney(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _smoothed_test(units: DataFrame, exps: DataFrame, column: str) -> DataFrame:
-    sm = metrics.smoothed_ctr(units).join(
-        units.select("experiment_id", "exp_group", "user_id", "role"), ["experiment_id", "exp_group", "user_id"]
-    )
-    res = inference.welch_ttest(sm, column, ["experiment_id"])
+    res = inference.welch_ttest(metrics.smoothed_ctr(units, experiments=exps), column, ["experiment_id"])
     return inference.complete(res, _ids(exps), ["experiment_id"])
 
 
@@ -133,9 +129,7 @@ def smoothed_ttest_group_prior(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _linearized_rows(units: DataFrame, exps: DataFrame) -> DataFrame:
-    lin = metrics.linearized_metric(units, exps).join(
-        units.select("experiment_id", "exp_group", "user_id", "role"), ["experiment_id", "exp_group", "user_id"]
-    )
+    lin = metrics.linearized_metric(units, exps)
     raw = inference.welch_ttest(units, "ctr", ["experiment_id"], keep_means=True).withColumn("metric", F.lit("ctr"))
     linear = inference.welch_ttest(lin, "linearized_likes", ["experiment_id"], keep_means=True).withColumn(
         "metric", F.lit("linearized_likes")
@@ -152,6 +146,25 @@ def linearized_ttest(spark: SparkSession, base: str) -> DataFrame:
     return _linearized_rows(units, exps)
 
 
+def preperiod_ttest(spark: SparkSession, base: str) -> DataFrame:
+    """Welch test of linearized likes, adjusted for the same users' linearized likes in the equally many dates before the experiment."""
+    units, exps = _units(spark, base, reuse=True)
+    days = F.date_diff("end_date", "start_date") + 1
+    earlier = exps.withColumns({"start_date": F.date_sub("start_date", days), "end_date": F.date_sub("start_date", 1)})
+    before = metrics.experiment_activity(read_feed(spark, base), earlier).select("experiment_id", "exp_group", "user_id", F.col("likes").alias("likes_before"), F.col("views").alias("views_before"))
+    users = units.join(before, ["experiment_id", "exp_group", "user_id"], "left").join(metrics.control_ctr(units, exps), "experiment_id", "left")
+    x = F.coalesce(F.col("likes_before") - F.col("k") * F.col("views_before"), F.lit(0.0))
+    users = users.select("experiment_id", "role", x.alias("x"), (F.col("likes") - F.col("k") * F.col("views")).alias("y"))
+    tested = inference.preperiod_ttest(materialize(users, "preperiod"))
+    return inference.complete(tested, _ids(exps), ["experiment_id"])
+
+
+def ab_segment_effects(spark: SparkSession, base: str) -> DataFrame:
+    """Each treatment experiment's effect on CTR by gender, age band, OS and activity level."""
+    feed, exps = _inputs(spark, base)
+    return segments.segment_effects(segments.user_segments(feed, exps.where("kind = 'ab'")))
+
+
 def _buckets_with_role(units: DataFrame, exps: DataFrame) -> DataFrame:
     b = metrics.bucket_transform(units, exps)
     return metrics.add_role(b, exps)
@@ -196,6 +209,13 @@ def bootstrap_difference_histogram(spark: SparkSession, base: str, seed: int = D
     return histogram(materialize(bootstrap_difference(spark, base, seed)), "difference", bins, ["experiment_id"])
 
 
+def bootstrap_histogram(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Bins of both groups' replicate CTRs and of their difference, each series with edges and a width of its own."""
+    drawn = bootstrap_difference(spark, base, seed).withColumnsRenamed({"control_ctr": "control", "treatment_ctr": "treatment"})
+    series = drawn.unpivot(["experiment_id"], ["control", "treatment", "difference"], "series", "value")
+    return adaptive_histogram(materialize(series), "value", ["experiment_id", "series"])
+
+
 def bootstrap_interval(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
     units, exps = _units(spark, base, "ab", reuse=True)
     res = resampling.bootstrap_interval(resampling.bootstrap_difference(_replicates(units, exps, seed), exps))
@@ -257,65 +277,42 @@ AB_METHODS = (
 )
 
 
-def _method_rows(df: DataFrame, method: str, statistic: str) -> DataFrame:
-    return df.select(
+def compared_values(units: DataFrame, exps: DataFrame) -> DataFrame:
+    """(experiment_id, method, role, value): what each Welch comparison of users or buckets tests, in one pass over the users."""
+    per_user = metrics.smoothed_ctr(units, experiments=exps)
+    users = per_user.join(metrics.control_ctr(units, exps), "experiment_id", "left").select(
         "experiment_id",
-        F.lit(method).alias("method"),
-        "n_control",
-        "n_treatment",
-        F.col(statistic).cast("double").alias("statistic"),
-        F.col("p_value").cast("double").alias("p_value"),
-        F.lit(None).cast("double").alias("lower"),
-        F.lit(None).cast("double").alias("upper"),
+        "role",
+        safe_ratio("likes", "views").alias("welch_ctr"),
+        F.col("smoothed_shared").alias("welch_smoothed_shared"),
+        F.col("smoothed_group").alias("welch_smoothed_group"),
+        (F.col("likes") - F.col("k") * F.col("views")).alias("welch_linearized"),
     )
+    methods = [c for c in users.columns if c.startswith("welch")]
+    buckets = _buckets_with_role(units, exps).select("experiment_id", "role", F.lit("welch_bucket").alias("method"), F.col("bucket_ctr").alias("value"))
+    return users.unpivot(["experiment_id", "role"], methods, "method", "value").unionByName(buckets)
 
 
 def ab_summary(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every comparison method on each treatment experiment, one row per method.
 
-    The unit table is written once to the shared folder and reused by all
-    methods, which also bounds the work redone after a lost executor.
+    The unit table is written once to the shared folder. All Welch tests are one aggregate over it, both rank tests another.
     """
     units, exps = _units(spark, base, "ab", reuse=True)
-    ids = _ids(exps)
-    welch = inference.welch_ttest(units, "ctr", ["experiment_id"])
-    mw = inference.mann_whitney(units, "ctr", ["experiment_id"])
-    sm = metrics.smoothed_ctr(units).join(
-        units.select("experiment_id", "exp_group", "user_id", "role"), ["experiment_id", "exp_group", "user_id"]
-    )
-    sm_shared = inference.welch_ttest(sm, "smoothed_shared", ["experiment_id"])
-    sm_group = inference.welch_ttest(sm, "smoothed_group", ["experiment_id"])
-    lin = metrics.linearized_metric(units, exps).join(
-        units.select("experiment_id", "exp_group", "user_id", "role"), ["experiment_id", "exp_group", "user_id"]
-    )
-    lin_t = inference.welch_ttest(lin, "linearized_likes", ["experiment_id"])
-    buckets = _buckets_with_role(units, exps)
-    b_welch = inference.welch_ttest(buckets, "bucket_ctr", ["experiment_id"])
-    b_mw = inference.mann_whitney(buckets, "bucket_ctr", ["experiment_id"])
+    keys = ["experiment_id", "method"]
+    values = compared_values(units, exps)
+    ranked = values.where(F.col("method").isin("welch_ctr", "welch_bucket")).withColumn("method", F.replace("method", F.lit("welch"), F.lit("mann_whitney")))
+    none = F.lit(None).cast("double")
+    tests = inference.welch_ttest(values, "value", keys).select(*keys, "n_control", "n_treatment", "statistic", "p_value", none.alias("lower"), none.alias("upper"))
+    ranks = inference.mann_whitney(ranked, "value", keys).select(*keys, "n_control", "n_treatment", F.col("u").alias("statistic"), "p_value", none.alias("lower"), none.alias("upper"))
     interval = resampling.bootstrap_interval(resampling.bootstrap_difference(_replicates(units, exps, seed), exps))
     boot = interval.select(
-        "experiment_id",
-        F.lit("bootstrap_interval").alias("method"),
-        F.col("replicates").alias("n_control"),
-        F.col("replicates").alias("n_treatment"),
-        F.col("mean_difference").alias("statistic"),
-        F.lit(None).cast("double").alias("p_value"),
-        "lower",
-        "upper",
-    )
-    rows = (
-        _method_rows(welch, "welch_ctr", "statistic")
-        .unionByName(_method_rows(mw, "mann_whitney_ctr", "u"))
-        .unionByName(_method_rows(sm_shared, "welch_smoothed_shared", "statistic"))
-        .unionByName(_method_rows(sm_group, "welch_smoothed_group", "statistic"))
-        .unionByName(_method_rows(lin_t, "welch_linearized", "statistic"))
-        .unionByName(_method_rows(b_welch, "welch_bucket", "statistic"))
-        .unionByName(_method_rows(b_mw, "mann_whitney_bucket", "u"))
-        .unionByName(boot)
+        "experiment_id", F.lit("bootstrap_interval").alias("method"), F.col("replicates").alias("n_control"), F.col("replicates").alias("n_treatment"),
+        F.col("mean_difference").alias("statistic"), none.alias("p_value"), "lower", "upper",
     )
-    keys = ids.select("experiment_id", F.explode(F.array(*[F.lit(m) for m in AB_METHODS])).alias("method"))
-    return inference.complete(rows, keys, ["experiment_id", "method"]).select(
-        "experiment_id", "method", "n_control", "n_treatment", "statistic", "p_value", "lower", "upper"
+    expected = _ids(exps).select("experiment_id", F.explode(F.array(*[F.lit(m) for m in AB_METHODS])).alias("method"))
+    return inference.complete(tests.unionByName(ranks).unionByName(boot), expected, keys).select(
+        *keys, "n_control", "n_treatment", "statistic", "p_value", "lower", "upper"
     )
 
 

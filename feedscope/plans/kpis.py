@@ -11,9 +11,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.operators import kpis
+from feedscope.operators import drivers, kpis
 from feedscope.session import materialize
-from feedscope.sources.tables import read_feed
+from feedscope.sources.tables import read_feed, read_messages
 
 DEFAULT_AS_OF = _dt.date(2023, 2, 1)
 # Relative standard deviation of the approximate distinct counts; 1% keeps estimates
@@ -113,3 +113,8 @@ def messenger_kpi_report(spark: SparkSession, base: str, as_of: _dt.date | None
     daily = materialize(kpis.message_kpis_by_date(read_messages(spark, base)), "daily-kpis")
     text = kpis.message_report_text(daily)
     return text if as_of is None else text.where(F.col("report_date") == F.lit(as_of - _dt.timedelta(days=1)))
+
+
+def kpi_change_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """How much each gender label, age band and OS contributed to the change of five metrics since yesterday and last week."""
+    return drivers.kpi_change_drivers(read_feed(spark, base), read_messages(spark, base))

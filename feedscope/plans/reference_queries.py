@@ -405,8 +405,8 @@ LEFT JOIN long d ON d.metric = l.metric AND d.date = l.date - 1
 LEFT JOIN long w ON w.metric = l.metric AND w.date = l.date - 7"""
 
 ALIASES = {
-    "create_table": "daily_slices_etl",
-    "daily_load": "daily_slices_etl",
+    "create_table": "daily_slices_backfill",
+    "daily_load": "daily_slices_backfill",
     "derived_column": "daily_kpis",
     "fill_null": "message_activity",
     "derived_table": "bucket_transform",

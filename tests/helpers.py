@@ -53,3 +53,12 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, tol: float = 1e-
                 assert abs(x - y) <= tol * max(1.0, abs(y)), (c, a, b)
             else:
                 assert x == y, (c, a, b)
+
+
+def expected_profiles(base: str) -> pd.DataFrame:
+    """Every distinct (user, age band, gender label, OS), worked out in pandas."""
+    feed, sent = (pd.read_parquet(f"{base}/{t}_actions.parquet", columns=["user_id", "age", "gender", "os"]) for t in ("feed", "message"))
+    rows = pd.concat([feed, sent[~sent.user_id.isin(feed.user_id)]])
+    rows["age"] = [("old" if a >= 60 else "adult") if a >= 20 else "young" for a in rows.age.fillna(0)]
+    rows["gender"] = ["female" if g == 0 else "male" for g in rows.gender.fillna(1)]
+    return rows.drop_duplicates()[["user_id", "age", "gender", "os"]]

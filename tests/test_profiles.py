@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedscope.operators.activity import user_profiles
 from feedscope.plans import activity, etl, experiments, kpis
+from tests.helpers import expected_profiles
 from tests.test_jobs import DAY, slice_logs
 
 METRICS = ["views", "likes", "messages_received", "messages_sent", "users_received", "users_sent"]
@@ -21,14 +22,6 @@ def base(request, data_dir):
     return path if os.path.isdir(path) else pytest.skip(f"no {request.param} tables")
 
 
-def expected_profiles(base):
-    feed, sent = (pd.read_parquet(f"{base}/{t}_actions.parquet", columns=["user_id", "age", "gender", "os"]) for t in ("feed", "message"))
-    rows = pd.concat([feed, sent[~sent.user_id.isin(feed.user_id)]])
-    rows["age"] = [("old" if a >= 60 else "adult") if a >= 20 else "young" for a in rows.age.fillna(0)]
-    rows["gender"] = ["female" if g == 0 else "male" for g in rows.gender.fillna(1)]
-    return rows.drop_duplicates()[["user_id", "age", "gender", "os"]]
-
-
 def as_set(df):
     rows = [tuple(None if pd.isna(v) else v for v in r) for r in df.itertuples(index=False)]
     assert len(rows) == len(set(rows))
