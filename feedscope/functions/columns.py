@@ -28,6 +28,14 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def unused_name(name: str, *tables) -> str:
+    """``name``, with underscores added until no column of the tables has it (whatever the case)."""
+    taken = {c.lower() for t in tables for c in t.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def age_band(age: str | Column, adult_from: int = ETL_ADULT_FROM, old_from: int = ETL_OLD_FROM) -> Column:
     """'old' from ``old_from``, 'adult' from ``adult_from``, otherwise 'young' (NULL included)."""
     a = col_of(age)
