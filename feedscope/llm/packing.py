@@ -6,8 +6,9 @@ no larger, so each piece goes to its nearest gap and equal sizes are settled by
 rank. Every task sweeps its own range until nothing more fits. Pieces and gaps
 left over there meet across ranges by their rank in one global sweep: a gap takes
 the piece on top of what lower ranges left. Gaps are then updated. When a round
-places little, the largest waiting pieces open new sequences. Once pieces and gaps
-are few enough for one task's share, that task runs the remaining rounds.
+places little, the largest waiting pieces open new sequences. Once all that is left is
+one task's share, that task runs the remaining rounds by the same rules, so nothing but
+the number of jobs hangs on where they run.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from feedscope.session import materialize
 
 # Pieces and gaps that one task sweeps.
 TASK_ROWS = 200_000
-# Pieces and gaps left at which one task ends the packing.
-LAST_ROWS = 50_000
+# A round that places under this share of the waiting pieces is followed by new sequences.
+FEW = 1 / 20
+# Pieces of one length are drawn by their ids, modulo this prime.
+DRAWS = 1_048_573
 STATE = "piece long, gap long, length long, free long, part int, rank long"
 
 
@@ -80,6 +83,22 @@ def _fill_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
+def openers(by_length: dict[int, int], capacity: int) -> dict[int, int]:
+    """As many new sequences as the waiting pieces fill, opened by the largest: for each length the draws that open one."""
+    wanted, limits = -(-sum(length * n for length, n in by_length.items()) // capacity), {}
+    for length in sorted(by_length, reverse=True):
+        limits[length] = int(np.ceil(min(wanted / by_length[length], 1.0) * DRAWS))
+        wanted -= by_length[length]
+        if wanted <= 0:
+            break
+    return limits
+
+
+def _draw(piece):
+    """A number below ``DRAWS`` for each piece id, of a column or an array; those of consecutive ids spread evenly."""
+    return piece % DRAWS * 648_055 % DRAWS
+
+
 def _fill_rest(capacity: int):
     """Rounds over all that is left, in one task, until every piece is placed."""
 
@@ -90,9 +109,15 @@ def _fill_rest(capacity: int):
         while (~is_gap).any():
             placed, (ids, sizes, is_gap) = fill(ids, sizes, is_gap)
             waiting = np.flatnonzero(~is_gap)
-            opens = waiting[len(waiting) - -(-int(sizes[waiting].sum()) // capacity) :]
-            placed.append(np.stack([ids[opens], ids[opens], sizes[opens], np.full(len(opens), capacity)]))
-            is_gap[opens], sizes[opens] = True, capacity - sizes[opens]
+            if len(waiting) and sum(p.shape[1] for p in placed) < FEW * len(waiting):
+                lengths, n = np.unique(sizes[waiting], return_counts=True)
+                limits = openers(dict(zip(lengths.tolist(), n.tolist())), capacity)
+                limit = np.array([limits.get(length, 0) for length in lengths.tolist()])[np.searchsorted(lengths, sizes[waiting])]
+                opens = _draw(ids[waiting]) < limit
+                opens[np.lexsort((ids[waiting], sizes[waiting]))[-1]] = True
+                opens = waiting[opens]
+                placed.append(np.stack([ids[opens], ids[opens], sizes[opens], np.full(len(opens), capacity)]))
+                is_gap[opens], sizes[opens] = True, capacity - sizes[opens]
             for piece, gap, length, free in placed:
                 yield pd.DataFrame({"piece": piece, "gap": gap, "length": length, "free": free, "part": 0, "rank": 0})
 
@@ -122,11 +147,13 @@ def _across(left: DataFrame, capacity: int) -> DataFrame:
     return met.union(ranked.where("level <= 0").select(met.columns)).union(shrunk.select(met.columns))
 
 
-def pack(pieces: DataFrame, capacity: int, task_rows: int = TASK_ROWS, last_rows: int = LAST_ROWS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, task_rows: int = TASK_ROWS, last_rows: int | None = None) -> DataFrame:
     """Places every piece in a sequence: ``piece, sequence_id, offset``.
 
     ``pieces`` has ``piece`` (distinct longs) and ``length`` (1 to ``capacity``). A sequence is named by the
     piece that opened it and is filled from offset 0 without holes. An empty input gives no rows.
+    One task runs the remaining rounds at ``last_rows`` (``task_rows`` by default) pieces and gaps; below
+    ``task_rows`` the result does not depend on it.
     """
     opened = lambda df: df.select("piece", F.col("piece").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     gap_of = lambda df: df.where(F.col("length") < capacity).select(F.col("piece").alias("id"), (capacity - F.col("length")).alias("size"), F.lit(1).alias("is_gap"))
@@ -139,7 +166,7 @@ def pack(pieces: DataFrame, capacity: int, task_rows: int = TASK_ROWS, last_rows
     while least is not None:
         state = materialize(state, "packing")
         rows = state.count()
-        if rows <= last_rows:
+        if rows <= (task_rows if last_rows is None else last_rows):
             rest = materialize(state.coalesce(1).mapInPandas(_fill_rest(capacity), STATE), "packing")
             done.append(placement(rest))
             break
@@ -160,17 +187,11 @@ def pack(pieces: DataFrame, capacity: int, task_rows: int = TASK_ROWS, last_rows
         least = min(by_length)
         gaps = left.where("gap is not null").select(F.col("gap").alias("id"), (F.col("free") - F.coalesce("length", F.lit(0))).alias("size"), F.lit(1).alias("is_gap"))
         opens = F.lit(False)
-        if placed.count() * 20 < sum(by_length.values()):
-            # As many new sequences as the waiting pieces fill, opened by the largest; a hash picks among equals.
-            wanted = -(-sum(k * n for k, n in by_length.items()) // capacity)
-            for length in sorted(by_length, reverse=True):
-                share = min(wanted / by_length[length], 1.0)
-                opens = opens | ((F.col("length") == length) & (F.pmod(F.xxhash64("piece"), F.lit(1 << 20)) < int(np.ceil(share * (1 << 20)))))
-                wanted -= by_length[length]
-                if wanted <= 0:
-                    break
+        if placed.count() < FEW * sum(by_length.values()):
             top = waiting.agg(F.max(F.struct("length", "piece"))).first()[0]["piece"]
-            opens = opens | (F.col("piece") == top)
+            opens = F.col("piece") == top
+            for length, limit in openers(by_length, capacity).items():
+                opens = opens | ((F.col("length") == length) & (_draw(F.col("piece")) < limit))
             done.append(opened(waiting.where(opens)))
         state = (
             waiting.where(~opens).select(F.col("piece").alias("id"), F.col("length").alias("size"), F.lit(0).alias("is_gap"))
