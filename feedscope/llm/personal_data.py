@@ -39,17 +39,20 @@ _HIDDEN = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
 _DIGIT_NAMES = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _NAME = "(?:" + "|".join(_DIGIT_NAMES) + ")"
 _SPELLED = re.compile(rf"\b{_NAME}(?:[ -]{{1,2}}{_NAME})*\b", re.I)
+# One digit's name counts only beside a digit.
+_AFTER_DIGIT = re.compile(rf"(?<=[0-9])([ -]{{1,2}})({_NAME})\b", re.I)
+_BEFORE_DIGIT = re.compile(rf"\b{_NAME}(?=([ -]{{1,2}})[0-9])", re.I)
 _BY_DOT = re.compile(rf"(?<= dot ){_NAME}\b|\b{_NAME}(?= dot )", re.I)
 _PLUS = re.compile(r"\bplus ?(?=[0-9])", re.I)
 _BRACKETED_AT = re.compile(r" ?[\[({<] ?(?:at|@) ?[\])}>] ?", re.I)
 _BRACKETED_DOT = re.compile(r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?", re.I)
-# The bare words count only together: name at host dot domain.
-_SPOKEN = re.compile(r"(?<=[A-Za-z0-9_%+-])( at )(?=[A-Za-z0-9-]+(?: dot |\.)[A-Za-z0-9])", re.I)
+# The bare words count only together in one address: name at host dot domain.
+_SPOKEN = re.compile(r"(?<=[A-Za-z0-9_%+-])( at )(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)* dot [A-Za-z0-9])", re.I)
 _SPOKEN_DOT = re.compile(r"(?<=[A-Za-z0-9-]) dot (?=[A-Za-z0-9-])", re.I)
 # Texts without any of these come out of the transducers as they went in.
 _DISGUISED = (
     "[{0}\u00ad\u200b-\u200d\u2060\ufeff]".format("".join(map(chr, _LOOKALIKES)))
-    + r"|(?i:[\[({<] ?(?:at|dot|@|\.) ?[\])}>]| dot |\bplus ?[0-9]|\b" + _NAME + r"[ -]{1,2}" + _NAME + r"\b)"
+    + r"|(?i:[\[({<] ?(?:at|dot|@|\.) ?[\])}>]| dot |\bplus ?[0-9]|\b" + _NAME + r"[ -]{1,2}(?:[0-9]|" + _NAME + r"\b)|[0-9][ -]{1,2}" + _NAME + r"\b)"
 )
 
 Span = tuple[int, int]
@@ -120,12 +123,19 @@ class Aligned:
             self.starts, self.ends = starts + self.starts[at:], ends + self.ends[at:]
 
 
-def normalise(text: str) -> Aligned:
-    """Runs the transducers over a text, in the order that lets one reading enable the next."""
+def normalise(text: str, complete: frozenset[int] = frozenset()) -> Aligned:
+    """Runs the transducers over a text, in the order that lets one reading enable the next.
+
+    ``complete`` holds the edges of numbers that are whole as they stand: one digit's name beside them is a word.
+    """
     out = Aligned(text)
     out.rewrite(_LOOKALIKE, lambda m: _LOOKALIKES[ord(m[0])] if isinstance(_LOOKALIKES[ord(m[0])], str) else chr(_LOOKALIKES[ord(m[0])]))
     out.rewrite(_HIDDEN, lambda m: "")
     out.rewrite(_SPELLED, lambda m: "".join(_DIGIT_NAMES[w.lower()] for w in re.findall(_NAME, m[0], re.I)) if re.search("[ -]", m[0]) else m[0])
+    follows = lambda m: out.ends[m.start() - 1] not in complete
+    precedes = lambda m: out.starts[m.end() + len(m[1])] not in complete
+    out.rewrite(_AFTER_DIGIT, lambda m: m[1] + _DIGIT_NAMES[m[2].lower()] if follows(m) else m[0])
+    out.rewrite(_BEFORE_DIGIT, lambda m: _DIGIT_NAMES[m[0].lower()] if precedes(m) else m[0])
     out.rewrite(_PLUS, lambda m: "+")
     out.rewrite(_BRACKETED_AT, lambda m: "@")
     out.rewrite(_BRACKETED_DOT, lambda m: ".")
@@ -140,7 +150,7 @@ def find(text: str, disguised: bool = True) -> dict[str, list[tuple[int, int, bo
     """Spans of each kind in code points, end exclusive, with whether they are plain; sorted by start."""
     found = {kind: [(a, b, True) for a, b in detect(text)] for kind, detect in DETECTORS.items()}
     if disguised:
-        copy = normalise(text)
+        copy = normalise(text, frozenset(edge for kind in ("ip", "card", "phone") for a, b, _ in found[kind] for edge in (a, b)))
         if copy.text != text:
             for kind, detect in DETECTORS.items():
                 spans = [(copy.starts[a], copy.ends[b - 1]) for a, b in detect(copy.text)]
