@@ -16,6 +16,8 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.functions.columns import unused_name
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -51,6 +53,9 @@ RULES = (
 SPAN = "struct<start:int,end:int,kind:string>"
 # Alternatives that a query may grow to; beyond it an expression counts as having no mandatory trigrams.
 MAX_ALTERNATIVES = 200
+# Elements of an array, and characters of a text, that are handled as one block.
+BLOCK = 512
+CUT = 1000
 
 
 def trigram_query(pattern: str) -> set[frozenset[str]]:
@@ -100,22 +105,41 @@ def candidates(postings: DataFrame, queries: dict[str, set[frozenset[str]]]) ->
     return met.where("n = needed").groupBy("doc_id", "text_key").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine) -> Column:
+    """Running totals of an array of whole numbers from 0 on: each element combined with all before it.
+
+    Totals are built in blocks, so that adding one never copies a long array.
+    """
+    last, zero = lambda totals: F.element_at(totals, -1), F.array(F.lit(0))
+    add = lambda totals, x: F.concat(totals, F.array(combine(last(totals), x)))
+    numbers = lambda v: F.sequence(F.lit(0), F.floor(F.greatest(F.size(v) - 1, F.lit(0)) / BLOCK).cast("int"))
+    blocks = _with(values, lambda v: F.transform(numbers(v), lambda k: F.aggregate(F.slice(v, k * BLOCK + 1, BLOCK), zero, add)))
+
+    def join(parts: Column) -> Column:
+        before = F.aggregate(parts, zero, lambda totals, part: add(totals, last(part)))
+        return _with(before, lambda start: F.flatten(F.transform(parts, lambda part, k: F.transform(F.slice(part, 2, BLOCK), lambda x: combine(F.get(start, k), x)))))
+
+    return _with(blocks, join)
+
+
 def rule_spans(text: Column, rule: Rule) -> Column:
     """The rule's leftmost non-overlapping matches in a text as ``start, end, kind``, in code points."""
     hits, between = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.split(text, rule.pattern, -1)
-    none = F.array().cast(f"array<{SPAN}>")
-
-    def place(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        good = F.length(F.regexp_extract(pair["hit"], rule.pattern, rule.group)) >= rule.least
-        span = F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind")))
-        return F.struct(end.alias("at"), F.when(good, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
-
     # The text behind the last match has no match of its own.
     pairs = F.filter(F.arrays_zip(between.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), F.aggregate(pairs, begin, place, lambda done: done["spans"])).otherwise(none)
+
+    def place(pairs: Column) -> Column:
+        ends = running(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["hit"])), lambda a, b: a + b)
+        good = lambda p: F.length(F.regexp_extract(p["hit"], rule.pattern, rule.group)) >= rule.least
+        spans = F.zip_with(pairs, ends, lambda p, end: F.when(good(p), F.struct((end - F.length(p["hit"])).alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind"))))
+        return F.array_compact(spans)
+
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), _with(pairs, place)).otherwise(F.array()).cast(f"array<{SPAN}>")
 
 
 def secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, into: str = "secrets") -> DataFrame:
@@ -128,22 +152,34 @@ def secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, into: str = "
     queries = {r.kind: _minimal(trigram_query(r.pattern)) for r in rules}
     indexed = {kind: q for kind, q in queries.items() if frozenset() not in q}
     found = candidates(build_index(documents, sorted({t for q in indexed.values() for a in q for t in a})), indexed)
-    found = found.toDF("_doc", "_key", "_kinds")
+    doc, key, kinds = (unused_name(c, documents) for c in ("found_in", "text_key", "kinds"))
+    found = found.toDF(doc, key, kinds)
     rows = documents.drop(into)
-    joined = rows.join(found, rows["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(rows["text"]) == found["_key"]), "left")
+    joined = rows.join(found, rows["doc_id"].eqNullSafe(found[doc]) & (F.xxhash64(rows["text"]) == found[key]), "left")
     text, none = F.coalesce("text", F.lit("")), F.array().cast(f"array<{SPAN}>")
-    spans = [rule_spans(text, r) if r.kind not in indexed else F.when(F.array_contains("_kinds", r.kind), rule_spans(text, r)).otherwise(none) for r in rules]
-    return joined.withColumn(into, F.sort_array(F.concat(*spans))).select(*rows.columns, into)
+    spans = [rule_spans(text, r) if r.kind not in indexed else F.when(F.array_contains(kinds, r.kind), rule_spans(text, r)).otherwise(none) for r in rules]
+    return joined.withColumn(into, F.sort_array(F.concat(*spans))).select(*(F.col(f"`{c}`") for c in (*rows.columns, into)))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with each stretch covered by ``spans`` (sorted by start) replaced by ``mark``."""
+    """The text with each stretch covered by ``spans`` (sorted by start) replaced by ``mark``.
 
-    def step(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        out = F.when(span["start"] >= done["at"], F.concat(done["out"], kept, F.lit(mark))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
+    The text is first cut into short strings, so that a piece is found without reading all before it.
+    """
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text)
+    def piece(cuts: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / CUT).cast("int"), F.floor(end / CUT).cast("int")
+        cut = lambda k: F.coalesce(F.get(cuts, k), F.lit(""))
+        within = F.substring(cut(first), start % CUT + 1, end - start)
+        across = F.concat(F.substring(cut(first), start % CUT + 1, F.lit(CUT)), F.array_join(F.slice(cuts, first + 2, F.greatest(last - first - 1, F.lit(0))), ""), F.substring(cut(last), F.lit(1), end % CUT))
+        return F.when(first == last, within).otherwise(across)
+
+    def rebuild(r: Column) -> Column:
+        # How far the spans before each one reach; one that begins inside them has no mark of its own.
+        reached = F.zip_with(r["spans"], F.concat(F.array(F.lit(0)), r["ends"]), lambda s, at: F.when(s.isNotNull() & (s["start"] >= at), F.struct(at.alias("at"), s["start"].alias("to"))))
+        parts = F.transform(F.array_compact(reached), lambda p: F.concat(piece(r["cuts"], p["at"], p["to"]), F.lit(mark)))
+        return F.concat(F.array_join(parts, ""), piece(r["cuts"], F.element_at(r["ends"], -1), r["length"]))
+
+    ends = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    parts = F.struct(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CUT}}}"), F.lit(0)).alias("cuts"), spans.alias("spans"), ends.alias("ends"), F.length(text).alias("length"))
+    return F.when(F.size(spans) > 0, _with(parts, rebuild)).otherwise(text)
