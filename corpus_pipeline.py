@@ -3,6 +3,11 @@
 Each stage takes the session, the documents its predecessor kept and the folder
 of the tables, and returns documents with the same columns; the last one returns
 the packed pieces. ``run`` writes each stage's result and reads it again.
+
+Any column may be null: a null text counts as empty, and a null ``doc_id`` is like any
+other. Rows without words go with the quality rules; exact and near copies leave one
+row, also where rows repeat. Further columns pass through, whatever their names. An
+empty table stays empty at every stage.
 """
 
 from __future__ import annotations
@@ -10,26 +15,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.functions.columns import unused_name
 from feedscope.llm import exact_dedup, near_dedup, quality, queries, secret_scan
 from feedscope.session import materialize
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
+    """Drops documents that the quality rules reject, those without words among them. Repeated rows share one verdict."""
     tables = [spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels")]
-    labeller = quality.fit_line_labeller(*tables)
-    return quality.quality(docs, labeller, into="_quality").where("_quality.kept").select(*docs.columns)
+    labeller, verdict = quality.fit_line_labeller(*tables), unused_name("quality", docs)
+    return quality.quality(docs, labeller, into=verdict).where(f"{verdict}.kept").select(*docs.columns)
 
 
 def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose verdict is ``kept``; of several equal in ``doc_id`` and text, one."""
-    kept = verdicts.where("kept").groupBy("doc_id", "text_key").agg(F.count("*").alias("_rows")).toDF("_doc", "_key", "_rows")
+    doc, key, rows = (unused_name(c, docs) for c in ("kept_doc", "kept_key", "kept_rows"))
+    kept = verdicts.where("kept").groupBy("doc_id", "text_key").agg(F.count("*").alias("n")).toDF(doc, key, rows)
     kept = materialize(kept, "kept")
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_doc"]) & (F.xxhash64(docs["text"]) == kept["_key"]))
-    if kept.where("_rows > 1").isEmpty():
-        return rows.select(*docs.columns)
-    single = rows.where("_rows = 1").select(*docs.columns)
-    return single.union(rows.where("_rows > 1").dropDuplicates(["_doc", "_key"]).select(*docs.columns))
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept[doc]) & (F.xxhash64(docs["text"]) == kept[key]))
+    if kept.where(f"{rows} > 1").isEmpty():
+        return found.select(*docs.columns)
+    single = found.where(f"{rows} = 1").select(*docs.columns)
+    return single.union(found.where(f"{rows} > 1").dropDuplicates([doc, key]).select(*docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,11 +53,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces each secret in the texts by a mark; ``n_chars`` follows the text."""
-    found = secret_scan.secrets(docs, into="_secrets")
-    changed = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("_secrets")))
+    spans = unused_name("secrets", docs)
+    found = secret_scan.secrets(docs, into=spans)
+    changed = found.withColumn("text", secret_scan.redact(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.size("_secrets") > 0, length).otherwise(F.col("n_chars")))
+        changed = changed.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
     return changed.select(*docs.columns)
 
 
