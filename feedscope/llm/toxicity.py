@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.functions.columns import unused_name
 from feedscope.functions.joins import broadcast_if_small
 from feedscope.llm.text_batches import _BYTE_CODES, LOWER, Texts, chunks, windows
 from feedscope.session import materialize
@@ -65,42 +66,115 @@ def sequences(texts: Texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield size, found.view(np.int64), np.searchsorted(firsts, at, side="right") - 1
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of each sequence by class, and the documents that have it."""
+def _kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Sequences of labelled texts: their length, hashes, texts, and kinds (1 for toxic, 2 more for texts set apart)."""
     for batch in batches:
         kind = batch.column("toxic").to_numpy(zero_copy_only=False) + 2 * batch.column("apart").to_numpy(zero_copy_only=False)
         at = 0
         for chunk in chunks(batch.column("text")):
             for size, found, owner in sequences(chunk):
-                order = np.lexsort((owner, kind[at + owner], found))
-                found, owner = found[order], owner[order]
-                kinds = kind[at + owner]
-                new = np.ones(len(found), bool)
-                new[1:] = (found[1:] != found[:-1]) | (kinds[1:] != kinds[:-1])
-                first = np.flatnonzero(new)
-                new[1:] |= owner[1:] != owner[:-1]
-                documents = np.add.reduceat(new.astype(np.int64), first) if len(first) else first
-                yield pa.record_batch({
-                    "sequence": found[first], "size": np.full(len(first), size, np.int32), "toxic": kinds[first] % 2 == 1, "apart": kinds[first] > 1,
-                    "n": np.diff(np.append(first, len(found))), "documents": documents})
+                yield size, found, owner, kind[at + owner]
             at += len(chunk)
 
 
-def sequence_evidence(counts: DataFrame) -> DataFrame:
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the sorted columns changes; always true at the first row."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each sequence with one bit for its length and the kind of text that has it."""
+    for size, found, _, kind in _kinds(batches):
+        order = np.lexsort((kind, found))
+        found, kind = found[order], kind[order]
+        first = np.flatnonzero(_runs(found, kind))
+        yield pa.record_batch({"sequence": found[first], "seen": (1 << (4 * (size - 1) + kind[first])).astype(np.int32)})
+
+
+def _count(keep):
+    """Uses of each kept sequence by kind, and the documents that have it. Rows without a sequence add up all of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for size, found, owner, kind in _kinds(batches):
+            order = np.lexsort((owner, kind, found))
+            found, owner, kind = found[order], owner[order], kind[order]
+            first = np.flatnonzero(_runs(found, kind))
+            n = np.diff(np.append(first, len(found)))
+            documents = np.add.reduceat(_runs(found, kind, owner).astype(np.int64), first) if len(first) else first
+            found, kind = found[first], kind[first]
+            sums = [np.bincount(kind, x, 4).astype(np.int64) for x in (n, documents)]
+            kept = keep(size, found, kind)
+            kind = np.append(kind[kept], np.arange(4))
+            yield pa.record_batch({
+                "sequence": pa.array(np.append(found[kept], np.zeros(4, np.int64)), mask=np.arange(len(kind)) >= len(kind) - 4),
+                "size": np.full(len(kind), size, np.int32), "toxic": kind % 2 == 1, "apart": kind > 1,
+                "n": np.append(n[kept], sums[0]), "documents": np.append(documents[kept], sums[1])})
+
+    return run
+
+
+COUNTS = "sequence long, size int, toxic boolean, apart boolean, n long, documents long"
+CELL_BITS = 27
+
+
+def _cells(sequence: np.ndarray) -> np.ndarray:
+    return sequence.view(np.uint64) >> np.uint64(64 - CELL_BITS)
+
+
+def _cells_of(toxic: DataFrame) -> np.ndarray:
+    """A table of 2 ** ``CELL_BITS`` bits (16 MB at any size of the corpus), set in the cells of the sequences."""
+    cell = F.shiftrightunsigned("sequence", 64 - CELL_BITS)
+    bits = np.zeros((1 << CELL_BITS - 15, 1 << 12), np.uint8)
+    for part, held in toxic.groupBy(F.shiftright(cell, 15)).agg(F.bitmap_construct_agg(cell.bitwiseAND(F.lit((1 << 15) - 1)))).toLocalIterator():
+        bits[part] = np.frombuffer(held, np.uint8)
+    return bits.ravel()
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Of all sequences of one length: documents that have each, uses and different sequences by class (ordinary, toxic)."""
+
+    documents: int
+    uses: tuple[int, int]
+    types: tuple[int, int]
+
+    def most_evidence_without_toxic_use(self) -> float:
+        """No sequence unseen in toxic documents has more evidence; the highest is that of one used once."""
+        if not all(self.uses):
+            return float("-inf")
+        toxic = DISCOUNT * self.types[1] / self.documents / self.uses[1]
+        return float(np.log(toxic / ((1 - DISCOUNT + DISCOUNT * self.types[0] / self.documents) / self.uses[0])))
+
+
+def _totals(labelled: DataFrame, sums: DataFrame) -> tuple[dict[int, Totals], dict[int, Totals]]:
+    """Totals by length: of all labelled documents, and of those not set apart."""
+    bit = lambda size, kinds: F.count_if(F.col("seen").bitwiseAND(F.lit(sum(1 << (4 * (size - 1) + k) for k in kinds))) != 0)
+    sizes, classes = range(1, ORDER + 1), (((0, 2), (1, 3)), ((0,), (1,)))
+    seen = labelled.mapInArrow(_seen, "sequence long, seen int").groupBy("sequence").agg(F.bit_or("seen").alias("seen"))
+    types = iter(seen.agg(*(bit(size, kinds) for kind_sets in classes for size in sizes for kinds in kind_sets)).first())
+    rows = sums.collect()  # one for each length and kind
+    total = lambda column, size, kinds: sum(r[column] for r in rows if r["size"] == size and r["toxic"] + 2 * r["apart"] in kinds)
+    return tuple(
+        {size: Totals(total("documents", size, sum(kind_sets, ())), tuple(total("n", size, k) for k in kind_sets), tuple(next(types) for _ in kind_sets)) for size in sizes}
+        for kind_sets in classes)
+
+
+def sequence_evidence(counts: DataFrame, totals: dict[int, Totals]) -> DataFrame:
     """``sequence, evidence``: log of its probability in the toxic model over that in the ordinary one.
 
     ``counts`` has ``sequence``, its ``size`` in words, its uses ``ordinary`` and ``toxic``, and the number of ``documents`` with it.
     """
-    classes = ("ordinary", "toxic")
-    totals = counts.groupBy("size").agg(
-        F.sum("documents").alias("all_documents"), *(F.sum(c).alias(f"n_{c}") for c in classes), *(F.count_if(F.col(c) > 0).alias(f"types_{c}") for c in classes))
-    shared = F.col("documents") / F.col("all_documents")
+    known = {size: t for size, t in totals.items() if all(t.uses)}
+    by_size = lambda value: F.coalesce(*(F.when(F.col("size") == size, F.lit(float(value(t)))) for size, t in known.items()), F.lit(None).cast("double"))
+    shared = F.col("documents") / by_size(lambda t: t.documents)
 
-    def probability(c: str) -> Column:
-        return (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"types_{c}") * shared) / F.col(f"n_{c}")
+    def probability(k: int, c: str) -> Column:
+        return (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * by_size(lambda t: t.types[k]) * shared) / by_size(lambda t: t.uses[k])
 
-    both = counts.where("documents > 0").join(F.broadcast(totals.where("n_ordinary > 0 and n_toxic > 0")), "size")
-    return both.select("sequence", F.log(probability("toxic") / probability("ordinary")).alias("evidence"))
+    both = counts.where((F.col("documents") > 0) & F.col("size").isin(list(known)))
+    return both.select("sequence", F.log(probability(1, "toxic") / probability(0, "ordinary")).alias("evidence"))
 
 
 class Lookup:
@@ -194,7 +268,19 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_fit: int = FIT_DOC
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     known = known.withColumn("apart", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
     labelled = documents.select("doc_id", "text").join(broadcast_if_small(known, BROADCAST_LABELS), "doc_id")
-    counts = labelled.select("text", "toxic", "apart").mapInArrow(_count, "sequence long, size int, toxic boolean, apart boolean, n long, documents long")
+    labelled = labelled.select("text", "toxic", "apart")
+    # Only sequences of toxic documents are counted one by one, unless the totals leave room for evidence of others.
+    toxic = labelled.mapInArrow(_count(lambda size, found, kind: kind % 2 == 1), COUNTS).groupBy("sequence", "size", F.when(F.col("sequence").isNull(), F.struct("toxic", "apart")).alias("kind"))
+    toxic = materialize(toxic.agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "toxic-sequences")
+    totals, fit_totals = _totals(labelled, toxic.where("sequence is null").select("size", "kind.*", "n", "documents"))
+    every = [size for size in totals if max(t[size].most_evidence_without_toxic_use() for t in (totals, fit_totals)) >= min(CLEAR) - 1e-6]
+    held = documents.sparkSession.sparkContext.broadcast(_cells_of(toxic.where("sequence is not null")))
+
+    def can_matter(size: int, found: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        cells = _cells(found)
+        return np.ones(len(found), bool) if size in every else (held.value[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    counts = labelled.mapInArrow(_count(can_matter), COUNTS).where("sequence is not null")
     total = lambda n, *conditions: F.sum(F.when(F.expr(" and ".join(conditions)), F.col(n)).otherwise(0))
     counts = counts.groupBy("sequence", "size").agg(
         total("n", "not toxic").alias("ordinary"), total("n", "toxic").alias("toxic"), F.sum("documents").alias("documents"),
@@ -203,13 +289,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_fit: int = FIT_DOC
 
     drawn = known.where("apart").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit)
     sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
-    part = sequence_evidence(counts.selectExpr("sequence", "size", "fit_ordinary as ordinary", "fit_toxic as toxic", "fit_documents as documents"))
+    part = sequence_evidence(counts.selectExpr("sequence", "size", "fit_ordinary as ordinary", "fit_toxic as toxic", "fit_documents as documents"), fit_totals)
     part = materialize(part.where(F.col("evidence") > min(CLEAR)), "fit-evidence")
     for k, clear in enumerate(CLEAR):
         sample = with_evidence(sample, part.where(F.col("evidence") > clear), "text", f"x{k}")
     sample = sample.drop("text").toArrow()
     y = sample["toxic"].to_numpy().astype(float)
-    table = sequence_evidence(counts)
+    table = sequence_evidence(counts, totals)
     if len(set(y)) < 2:
         return ToxicityModel(table.where(F.col("evidence") > max(CLEAR)), 0.0, float(np.log((y.mean() + 1e-9) / (1 - y.mean() + 1e-9))) if len(y) else -500.0)
     fits = []
@@ -229,5 +315,6 @@ def toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", int
     evidence; equal texts get equal scores. Other columns pass through, and a
     column already named ``into`` is replaced.
     """
-    found = with_evidence(documents, model.table, text, "_evidence", max_broadcast)
-    return found.withColumn(into, 1 / (1 + F.exp(-(model.slope * F.col("_evidence") + model.intercept)))).drop("_evidence")
+    evidence = unused_name("evidence", documents)
+    found = with_evidence(documents, model.table, text, evidence, max_broadcast)
+    return found.withColumn(into, 1 / (1 + F.exp(-(model.slope * F.col(evidence) + model.intercept)))).drop(evidence)
