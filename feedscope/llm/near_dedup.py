@@ -43,6 +43,8 @@ MARKS = [f"m{k}" for k in range(8)]
 PROFILE = T.StructType([T.StructField(c, T.LongType()) for c in ("size", "away", *MARKS)]).add("first", T.ArrayType(T.LongType()))
 _U = np.uint64
 _ODD = _U(0x9E3779B97F4A7C15)
+# Texts about one center that share a copy of its text; a center of more has several copies.
+CENTER_TEXTS = 500
 # Points drawn in one go; more only saves passes over short texts.
 _DRAW = 1 << 16
 
@@ -248,6 +250,12 @@ def _may_share(a: str, b: str, similarity: float) -> Column:
     return 2 * most >= col(a, "away") + col(b, "away") - r * (col(a, "size") + col(b, "size")) - 1e-6
 
 
+def _meet_center(pairs: DataFrame, centers: DataFrame, center: str, other: str) -> DataFrame:
+    """Joins what is known of centers to their pairs, with so many copies of a center (``copies``) that no task gets all its pairs."""
+    numbered = pairs.select(center, "copies").distinct().join(centers, center).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
+    return pairs.withColumn("copy", F.pmod(F.xxhash64(other), F.col("copies"))).join(numbered, [center, "copy"]).drop("copy")
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of near-duplicate rows: ``doc_id, text_key, class_id, class_size, kept``, one row for each input row.
 
@@ -267,7 +275,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     members = materialize(members.join(shared, ["band", "bucket"]), "shared-buckets")
     # The text that meets most others is the likeliest origin of a group of copies, so it is its buckets' center.
     met = members.groupBy("content").agg(F.sum("n").alias("met"))
-    centers = members.join(met, "content").groupBy("band", "bucket").agg(F.max(F.struct("met", "content")).alias("top")).select("band", "bucket", F.col("top.content").alias("center"))
+    centers = members.join(met, "content").groupBy("band", "bucket").agg(F.max(F.struct("met", "content")).alias("top"))
+    # A text meets each other one in up to all bands.
+    centers = centers.select("band", "bucket", F.col("top.content").alias("center"), (F.floor(F.col("top.met") / (CENTER_TEXTS * BANDS)) + 1).alias("copies"))
     members = materialize(members.drop("n").join(centers, ["band", "bucket"]), "shared-buckets")
 
     involved = members.select("content", "doc_id", "text_key").distinct()
@@ -277,15 +287,15 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     sketches = materialize(contents.join(involved.select("content"), "content", "left_semi").select("content", "sketch"), "sketches")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        alike = pairs.distinct().join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-        alike = alike.where(_alike("sketch_a", "sketch_b", similarity)).select("a", "b")
+        alike = _meet_center(pairs.distinct(), sketches.toDF("a", "sketch_a"), "a", "b").join(sketches.toDF("b", "sketch_b"), "b")
+        alike = alike.where(_alike("sketch_a", "sketch_b", similarity)).select("a", "b", "copies")
         return (
-            alike.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            _meet_center(alike, texts.toDF("a", "text_a"), "a", "b").join(texts.toDF("b", "text_b"), "b")
             .where(_overlap("text_a", "text_b") >= similarity).select("a", "b")
         )
 
-    around = members.where("content <> center").select("center", "content").distinct()
-    links = materialize(linked(around.toDF("a", "b")), "links")
+    around = members.where("content <> center").select("center", "content", "copies").distinct()
+    links = materialize(linked(around.toDF("a", "b", "copies")), "links")
     roots = connected(links)
 
     @F.arrow_udf(PROFILE)
@@ -293,10 +303,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         return profile(center, text, outside, similarity)
 
     label = lambda df, on, name: df.join(roots.toDF(on, name), on, "left").withColumn(name, F.coalesce(name, on))
-    around = label(label(around, "center", "main"), "content", "class").withColumn("outside", F.col("class") != F.col("main"))
+    main = label(around.select("center").distinct(), "center", "main")
+    around = label(_meet_center(around, main, "center", "content"), "content", "class").withColumn("outside", F.col("class") != F.col("main"))
     # Only centers with an unlinked text and another one have something left to compare.
     unsettled = around.groupBy("center").agg(F.max("outside").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("center")
-    around = around.join(unsettled, "center").join(texts.toDF("center", "center_text"), "center").join(texts, "content")
+    around = _meet_center(around, unsettled.join(texts.toDF("center", "center_text"), "center"), "center", "content").join(texts, "content")
     around = around.select("center", "content", "class", "outside", profiles("center_text", "text", "outside").alias("p"))
     around = materialize(around, "profiles").select("center", F.explode("p.first").alias("item"), "content", "class", "outside", F.struct(*(F.col(f"p.{c}").alias(c) for c in PROFILE.names[:-1])).alias("p"))
     one = around.where("outside").select("center", "item", F.col("content").alias("a"), F.col("class").alias("class_a"), F.col("p").alias("p_a"))
@@ -304,7 +315,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     # Two outside texts meet once; each meets the texts of the center's class.
     meet = (F.col("center") == F.col("center_b")) & (F.col("item") == F.col("item_b")) & (F.col("class_a") != F.col("class_b")) & (~F.col("outside") | (F.col("a") < F.col("b")))
     across = one.join(other, meet & _may_share("p_a", "p_b", similarity))
-    missed = materialize(linked(across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))), "links")
+    missed = materialize(linked(across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(1).alias("copies"))), "links")
     if not missed.isEmpty():
         roots = connected(links.union(missed))
 
