@@ -110,6 +110,15 @@ def load_named_slices(
     named_tables.replace_dates(rows, table, sinks.date_range(start, end))
 
 
+def store_profiles(spark: SparkSession, base: str, table: str, buckets: int = 200, location: str | None = None) -> DataFrame:
+    """Stores the user profiles as a catalog table bucketed by user.
+
+    Pass it as ``profiles`` to ``load_daily_slices``: only the day's active users are then shuffled to meet them.
+    """
+    profiles = activity.user_profiles(read_feed(spark, base), read_messages(spark, base))
+    return named_tables.store_bucketed(profiles, table, "user_id", buckets, location or fresh_dir(spark, "profiles-by-user"))
+
+
 def slice_named_table(
     spark: SparkSession, base: str, table: str = "daily_slices", start: _dt.date | None = None, end: _dt.date | None = None
 ) -> DataFrame:

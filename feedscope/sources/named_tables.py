@@ -79,3 +79,13 @@ def replace_dates(rows: DataFrame, name: str, dates: Iterable[_dt.date], partiti
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(name).schema if f.name != partition_by)
     for day in sorted(filled - found):
         spark.sql(f"INSERT OVERWRITE TABLE {_quoted(name)} PARTITION (`{partition_by}` = DATE'{day}') SELECT {nothing} WHERE false")
+
+
+def store_bucketed(rows: DataFrame, name: str, key: str, buckets: int, location: str) -> DataFrame:
+    """Writes ``rows`` as the table ``name``, dealt over ``buckets`` sets of files by ``key``, and returns it.
+
+    Joins and aggregates on ``key`` read the table without shuffling it. An existing table is replaced.
+    """
+    placed = rows.repartition(buckets, key)
+    placed.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", location).saveAsTable(name)
+    return rows.sparkSession.table(name)

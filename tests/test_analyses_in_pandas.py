@@ -210,3 +210,21 @@ def test_quartiles_in_small_groups(spark):
     df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in [*vs, None]], "k int, v double")
     got = {r["k"]: (r["n"], r["a"], r["b"]) for r in exact_quantiles(df, ["k"], "v", {"a": 0.25, "b": 0.5}, pieces=3).collect()}
     assert got == {k: (len(v), np.quantile(v, 0.25), np.median(v)) for k, v in groups.items()}
+
+
+def test_rank_test_of_buckets(spark, base):
+    buckets = experiments.bucket_transform(spark, base).toPandas()
+    got = {r["experiment_id"]: r for r in experiments.bucket_mann_whitney(spark, base).collect()}
+    for e in table(base, "experiments").itertuples():
+        a, b = (buckets[(buckets.experiment_id == e.experiment_id) & (buckets.exp_group == g)].bucket_ctr.dropna() for g in (e.control_group, e.treatment_group))
+        r = got[e.experiment_id]
+        assert (r["n_control"], r["n_treatment"]) == (len(a), len(b))
+        pooled, n = pd.concat([a, b]), len(a) + len(b)
+        ties = pooled.value_counts()
+        if min(len(a), len(b)) == 0 or len(ties) == 1:
+            assert r["u"] is None
+            continue
+        u = pooled.rank().iloc[: len(a)].sum() - len(a) * (len(a) + 1) / 2
+        spread = math.sqrt(len(a) * len(b) / 12 * (n + 1 - (ties**3 - ties).sum() / (n * (n - 1))))
+        z = (abs(u - len(a) * len(b) / 2) - 0.5) / spread
+        assert math.isclose(r["u"], u) and math.isclose(r["p_value"], min(1, math.erfc(z / math.sqrt(2))), rel_tol=1e-6)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedscope.operators import slices
 from feedscope.plans import activity, building_blocks, etl
 from feedscope.sources import named_tables
-from feedscope.sources.tables import SLICE_SCHEMA
+from feedscope.sources.tables import SLICE_SCHEMA, read_feed, read_messages
 from tests.fixtures import DAY, slice_logs
 
 
@@ -83,3 +83,29 @@ def test_appending_adds_to_what_is_there(spark, data_dir, tmp_path):
     assert 0 < 2 * once.count() == twice.count()
     assert twice.exceptAll(once).exceptAll(once).count() == 0
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_bucketed_profiles_are_joined_where_they_lie(spark, data_dir, tmp_path):
+    base, name = os.path.join(data_dir, "sf0.001"), f"profiles_{uuid.uuid4().hex}"
+    profiles = etl.store_profiles(spark, base, name, buckets=8, location=str(tmp_path / name))
+    assert sorted(map(str, profiles.collect())) == sorted(map(str, activity.user_profiles(spark, base).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed, messages = read_feed(spark, base), read_messages(spark, base)
+        placed = slices.daily_slices(feed, messages, dt.date(2023, 1, 31), profiles=profiles)
+        plan = placed._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(placed) == rows_of(activity.daily_slices(spark, base))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # On the way from the profile scan up to the first join there is no exchange.
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    at = next(i for i, line in enumerate(lines) if name in line)
+    level = depth(lines[at])
+    for line in reversed(lines[:at]):
+        if depth(line) < level:
+            level = depth(line)
+            assert "Exchange" not in line, plan
+            if "Join" in line:
+                break
+    spark.sql(f"DROP TABLE {name}")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedscope.operators.activity import user_profiles
-from feedscope.plans import activity, etl, experiments, kpis
+from feedscope.plans import activity, building_blocks, etl, experiments, kpis
 from tests.helpers import expected_profiles
 from tests.test_jobs import DAY, slice_logs
 
@@ -48,6 +48,25 @@ def test_slices_of_a_day(spark, base):
     expected = {(d, v, *g[METRICS].sum()) for d in ("gender", "age", "os") for v, g in active.groupby(d, observed=True)}
     got = activity.daily_slices(spark, base).toPandas()
     assert as_set(got[["dimension", "dimension_value", *METRICS]]) == expected
+    for dimension, job in (("gender", activity.slice_gender), ("age", activity.slice_age), ("os", activity.slice_os)):
+        one = job(spark, base).toPandas()
+        assert as_set(one[["dimension", "dimension_value", *METRICS]]) == {r for r in expected if r[0] == dimension}
+
+
+def test_users_active_in_both_apps(spark, base):
+    day = dt.date(2023, 1, 31)
+    feed, sent = (pd.read_parquet(f"{base}/{t}_actions.parquet") for t in ("feed", "message"))
+    feed, sent = (x[x.event_time.dt.date == day] for x in (feed, sent))
+    feed = feed[feed.os.notna()].assign(
+        gender=["female" if g == 0 else "male" for g in feed[feed.os.notna()].gender.fillna(1)],
+        age=[("old" if a > 65 else "adult") if a >= 20 else "young" for a in feed[feed.os.notna()].age.fillna(0)])
+    expected = set()
+    for (user, gender, age, os_), rows in feed.groupby(["user_id", "gender", "age", "os"], observed=True):
+        out, back = sent[sent.user_id == user], sent[sent.receiver_id == user]
+        if len(out):
+            expected.add((user, gender, age, os_, (rows.action == "like").sum(), (rows.action == "view").sum(), len(out), out.receiver_id.nunique(), len(back), back.user_id.nunique()))
+    got = building_blocks.join_inner_activity(spark, base).toPandas()
+    assert as_set(got[["user_id", "gender", "age", "os", "likes", "views", "messages_sent", "users_sent", "messages_received", "users_received"]]) == expected
 
 
 def test_late_rows_and_skipped_days_reach_the_profile_table(spark):
