@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +46,11 @@ class ByteBpe:
         vocabulary = json.loads(content)
         self.special = [t["content"] for t in vocabulary.get("added_tokens", [])]
         self.fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=load_vocabulary(vocabulary), special_tokens={})
-        self.library = Tokenizer.from_str(content)
+        self.content = content
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.content)
 
     def ids(self, text: str) -> list[int]:
         spacious = len(text) > LONGEST_SPACE and any(len(run) > LONGEST_SPACE for run in re.findall(r"\s+", text))
