@@ -150,12 +150,17 @@ def user_hash_buckets(feed: DataFrame, n: int = 50) -> DataFrame:
     return users.select("user_id", hash_bucket("user_id", n).alias("bucket"))
 
 
-def bucket_transform(units: DataFrame, experiments: DataFrame, default_buckets: int = 50) -> DataFrame:
-    """Pooled CTR of hash buckets of users per (experiment, group); empty buckets give no row."""
+def add_bucket(units: DataFrame, experiments: DataFrame, default_buckets: int = 50) -> DataFrame:
+    """Adds each user's hash bucket, of as many as the experiment has."""
     n = broadcast_if_small(
         experiments.select("experiment_id", F.coalesce(F.col("buckets"), F.lit(default_buckets)).alias("_n"))
     )
-    j = units.join(n, "experiment_id", "inner").withColumn("bucket", hash_bucket("user_id", F.col("_n")))
+    return units.join(n, "experiment_id", "inner").withColumn("bucket", hash_bucket("user_id", F.col("_n"))).drop("_n")
+
+
+def bucket_transform(units: DataFrame, experiments: DataFrame, default_buckets: int = 50) -> DataFrame:
+    """Pooled CTR of hash buckets of users per (experiment, group); empty buckets give no row."""
+    j = add_bucket(units, experiments, default_buckets)
     agg = j.groupBy("experiment_id", "exp_group", "bucket").agg(
         F.count("*").alias("users"), F.sum("likes").cast("long").alias("likes"), F.sum("views").cast("long").alias("views")
     )

@@ -10,7 +10,7 @@ partitioning. Nothing user-level is collected.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -123,7 +123,7 @@ def _population(units: DataFrame) -> DataFrame:
     return units.where(F.col("ctr").isNotNull() & F.col("role").isNotNull()).select("experiment_id", "role", "exp_group", "user_id", "ctr")
 
 
-def _feasible(population: DataFrame, plan: DataFrame) -> DataFrame:
+def feasible_plan(population: DataFrame, plan: DataFrame) -> DataFrame:
     """Plan rows per role with the group's size ``pop_n``, for experiments with at least n users in both groups."""
     sizes = population.groupBy("experiment_id", "role").agg(F.count("*").alias("pop_n"))
     both = Window.partitionBy("experiment_id")
@@ -143,7 +143,7 @@ def exact_samples(units: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame
     """
     spark = units.sparkSession
     pop, draw = _population(units), ["experiment_id", "role", "replicate"]
-    goal = _feasible(pop, plan).select("experiment_id", "role", "n", "pop_n", F.explode(F.sequence(F.lit(1), F.col("replicates"))).alias("replicate"))
+    goal = feasible_plan(pop, plan).select("experiment_id", "role", "n", "pop_n", F.explode(F.sequence(F.lit(1), F.col("replicates"))).alias("replicate"))
     goal = materialize(goal.withColumn("slack", 6 * F.sqrt("n") + 10), "sample-goals")
     done = None
     while not goal.isEmpty():
@@ -167,7 +167,8 @@ def draw_positions(seed: int, experiment: int, role_code: int, replicate: int, p
     return np.random.default_rng([abs(seed), abs(experiment), role_code, replicate]).choice(population, size=n, replace=False)
 
 
-def _positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The drawn positions of each planned sample, counted from 1, one row each."""
     for plan in batches:
         for seed, exp, role, rep, pop_n, n in plan[["seed", "experiment_id", "role_code", "replicate", "pop_n", "n"]].itertuples(index=False, name=None):
             yield pd.DataFrame({"experiment_id": exp, "role_code": np.int32(role), "replicate": np.int32(rep), "idx": draw_positions(seed, exp, role, rep, pop_n, n) + 1})
@@ -199,7 +200,7 @@ def aa_pvalues(units: DataFrame, plan: DataFrame, seed: int = 0, max_values: int
     spark = units.sparkSession
     role_code = F.when(F.col("role") == "control", ROLE_CODE["control"]).otherwise(ROLE_CODE["treatment"]).alias("role_code")
     pop = _population(units)
-    goal = _feasible(pop, plan).select(
+    goal = feasible_plan(pop, plan).select(
         "experiment_id", role_code, "pop_n", F.col("n").cast("long").alias("n"), F.lit(seed).cast("long").alias("seed"), F.explode(F.sequence(F.lit(1), F.col("replicates"))).alias("replicate")
     )
     goal = _spread(goal, "experiment_id", "role_code", "replicate")
@@ -213,23 +214,20 @@ def aa_pvalues(units: DataFrame, plan: DataFrame, seed: int = 0, max_values: int
         pairs = moments.groupBy(*keys).agg(*(side(code, name).alias(f"{name}{code}") for code in (1, 2) for name in ("n", "m", "v")))
         return welch_from_moments(pairs, keys).select(*keys, "statistic", "p_value")
     numbered = dense_index(pop.select("experiment_id", "role", role_code, "ctr", F.struct("ctr", "user_id").alias("place")), ["experiment_id", "role_code"], "place", "idx")
-    drawn = goal.mapInPandas(_positions, "experiment_id long, role_code int, replicate int, idx long").join(numbered, ["experiment_id", "role_code", "idx"])
+    drawn = goal.mapInPandas(positions, "experiment_id long, role_code int, replicate int, idx long").join(numbered, ["experiment_id", "role_code", "idx"])
     return welch_ttest(drawn, "ctr", keys).select(*keys, "statistic", "p_value")
 
 
-def aa_false_positive_rate(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Share of replicates with p <= alpha, with its binomial standard error; no verdict."""
-    agg = pvalues.groupBy("experiment_id").agg(
-        F.count("*").alias("replicates"), F.count_if(F.col("p_value") <= alpha).alias("significant")
-    )
+def significant_share(pvalues: DataFrame, by: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """Share of replicates with p <= alpha (NULL is not), with its binomial standard error, for each ``by`` group."""
+    agg = pvalues.groupBy(*by).agg(F.count("*").alias("replicates"), F.count_if(F.col("p_value") <= alpha).alias("significant"))
     rate = F.col("significant") / F.col("replicates")
-    return agg.select(
-        "experiment_id",
-        "replicates",
-        "significant",
-        rate.alias("rate"),
-        F.sqrt(rate * (1 - rate) / F.col("replicates")).alias("std_error"),
-    )
+    return agg.select(*by, "replicates", "significant", rate.alias("rate"), F.sqrt(rate * (1 - rate) / F.col("replicates")).alias("std_error"))
+
+
+def aa_false_positive_rate(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Share of replicates with p <= alpha per experiment; no verdict."""
+    return significant_share(pvalues, ["experiment_id"], alpha)
 
 
 def aa_pvalue_histogram(pvalues: DataFrame, bins: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions.columns import safe_ratio
-from feedscope.operators import inference, metrics, resampling, segments
+from feedscope.operators import inference, metrics, power, resampling, segments
 from feedscope.operators.histograms import adaptive_histogram, histogram
 from feedscope.operators.ranking import midranks
 from feedscope.session import fresh_dir, materialize
@@ -265,6 +265,14 @@ def aa_pvalue_histogram(
     return resampling.aa_pvalue_histogram(aa_pvalues(spark, base, sample_size, replicates, seed))
 
 
+def method_power(
+    spark: SparkSession, base: str, sample_size: int | None = None, replicates: int | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """How often each test finds a difference between samples of a split check's groups: as they are, and with 20% more likes in treatment."""
+    units, exps = _units(spark, base, "aa", reuse=True)
+    return power.method_power(metrics.add_bucket(units, exps), _aa_plan(exps, sample_size, replicates), seed=seed)
+
+
 AB_METHODS = (
     "welch_ctr",
     "mann_whitney_ctr",
