@@ -1,8 +1,8 @@
 """Stream jobs: daily KPIs, per-user days, experiment CTR and the slice table.
 
 Each job reads the logs with Structured Streaming in file order, folds every
-micro-batch into replay-safe partial tables (``LogState``) and then replaces
-the output partitions of the dates (or experiments) the batch touched. The
+micro-batch into replay-safe partial tables (``LogState``) and replaces the
+output partitions of the dates (or experiments) that new batches touched. The
 final tables therefore do not depend on how the input was cut into batches,
 and a restart from the checkpoint never double counts.
 """
@@ -19,7 +19,7 @@ from feedscope.operators.metrics import experiment_days
 from feedscope.operators.slices import SLICE_COLUMNS, slice_metrics
 from feedscope.sources import sinks
 from feedscope.sources.tables import FEED_SCHEMA, SLICE_SCHEMA
-from feedscope.streaming.log_state import LogState, batch_dates, run_until_caught_up, stream_source, unified_stream
+from feedscope.streaming.log_state import BY_DATE, FEED_USER_DAY, LogState, run_with_output, stream_source, unified_stream
 
 KPI_SCHEMA = T.StructType(
     [
@@ -77,20 +77,21 @@ def kpis_from_state(state: LogState, dates: list) -> DataFrame:
     )
 
 
-def stream_daily_kpis(spark: SparkSession, feed_path: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_daily_kpis(spark: SparkSession, feed_path: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keeps the daily KPI table under ``work_dir/output`` current; returns it when caught up."""
     state = LogState(spark, f"{work_dir}/state")
     out = f"{work_dir}/output"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        dates = batch_dates(b)
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        state.add_feed(batch, batch_id, posts=True)
+
+    def refresh(shown: int) -> int:
+        dates, batches = state.news({"feed_user_day": FEED_USER_DAY}, "event_date", shown)
         if dates:
-            state.add_feed(b, batch_id, posts=True)
             sinks.replace_partitions(kpis_from_state(state, dates), out, "date")
-        b.unpersist()
+        return batches
 
-    run_until_caught_up(stream_source(spark, feed_path, FEED_SCHEMA, files_per_batch), process, f"{work_dir}/checkpoint")
+    run_with_output(state, stream_source(spark, feed_path, FEED_SCHEMA, files_per_batch), fold, refresh, f"{work_dir}/checkpoint")
     return _read_output(spark, out, KPI_SCHEMA)
 
 
@@ -104,22 +105,23 @@ def _read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def stream_user_day(
-    spark: SparkSession, feed_path: str, message_path: str, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession, feed_path: str, message_path: str, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keeps per-(date, user) feed and messenger metrics current from both logs."""
     state = LogState(spark, f"{work_dir}/state")
     out = f"{work_dir}/output"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        dates = batch_dates(b)
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        state.add_feed(batch.where(F.col("log") == "feed"), batch_id)
+        state.add_messages(batch.where(F.col("log") == "message"), batch_id)
+
+    def refresh(shown: int) -> int:
+        dates, batches = state.news(BY_DATE, "event_date", shown)
         if dates:
-            state.add_feed(b.where(F.col("log") == "feed"), batch_id)
-            state.add_messages(b.where(F.col("log") == "message"), batch_id)
             sinks.replace_partitions(state.user_day(dates), out, "event_date")
-        b.unpersist()
+        return batches
 
-    run_until_caught_up(unified_stream(spark, feed_path, message_path, files_per_batch), process, f"{work_dir}/checkpoint")
+    run_with_output(state, unified_stream(spark, feed_path, message_path, files_per_batch), fold, refresh, f"{work_dir}/checkpoint")
     return _read_output(spark, out, USER_DAY_SCHEMA)
 
 
@@ -127,10 +129,10 @@ def stream_user_day(
 
 
 def stream_experiment_ctr(
-    spark: SparkSession, feed_path: str, experiments: DataFrame, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession, feed_path: str, experiments: DataFrame, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running pooled CTR and distinct users of each experiment group over its window."""
-    state_root = f"{work_dir}/state"
+    state = LogState(spark, f"{work_dir}/state")
     out = f"{work_dir}/output"
     days = broadcast_if_small(experiment_days(experiments).select("experiment_id", "exp_group", "date"))
     pairs_schema = T.StructType(
@@ -144,16 +146,18 @@ def stream_experiment_ctr(
         ]
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def fold(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("date", F.to_date("event_time")).join(days, ["exp_group", "date"], "inner")
         per_user = rows.groupBy("experiment_id", "exp_group", "user_id").agg(
             F.count_if(F.col("action") == "like").alias("likes"), F.count_if(F.col("action") == "view").alias("views")
         ).withColumn("batch", F.lit(batch_id).cast("long"))
-        sinks.replace_partitions(per_user, f"{state_root}/experiment_users", ["experiment_id", "batch"])
-        touched = sorted(r.experiment_id for r in per_user.select("experiment_id").distinct().collect())
+        sinks.replace_partitions(per_user, state.path("experiment_users"), ["experiment_id", "batch"])
+
+    def refresh(shown: int) -> int:
+        touched, batches = state.news({"experiment_users": pairs_schema}, "experiment_id", shown)
         if not touched:
-            return
-        allp = spark.read.schema(pairs_schema).parquet(f"{state_root}/experiment_users")
+            return batches
+        allp = state.read("experiment_users", pairs_schema)
         users = allp.where(F.col("experiment_id").isin(touched)).groupBy("experiment_id", "exp_group", "user_id").agg(
             F.sum("likes").alias("likes"), F.sum("views").alias("views")
         )
@@ -164,10 +168,11 @@ def stream_experiment_ctr(
             "experiment_id", "exp_group", F.col("users").cast("long"), "likes", "views",
             safe_ratio("likes", "views").alias("ctr"),
         )
-        # Only the experiments this batch touched are recomputed and replaced.
+        # Only the experiments that new batches touched are recomputed and replaced.
         sinks.replace_partitions(result, out, "experiment_id")
+        return batches
 
-    run_until_caught_up(stream_source(spark, feed_path, FEED_SCHEMA, files_per_batch), process, f"{work_dir}/checkpoint")
+    run_with_output(state, stream_source(spark, feed_path, FEED_SCHEMA, files_per_batch), fold, refresh, f"{work_dir}/checkpoint")
     return _read_output(spark, out, EXPERIMENT_CTR_SCHEMA)
 
 
@@ -175,33 +180,31 @@ def stream_experiment_ctr(
 
 
 def stream_slices(
-    spark: SparkSession, feed_path: str, message_path: str, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession, feed_path: str, message_path: str, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keeps the slice table current from both logs.
 
-    A batch touches the dates of its rows, plus every date on which a user
-    whose profile rows changed in this batch was active, since that user's
+    New batches touch the dates of their rows, plus every date on which a user
+    whose profile rows changed with them was active, since that user's
     slice contributions move.
     """
     state = LogState(spark, f"{work_dir}/state")
     out = f"{work_dir}/output"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def fold(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
-        dates = batch_dates(b)
+        state.add_feed(b.where(F.col("log") == "feed"), batch_id)
+        state.add_messages(b.where(F.col("log") == "message"), batch_id)
+        state.add_profiles(b, batch_id)
+        b.unpersist()
+
+    def refresh(shown: int) -> int:
+        dates, batches = state.news(BY_DATE, "event_date", shown)
         if dates:
-            state.add_feed(b.where(F.col("log") == "feed"), batch_id)
-            state.add_messages(b.where(F.col("log") == "message"), batch_id)
-            feed_users = b.where(F.col("log") == "feed").select("user_id")
-            profile_source = b.where(F.col("log") == "feed").unionByName(
-                b.where(F.col("log") == "message").join(feed_users, "user_id", "left_anti")
-            )
-            changed = state.add_profiles(profile_source, batch_id)
-            state.add_user_dates(b)
-            touched = sorted(set(dates) | set(state.active_dates_of(changed)))
+            touched = sorted({*dates, *state.other_dates_of(state.reprofiled_users(shown), dates)})
             placed = state.user_day(touched).join(state.profiles(), "user_id", "inner")
             sinks.replace_partitions(slice_metrics(placed).select(*SLICE_COLUMNS), out, "event_date")
-        b.unpersist()
+        return batches
 
-    run_until_caught_up(unified_stream(spark, feed_path, message_path, files_per_batch), process, f"{work_dir}/checkpoint")
+    run_with_output(state, unified_stream(spark, feed_path, message_path, files_per_batch), fold, refresh, f"{work_dir}/checkpoint")
     return _read_output(spark, out, SLICE_SCHEMA)

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedscope.operators import activity, kpis, slices
@@ -71,3 +72,41 @@ def test_stream_experiment_ctr_matches_batch(spark, data_dir):
     expected = metrics.global_ctr(metrics.user_ctr(feed, exps))
     cols = ["experiment_id", "exp_group", "users", "likes", "views", "ctr"]
     assert rows(got, cols) == rows(expected, cols)
+
+
+def small_logs(spark, files):
+    """A folder of ``files`` feed files with made-up rows on shared dates."""
+    folder = tempfile.mkdtemp(prefix="stream-small-")
+    made_up = spark.range(40).selectExpr(
+        "id % 7 as user_id", "id % 5 as post_id", "if(id % 3 = 0, 'like', 'view') as action",
+        "timestamp_ntz'2023-01-01' + make_dt_interval(int(id % 4)) as event_time", "0 as gender", "30 as age", "'iOS' as os",
+        "1 as exp_group", "timestamp_ntz'2023-01-09' as ingested_at",
+    )
+    for _ in range(files):
+        made_up.coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_small_files_share_a_batch(spark):
+    folder, work = small_logs(spark, 6), tempfile.mkdtemp(prefix="stream-work-")
+    got = jobs.stream_daily_kpis(spark, folder, work)
+    cols = ["date", "dau", "likes", "views", "posts", "events"]
+    assert rows(got, cols) == rows(kpis.kpis_by_date(spark.read.parquet(folder)), cols)
+    assert [f for f in os.listdir(f"{work}/checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+def test_a_stopped_refresh_is_made_up_for(spark, monkeypatch):
+    folder, work = small_logs(spark, 2), tempfile.mkdtemp(prefix="stream-work-")
+    whole, calls = jobs.kpis_from_state, []
+
+    def stops_at_the_second(state, dates):
+        calls.append(dates)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return whole(state, dates)
+
+    monkeypatch.setattr(jobs, "kpis_from_state", stops_at_the_second)
+    with pytest.raises(RuntimeError):
+        jobs.stream_daily_kpis(spark, folder, work, files_per_batch=1)
+    cols = ["date", "dau", "likes", "views", "posts", "events"]
+    assert rows(jobs.stream_daily_kpis(spark, folder, work, files_per_batch=1), cols) == rows(kpis.kpis_by_date(spark.read.parquet(folder)), cols)
