@@ -16,15 +16,25 @@ LAGS = {"value": 0, "day_ago": 1, "week_ago": 7}
 
 def daily_values(log: DataFrame, users: str, counts: Mapping[str, Column]) -> DataFrame:
     """Per date, dimension and value the log shows: distinct users and ``counts``; dimension ``all`` has the undivided totals."""
-    # One row per user, date and set of attributes before the rows multiply by dimension.
+    date = F.to_date("event_time").alias("date")
     attributes = {"gender": gender_label("gender"), "age": age_band("age"), "os": F.col("os")}
-    rows = log.groupBy(F.to_date("event_time").alias("date"), "user_id", *(c.alias(n) for n, c in attributes.items())).agg(*(c.alias(n) for n, c in counts.items()))
-    pairs = [F.struct(F.lit(n).alias("dimension"), F.col(n).alias("dimension_value")) for n in attributes]
-    pairs.append(F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("dimension_value")))
-    placed = rows.select("date", "user_id", *counts, F.explode(F.array(*pairs)).alias("p")).select("date", "user_id", *counts, "p.*")
-    key = ["date", "dimension", "dimension_value"]
-    per_user = placed.groupBy(*key, "user_id").agg(*(F.sum(c).alias(c) for c in counts))
-    return per_user.groupBy(*key).agg(F.count("*").alias(users), *(F.sum(c).alias(c) for c in counts))
+    labels = [c.alias(n) for n, c in attributes.items()]
+    # A user's sets of attributes on a date stay together in one row, and users who show the same sets are counted as one.
+    # So few rows are left to multiply by dimension.
+    sets = log.select(date, "user_id", *labels).distinct().groupBy("date", "user_id").agg(F.array_sort(F.collect_set(F.struct(*attributes))).alias("sets"))
+    alike = sets.groupBy("date", "sets").agg(F.count("*").alias(users))
+    summed = log.groupBy(date, *labels).agg(*(c.alias(n) for n, c in counts.items()))
+
+    def place(dimension: str, value: Column) -> Column:
+        return F.struct(F.lit(dimension).alias("dimension"), value.cast("string").alias("dimension_value"))
+
+    def shown(dimension: str) -> Column:
+        return F.transform(F.array_distinct(F.col(f"sets.{dimension}")), lambda value: place(dimension, value))
+
+    everyone = place("all", F.lit(None))
+    by_users = alike.select("date", users, *(F.lit(0).alias(c) for c in counts), F.inline(F.concat(F.array(everyone), *map(shown, attributes))))
+    by_rows = summed.select("date", F.lit(0).alias(users), *counts, F.inline(F.array(everyone, *(place(n, F.col(n)) for n in attributes))))
+    return by_users.union(by_rows).groupBy("date", "dimension", "dimension_value").agg(*(F.sum(c).alias(c) for c in (users, *counts)))
 
 
 def change_drivers(daily: DataFrame, metrics: list[str]) -> DataFrame:

@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedscope.plans import activity, experiments, kpis
+from feedscope.sources.tables import read_feed
 
 
 def plan_of(df) -> str:
@@ -75,3 +77,12 @@ def test_unit_table_pre_aggregates_when_experiments_are_large(spark, base, monke
     same = sorted(tuple(r) for r in df.collect())
     monkeypatch.setattr(metrics, "MAX_BROADCAST_EXPERIMENT_DAYS", 1_000_000)
     assert same == sorted(tuple(r) for r in experiments.user_ctr(spark, base).collect())
+
+
+def test_drivers_multiply_no_users_by_dimension(spark, data_dir):
+    from feedscope.operators.drivers import daily_values
+
+    daily = daily_values(read_feed(spark, f"{data_dir}/sf0.001"), "dau", {"rows": F.count("*")})
+    plan = daily._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not [line for line in grouped if "user_id" in line and "dimension" in line]
