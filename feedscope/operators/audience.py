@@ -70,15 +70,18 @@ def reach_by_date(bitmaps: DataFrame, week: int = 7, month: int = 30) -> DataFra
     Covers every date from the table's first to its last, also those without activity.
     """
     span = bitmaps.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
-    # Each bitmap is carried to all later dates whose windows hold it, and merged there.
-    carried = _with_any_app(bitmaps).select("app", "bucket", "users", "date", F.explode(F.sequence(F.lit(0), F.lit(month - 1))).alias("age"))
-    within = lambda days: F.bitmap_count(F.bitmap_or_agg(F.when(F.col("age") < days, F.col("users"))))
-    merged = carried.groupBy(F.date_add("date", F.col("age")).alias("date"), "app", "bucket").agg(
-        within(1).alias("dau"), within(week).alias("wau"), within(month).alias("mau")
-    )
+    dates = span.select(F.explode(F.sequence("first", "last")).alias("date"))
+    # Every bitmap is shuffled once, to its bucket, where the windows of all dates merge it. Rows without users stand for
+    # the dates themselves, as a bucket's users count on dates without any of them too.
+    stored = _with_any_app(bitmaps).select("app", "bucket", "date", "users", F.lit(False).alias("counted"))
+    buckets = stored.select("app", "bucket").distinct()
+    empty = buckets.crossJoin(F.broadcast(dates)).select("app", "bucket", "date", F.lit(None).cast("binary").alias("users"), F.lit(True).alias("counted"))
+    by_date = Window.partitionBy("app", "bucket").orderBy(F.unix_date("date"))
+    within = lambda days: F.bitmap_count(F.bitmap_or_agg("users").over(by_date.rangeBetween(1 - days, 0)))
+    merged = stored.union(empty).select("date", "app", "counted", within(1).alias("dau"), within(week).alias("wau"), within(month).alias("mau")).where("counted")
     counts = merged.groupBy("date", "app").agg(*(F.sum(c).alias(c) for c in ("dau", "wau", "mau")))
-    dates = span.select(F.explode(F.sequence("first", "last")).alias("date"), F.array(*map(F.lit, ("feed", "messenger", "any"))).alias("apps"))
-    full = dates.select("date", F.explode("apps").alias("app")).join(counts, ["date", "app"], "left")
+    apps = F.explode(F.array(*map(F.lit, ("feed", "messenger", "any")))).alias("app")
+    full = dates.select("date", apps).join(counts, ["date", "app"], "left")
     full = full.select("date", "app", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("dau", "wau", "mau")))
     return full.withColumn("stickiness", safe_ratio("dau", "mau"))
 

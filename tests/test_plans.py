@@ -86,3 +86,15 @@ def test_drivers_multiply_no_users_by_dimension(spark, data_dir):
     plan = daily._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
     assert grouped and not [line for line in grouped if "user_id" in line and "dimension" in line]
+
+
+def test_reach_moves_each_bitmap_once(spark):
+    from feedscope.operators.audience import reach_by_date
+
+    # Made-up bitmaps: the same user in two buckets' first place, four days apart.
+    bitmaps = spark.sql("select 'feed' as app, id as bucket, date_add(date'2023-01-01', int(id * 4)) as date, bitmap_construct_agg(0) as users from range(2) group by id")
+    reach = reach_by_date(bitmaps, week=3)
+    plan = reach._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Generate explode([0,1,2" in line]
+    got = {str(r.date)[-2:]: (r.dau, r.wau, r.mau) for r in reach.where("app = 'any'").collect()}
+    assert got == {"01": (1, 1, 1), "02": (0, 1, 1), "03": (0, 1, 1), "04": (0, 0, 1), "05": (1, 1, 2)}
