@@ -37,7 +37,10 @@ def weekly_audience(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def active_dates(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Distinct ``user_id, date, app``: the feed with any row, the messenger with a sent message."""
+    """Distinct ``user_id, date, app``: the feed with any row, the messenger with a sent message.
+
+    Stored, this table answers distinct counts over any dates without the logs, however the users are numbered.
+    """
     day = F.to_date("event_time").alias("date")
     in_app = lambda log, app: log.select("user_id", day, F.lit(app).alias("app"))
     return in_app(feed, "feed").union(in_app(messages, "messenger")).distinct()
@@ -46,42 +49,48 @@ def active_dates(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def daily_user_bitmaps(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each date's active users per app as bitmaps of 32,768 user ids: ``date, app, bucket, users``.
 
-    Stored, this table answers distinct counts over any dates without the logs, as bitmaps merge exactly. It is
+    A smaller form of ``active_dates`` for ``reach_between``, as bitmaps merge exactly. It is
     made for densely numbered users; an id far from all others takes a bitmap (4 KB) of its own.
     """
     place = active_dates(feed, messages).select("date", "app", F.bitmap_bucket_number("user_id").alias("bucket"), F.bitmap_bit_position("user_id").alias("place"))
     return place.groupBy("date", "app", "bucket").agg(F.bitmap_construct_agg("place").alias("users"))
 
 
-def _with_any_app(bitmaps: DataFrame) -> DataFrame:
-    return bitmaps.withColumn("app", F.explode(F.array("app", F.lit("any"))))
+def _with_any_app(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("app", F.explode(F.array("app", F.lit("any"))))
+
 
+def reach_between(stored: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Distinct users active at least once from ``start`` to ``end``, per app and in any; apps without activity give no row.
 
-def reach_between(bitmaps: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Distinct users active at least once from ``start`` to ``end``, per app and in any; apps without activity give no row."""
-    inside = _with_any_app(bitmaps.where(F.col("date").between(F.lit(start), F.lit(end))))
+    ``stored`` is a table of ``active_dates`` or of ``daily_user_bitmaps``.
+    """
+    inside = _with_any_app(stored.where(F.col("date").between(F.lit(start), F.lit(end))))
+    if "user_id" in stored.columns:
+        return inside.select("app", "user_id").distinct().groupBy("app").agg(F.count("*").alias("users"))
     merged = inside.groupBy("app", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("users")).alias("n"))
     return merged.groupBy("app").agg(F.sum("n").alias("users"))
 
 
-def reach_by_date(bitmaps: DataFrame, week: int = 7, month: int = 30) -> DataFrame:
+def reach_by_date(active: DataFrame, week: int = 7, month: int = 30) -> DataFrame:
     """Per date and app (``feed``, ``messenger``, ``any``): distinct users of the last day, week and month, and ``stickiness`` = dau / mau.
 
-    Covers every date from the table's first to its last, also those without activity.
+    ``active`` is a table of ``active_dates``. Covers every date from its first to its last, also those without activity.
     """
-    span = bitmaps.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
-    dates = span.select(F.explode(F.sequence("first", "last")).alias("date"))
-    # Every bitmap is shuffled once, to its bucket, where the windows of all dates merge it. Rows without users stand for
-    # the dates themselves, as a bucket's users count on dates without any of them too.
-    stored = _with_any_app(bitmaps).select("app", "bucket", "date", "users", F.lit(False).alias("counted"))
-    buckets = stored.select("app", "bucket").distinct()
-    empty = buckets.crossJoin(F.broadcast(dates)).select("app", "bucket", "date", F.lit(None).cast("binary").alias("users"), F.lit(True).alias("counted"))
-    by_date = Window.partitionBy("app", "bucket").orderBy(F.unix_date("date"))
-    within = lambda days: F.bitmap_count(F.bitmap_or_agg("users").over(by_date.rangeBetween(1 - days, 0)))
-    merged = stored.union(empty).select("date", "app", "counted", within(1).alias("dau"), within(week).alias("wau"), within(month).alias("mau")).where("counted")
-    counts = merged.groupBy("date", "app").agg(*(F.sum(c).alias(c) for c in ("dau", "wau", "mau")))
-    apps = F.explode(F.array(*map(F.lit, ("feed", "messenger", "any")))).alias("app")
-    full = dates.select("date", apps).join(counts, ["date", "app"], "left")
+    span = active.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
+    # A user counts from each active date on until the window ends or the next active date takes over. So only
+    # the days in between matter, and few rows are left to carry to later dates.
+    days = _with_any_app(active).select("app", "user_id", "date").distinct()
+    following = F.lead("date").over(Window.partitionBy("app", "user_id").orderBy("date"))
+    gap = F.least(F.coalesce(F.date_diff(following, "date"), F.lit(month)), F.lit(month)).alias("gap")
+    alike = days.select("app", "date", gap).groupBy("app", "date", "gap").agg(F.count("*").alias("n"))
+    carried = alike.select("app", "date", "n", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)).alias("age"))
+    within = lambda days: F.sum(F.when(F.col("age") < days, F.col("n")))
+    counts = carried.groupBy(F.date_add("date", F.col("age")).alias("date"), "app").agg(
+        within(1).alias("dau"), within(week).alias("wau"), within(month).alias("mau")
+    )
+    dates = span.select(F.explode(F.sequence("first", "last")).alias("date"), F.array(*map(F.lit, ("feed", "messenger", "any"))).alias("apps"))
+    full = dates.select("date", F.explode("apps").alias("app")).join(counts, ["date", "app"], "left")
     full = full.select("date", "app", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("dau", "wau", "mau")))
     return full.withColumn("stickiness", safe_ratio("dau", "mau"))
 

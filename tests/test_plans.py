@@ -1,5 +1,6 @@
 """Physical plans: filters reach the scan, no Python row UDFs, no single-task step over user rows."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -88,13 +89,16 @@ def test_drivers_multiply_no_users_by_dimension(spark, data_dir):
     assert grouped and not [line for line in grouped if "user_id" in line and "dimension" in line]
 
 
-def test_reach_moves_each_bitmap_once(spark):
-    from feedscope.operators.audience import reach_by_date
+def test_reach_carries_no_users_to_later_dates(spark):
+    from feedscope.operators.audience import reach_between, reach_by_date
 
-    # Made-up bitmaps: the same user in two buckets' first place, four days apart.
-    bitmaps = spark.sql("select 'feed' as app, id as bucket, date_add(date'2023-01-01', int(id * 4)) as date, bitmap_construct_agg(0) as users from range(2) group by id")
-    reach = reach_by_date(bitmaps, week=3)
-    plan = reach._jdf.queryExecution().optimizedPlan().toString()
-    assert not [line for line in plan.splitlines() if "Generate explode([0,1,2" in line]
+    # Made-up users far apart: one active on the 1st and 3rd, one on the 5th.
+    active = spark.sql("select id * id * 1000000007 as user_id, date_add(date'2023-01-01', int(id * 2)) as date, 'feed' as app from range(3)")
+    active = active.withColumn("user_id", F.when(F.col("date") < "2023-01-05", 0).otherwise(F.col("user_id")))
+    reach = reach_by_date(active, week=3)
+    carried = [line for line in reach._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate explode(sequence(0" in line]
+    assert carried and not [line for line in carried if "user" in line]
     got = {str(r.date)[-2:]: (r.dau, r.wau, r.mau) for r in reach.where("app = 'any'").collect()}
-    assert got == {"01": (1, 1, 1), "02": (0, 1, 1), "03": (0, 1, 1), "04": (0, 0, 1), "05": (1, 1, 2)}
+    assert got == {"01": (1, 1, 1), "02": (0, 1, 1), "03": (1, 1, 1), "04": (0, 1, 1), "05": (1, 2, 2)}
+    between = {r["app"]: r["users"] for r in reach_between(active, dt.date(2023, 1, 1), dt.date(2023, 1, 4)).collect()}
+    assert between == {"feed": 1, "any": 1}
