@@ -121,7 +121,9 @@ def stream_user_day(
             sinks.replace_partitions(state.user_day(dates), out, "event_date")
         return batches
 
-    run_with_output(state, unified_stream(spark, feed_path, message_path, files_per_batch), fold, refresh, f"{work_dir}/checkpoint")
+    # A batch reads every column of its stream, so the stream has only those that are used.
+    logs = unified_stream(spark, feed_path, message_path, files_per_batch).select("log", "user_id", "receiver_id", "action", "event_time")
+    run_with_output(state, logs, fold, refresh, f"{work_dir}/checkpoint")
     return _read_output(spark, out, USER_DAY_SCHEMA)
 
 

@@ -1,5 +1,6 @@
 """Stream jobs give the batch answer however the input is cut into files, and survive restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -110,3 +111,23 @@ def test_a_stopped_refresh_is_made_up_for(spark, monkeypatch):
         jobs.stream_daily_kpis(spark, folder, work, files_per_batch=1)
     cols = ["date", "dau", "likes", "views", "posts", "events"]
     assert rows(jobs.stream_daily_kpis(spark, folder, work, files_per_batch=1), cols) == rows(kpis.kpis_by_date(spark.read.parquet(folder)), cols)
+
+
+def small_messages(spark):
+    """A folder with one file of made-up messages among the users of ``small_logs``, one of them without a sender."""
+    folder = tempfile.mkdtemp(prefix="stream-small-")
+    spark.range(30).selectExpr(
+        "if(id = 0, null, id % 7) as user_id", "id % 9 as receiver_id", "timestamp_ntz'2023-01-02' + make_dt_interval(int(id % 4)) as event_time",
+        "1 as gender", "15 as age", "'Android' as os", "timestamp_ntz'2023-01-09' as ingested_at",
+    ).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_user_day_joins_no_table_of_users(spark):
+    feed, messages, work = small_logs(spark, 2), small_messages(spark), tempfile.mkdtemp(prefix="stream-work-")
+    got = jobs.stream_user_day(spark, feed, messages, work, files_per_batch=1)
+    logs = spark.read.parquet(feed), spark.read.parquet(messages)
+    expected = activity.user_activity(*logs, dt.date(2023, 1, 1), dt.date(2023, 1, 9))
+    assert got.exceptAll(expected.select(*got.columns)).isEmpty() and got.count() == expected.count()
+    plan = jobs.LogState(spark, f"{work}/state").user_day()._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Join" not in plan
