@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from feedscope.functions.columns import safe_ratio
 from feedscope.functions.joins import broadcast_if_small
+from feedscope.operators.activity import METRICS
 from feedscope.operators.metrics import experiment_days
-from feedscope.operators.slices import SLICE_COLUMNS, slice_metrics
+from feedscope.operators.slices import DIMENSIONS, SLICE_COLUMNS, slice_metrics
 from feedscope.sources import sinks
 from feedscope.sources.tables import FEED_SCHEMA, SLICE_SCHEMA
 from feedscope.streaming.log_state import BY_DATE, FEED_USER_DAY, LogState, run_with_output, stream_source, unified_stream
@@ -194,19 +195,21 @@ def stream_slices(
     out = f"{work_dir}/output"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        state.add_feed(b.where(F.col("log") == "feed"), batch_id)
-        state.add_messages(b.where(F.col("log") == "message"), batch_id)
-        state.add_profiles(b, batch_id)
-        b.unpersist()
+        # Reading the files once for each table costs less than a stored copy of every row.
+        state.add_feed(batch.where(F.col("log") == "feed"), batch_id)
+        state.add_messages(batch.where(F.col("log") == "message"), batch_id)
+        state.add_profiles(batch, batch_id)
 
     def refresh(shown: int) -> int:
         dates, batches = state.news(BY_DATE, "event_date", shown)
         if dates:
             touched = sorted({*dates, *state.other_dates_of(state.reprofiled_users(shown), dates)})
             placed = state.user_day(touched).join(state.profiles(), "user_id", "inner")
-            sinks.replace_partitions(slice_metrics(placed).select(*SLICE_COLUMNS), out, "event_date")
+            # Users with the same attributes are summed first, so only few rows are multiplied by the dimensions.
+            alike = placed.groupBy("event_date", *DIMENSIONS).agg(*[F.sum(m).alias(m) for m in METRICS])
+            sinks.replace_partitions(slice_metrics(alike).select(*SLICE_COLUMNS), out, "event_date")
         return batches
 
-    run_with_output(state, unified_stream(spark, feed_path, message_path, files_per_batch), fold, refresh, f"{work_dir}/checkpoint")
+    logs = unified_stream(spark, feed_path, message_path, files_per_batch).drop("post_id")
+    run_with_output(state, logs, fold, refresh, f"{work_dir}/checkpoint")
     return _read_output(spark, out, SLICE_SCHEMA)

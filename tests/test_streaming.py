@@ -131,3 +131,15 @@ def test_user_day_joins_no_table_of_users(spark):
     assert got.exceptAll(expected.select(*got.columns)).isEmpty() and got.count() == expected.count()
     plan = jobs.LogState(spark, f"{work}/state").user_day()._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan and "Join" not in plan
+
+
+def test_slices_store_no_copy_of_the_logs(spark, monkeypatch):
+    def stored(*_):
+        raise AssertionError("the rows of a batch are stored")
+
+    feed, messages = small_logs(spark, 2), small_messages(spark)
+    monkeypatch.setattr(type(spark.range(1)), "persist", stored)
+    got = jobs.stream_slices(spark, feed, messages, tempfile.mkdtemp(prefix="stream-work-"), files_per_batch=1)
+    logs = spark.read.parquet(feed), spark.read.parquet(messages)
+    expected = slices.daily_slices(*logs, dt.date(2023, 1, 1), dt.date(2023, 1, 9))
+    assert rows(got, slices.SLICE_COLUMNS) == rows(expected, slices.SLICE_COLUMNS)
