@@ -121,9 +121,9 @@ def test_drop_scratch_removes_only_folders_it_made(spark):
 
 def test_histograms_hold_every_value_once(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
-    smoothed = experiments.smoothed_ctr_histogram(spark, base).groupBy("experiment_id", "exp_group", "prior").sum("n").collect()
+    smoothed = experiments.smoothed_ctr_histogram(spark, base).groupBy("experiment_id", "exp_group").sum("n").collect()
     users = experiments._units(spark, base)[0].where("role is not null").groupBy("experiment_id", "exp_group").count().collect()
-    assert users and {tuple(r) for r in smoothed} == {(e, g, p, n) for e, g, n in users for p in ("group", "shared")}
+    assert users and {tuple(r) for r in smoothed} == {tuple(r) for r in users}
     replicates = experiments.poisson_bootstrap(spark, base).where("ctr is not null").groupBy("experiment_id", "exp_group").count().collect()
     binned = experiments.bootstrap_ctr_histogram(spark, base).groupBy("experiment_id", "exp_group").sum("n").collect()
     assert replicates and {tuple(r) for r in binned} == {tuple(r) for r in replicates}
